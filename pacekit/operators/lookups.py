@@ -25,7 +25,7 @@ def median_band_lookup(train: DataFrame, band: str = "band_count", by: Sequence[
     by = list(by)
     rows = train.where(F.col(band).isNotNull())
     grouped = rows.groupingSets([[*by, "hour", "regime"], [*by, "hour"]], *by, "hour", "regime").agg(
-        F.median(band).alias("_median"), F.count(F.lit(1)).alias("n"), F.grouping_id("regime").alias("_g")
+        F.median(band).alias("_median"), F.count(F.lit(1)).alias("n"), F.grouping("regime").alias("_g")
     )
     level = F.when(F.col("_g") == 0, "hour_regime").otherwise("hour")
     return grouped.select(

@@ -1,18 +1,19 @@
 """Exact k-nearest-neighbour join, without comparing every query with every training row.
 
-The search is a grid index with expanding rings, expressed as equi-joins:
+The search is a grid index expressed as equi-joins, in two passes:
 
 1. Training rows with identical feature vectors in the same block can only ever be chosen
    in key order, so each vector keeps its first k rows (a ranked window whose partial limit
    runs before the shuffle, so a hot vector never gathers in one task).  Queries with the
    same vector share one search.
 2. A few grid dimensions (the features with the widest training range) are cut into cells
-   of equal width.  Round by round, each unfinished query joins the training rows of the
-   cells in its next ring (equal cell coordinates: an equi-join on block and cell).
-3. After ring r, every training row not yet visited is more than r * width away, so a query
-   whose k-th distance is below that bound is final; a query whose ring covers all cells of
-   its block is final with whatever it found.  Finished queries leave the loop, so each
-   round works only on the rest, and every round is checkpointed to cut lineage.
+   of equal width.  Pass one joins every query vector with the training rows of its own
+   and adjacent cells (equal block and cell coordinates) and keeps the k nearest.  Their
+   k-th distance bounds the true one, so every true neighbour lies within
+   floor(sqrt(d_k) / width) + 1 cells of the query in each grid dimension.
+3. Queries whose bound reaches past the adjacent cells run pass two over exactly the cells
+   of that ball (clipped to the occupied range of their block); the others are final.  A
+   query with fewer than k candidates nearby searches its whole block.
 
 Distances are squared Euclidean sums in a fixed feature order, rounded to nine decimals;
 ties go to the smaller training key.  Rows with a NULL feature never take part.
@@ -21,17 +22,17 @@ ties go to the smaller training key.  Rows with a NULL feature never take part.
 from __future__ import annotations
 
 import itertools
-from functools import reduce
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacekit.session import ensure_checkpoint_dir
+from pacekit.session import materialize
 
 DISTANCE_DIGITS = 9
-# Squared-distance margin under the ring bound: unvisited rows are strictly farther than the
-# bound, and the margin keeps nine-decimal rounding from turning that into a tie.
+# Added to a rounded k-th distance before it bounds the search ball, so that rounding to
+# nine decimals can never leave a true neighbour outside the ball.
 _MARGIN = 1e-6
 
 
@@ -45,14 +46,8 @@ def squared_distance(q: Sequence[Column], t: Sequence[Column]) -> Column:
     return F.round(total, DISTANCE_DIGITS)
 
 
-def _ring_offsets(dims: int, r_lo: int, r_hi: int) -> list[tuple[int, ...]]:
-    rng = range(-r_hi, r_hi + 1)
-    return [o for o in itertools.product(rng, repeat=dims) if r_lo <= max(abs(v) for v in o)]
-
-
-def _checkpoint(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _any_null(cols: Sequence[str]) -> Column:
+    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
 def knn_join(
@@ -75,27 +70,24 @@ def knn_join(
     """
     q_key, t_key, features = list(q_key), list(t_key), list(features)
     block = list(block)
-    if not block:
+    implicit = not block
+    if implicit:
         # One implicit block, so that every step below stays an equi-join.
         queries, train, block = queries.withColumn("_blk", F.lit(0)), train.withColumn("_blk", F.lit(0)), ["_blk"]
-        implicit = True
-    else:
-        implicit = False
     nf = len(features)
     qf = [f"_q{i}" for i in range(nf)]
     tf = [f"_t{i}" for i in range(nf)]
 
     q = queries.select(*block, *q_key, *[F.col(c).cast("double").alias(a) for c, a in zip(features, qf)])
-    q = q.where(~reduce(lambda a, b: a | b, [F.col(c).isNull() for c in qf]))
+    q = q.where(~_any_null(qf))
     t = train.select(*block, *t_key, *[F.col(c).cast("double").alias(a) for c, a in zip(features, tf)])
-    t = t.where(~reduce(lambda a, b: a | b, [F.col(c).isNull() for c in tf]))
+    t = t.where(~_any_null(tf))
 
-    # 1. At most k training rows per identical vector and block.
+    # At most k training rows per identical vector and block.
     dup_w = Window.partitionBy(*block, *tf).orderBy(*t_key)
-    t = t.withColumn("_dup", F.row_number().over(dup_w)).where(F.col("_dup") <= k).drop("_dup")
-    t = _checkpoint(t)
+    t = materialize(t.withColumn("_dup", F.row_number().over(dup_w)).where(F.col("_dup") <= k).drop("_dup"))
 
-    # Training ranges: choose grid dimensions and the cell width (one aggregated row).
+    # Training ranges choose the grid dimensions and the cell width (one aggregated row).
     aggs = [F.count(F.lit(1)).alias("n"), F.count_distinct(*block).alias("blocks")]
     for c in tf:
         aggs += [F.min(c).alias(f"lo{c}"), F.max(c).alias(f"hi{c}")]
@@ -105,80 +97,84 @@ def knn_join(
     spans = {c: ((s[f"hi{c}"] or 0.0) - (s[f"lo{c}"] or 0.0)) for c in tf}
     dims = [c for c in sorted(tf, key=lambda c: -spans[c]) if spans[c] > 0][: max(1, grid_dims)]
     per_cell = target_per_cell or max(2 * k, 8)
+    width = 1.0
     if dims:
         cells_per_dim = max(1.0, (n_train / blocks / per_cell) ** (1.0 / len(dims)))
-        width = max(spans[c] for c in dims) / cells_per_dim
-    else:
-        width = 1.0
-    width = width if width > 0 else 1.0
+        width = max(spans[c] for c in dims) / cells_per_dim or 1.0
     g = len(dims)
     origin = {c: (s[f"lo{c}"] or 0.0) for c in dims}
+    cell_cols = [f"_c{j}" for j in range(g)]
 
     def cells(cols: Sequence[str]) -> list[Column]:
-        return [F.floor((F.col(c) - F.lit(origin[d])) / F.lit(width)).cast("long").alias(f"_c{j}") for j, (c, d) in enumerate(zip(cols, dims))]
+        return [
+            F.floor((F.col(c) - F.lit(origin[d])) / F.lit(width)).cast("long").alias(f"_c{j}")
+            for j, (c, d) in enumerate(zip(cols, dims))
+        ]
 
-    qdims = [qf[tf.index(d)] for d in dims]
     t = t.select("*", *cells(dims))
     bounds = t.groupBy(*block).agg(
-        *[F.min(f"_c{j}").alias(f"_lo{j}") for j in range(g)], *[F.max(f"_c{j}").alias(f"_hi{j}") for j in range(g)]
+        F.lit(1).alias("_has"),
+        *[F.min(f"_c{j}").alias(f"_lo{j}") for j in range(g)],
+        *[F.max(f"_c{j}").alias(f"_hi{j}") for j in range(g)],
     )
 
-    # 2. Distinct query vectors, with their cell and the ring that covers their whole block.
-    qv = q.select(*block, *qf).distinct().select("*", *cells(qdims))
-    qv = qv.join(bounds, block, "left")
-    reach = [F.greatest(F.abs(F.col(f"_c{j}") - F.col(f"_lo{j}")), F.abs(F.col(f"_c{j}") - F.col(f"_hi{j}"))) for j in range(g)]
+    # Distinct query vectors, with their cell and the radius that covers their whole block.
+    qdims = [qf[tf.index(d)] for d in dims]
+    qv = q.select(*block, *qf).distinct().select("*", *cells(qdims)).join(bounds, block, "left")
+    reach = [
+        F.greatest(F.abs(F.col(f"_c{j}") - F.col(f"_lo{j}")), F.abs(F.col(f"_c{j}") - F.col(f"_hi{j}")))
+        for j in range(g)
+    ]
     r_max = (F.greatest(*reach) if len(reach) > 1 else reach[0]) if g else F.lit(0)
-    qv = qv.select(*block, *qf, *[f"_c{j}" for j in range(g)], r_max.alias("_rmax"))
-    active = _checkpoint(qv)
+    qv = qv.where(F.col("_has").isNotNull()).select(
+        *block, *qf, *cell_cols, *[f"_lo{j}" for j in range(g)], *[f"_hi{j}" for j in range(g)], r_max.alias("_rmax")
+    )
 
-    t_cells = t.select(*block, *[f"_c{j}" for j in range(g)], *t_key, *tf)
+    t_cells = t.select(*block, *cell_cols, *t_key, *tf)
     vec_keys = block + qf
     rank_w = Window.partitionBy(*vec_keys).orderBy("d2", *t_key)
 
-    finished: list[DataFrame] = []
-    best = None
-    r_lo, r_hi = 0, 1
-    while True:
-        offsets = _ring_offsets(g, r_lo, r_hi) if g else [()]
-        off = F.explode(F.array(*[F.struct(*[F.lit(v).alias(f"_o{j}") for j, v in enumerate(o)]) for o in offsets])) if g else None
-        probe = active.select(*vec_keys, *[f"_c{j}" for j in range(g)])
-        if g:
-            probe = probe.select(*vec_keys, *[f"_c{j}" for j in range(g)], off.alias("_o"))
-            probe = probe.select(*vec_keys, *[(F.col(f"_c{j}") + F.col(f"_o._o{j}")).alias(f"_c{j}") for j in range(g)])
-        pairs = probe.join(t_cells, block + [f"_c{j}" for j in range(g)], "inner").select(
+    def nearest(probe: DataFrame) -> DataFrame:
+        pairs = probe.join(t_cells, block + cell_cols, "inner").select(
             *vec_keys, *t_key, squared_distance([F.col(c) for c in qf], [F.col(c) for c in tf]).alias("d2")
         )
-        cand = pairs if best is None else best.unionByName(pairs)
-        top = cand.withColumn("rank", F.row_number().over(rank_w)).where(F.col("rank") <= k)
-        bound = (r_hi * width) ** 2 - _MARGIN
-        summary = top.groupBy(*vec_keys).agg(F.count(F.lit(1)).alias("_found"), F.max("d2").alias("_kth"))
-        status = active.join(summary, vec_keys, "left").withColumn(
-            "_done",
-            F.col("_rmax").isNull()
-            | (F.col("_rmax") <= r_hi)
-            | ((F.coalesce(F.col("_found"), F.lit(0)) >= k) & (F.col("_kth") < F.lit(bound))),
+        return pairs.withColumn("rank", F.row_number().over(rank_w)).where(F.col("rank") <= k)
+
+    # Pass one: the query's own and adjacent cells.
+    probe1 = qv.select(*vec_keys, *cell_cols)
+    if g:
+        near = list(itertools.product((-1, 0, 1), repeat=g))
+        off = F.explode(F.array(*[F.struct(*[F.lit(v).alias(f"_o{j}") for j, v in enumerate(o)]) for o in near]))
+        probe1 = probe1.select(*vec_keys, *cell_cols, off.alias("_o")).select(
+            *vec_keys, *[(F.col(f"_c{j}") + F.col(f"_o._o{j}")).alias(f"_c{j}") for j in range(g)]
         )
-        status = _checkpoint(status.drop("_found", "_kth"))
-        top = _checkpoint(top.join(status.select(*vec_keys, "_done"), vec_keys, "inner"))
-        finished.append(top.where(F.col("_done")).drop("_done"))
-        best = top.where(~F.col("_done")).drop("_done", "rank")
-        active = status.where(~F.col("_done")).drop("_done")
-        if active.isEmpty():
-            break
-        r_lo, r_hi = r_hi + 1, r_hi + 1 if g else r_hi
-
-    found = finished[0]
-    for part in finished[1:]:
-        found = found.unionByName(part)
-    # 3. Back to every query row sharing the vector.
+    first = materialize(nearest(probe1))
+
+    # The ball that must hold every true neighbour, in cells per grid dimension.
+    kth = first.groupBy(*vec_keys).agg(F.count(F.lit(1)).alias("_found"), F.max("d2").alias("_kth"))
+    plan = qv.join(kth, vec_keys, "left")
+    radius = F.when(
+        F.coalesce(F.col("_found"), F.lit(0)) >= k,
+        F.floor(F.sqrt(F.col("_kth") + F.lit(_MARGIN)) / F.lit(width)).cast("long") + 1,
+    )
+    plan = plan.withColumn("_radius", F.least(F.coalesce(radius, F.col("_rmax")), F.col("_rmax")))
+    settled = plan.where(F.col("_radius") <= 1).select(*vec_keys)
+    wide = plan.where(F.col("_radius") > 1)
+
+    # Pass two: every cell of the ball inside the block's occupied range.
+    probe2 = wide
+    for j in range(g):
+        lo = F.greatest(F.col(f"_c{j}") - F.col("_radius"), F.col(f"_lo{j}"))
+        hi = F.least(F.col(f"_c{j}") + F.col("_radius"), F.col(f"_hi{j}"))
+        probe2 = probe2.withColumn(f"_n{j}", F.explode(F.sequence(lo, hi)))
+    probe2 = probe2.select(*vec_keys, *[F.col(f"_n{j}").alias(f"_c{j}") for j in range(g)])
+    found = first.join(settled, vec_keys, "left_semi").unionByName(nearest(probe2))
+
+    # Back to every query row sharing the vector.
     out = q.join(found, vec_keys, "inner").select(*block, *q_key, F.col("rank").cast("int").alias("rank"), *t_key, "d2")
     return out.drop("_blk") if implicit else out
 
 
 def block_sizes(train: DataFrame, block: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Candidate rows per block (rows with every feature present)."""
-    ok = None
-    for c in features:
-        x = F.col(c).isNotNull()
-        ok = x if ok is None else ok & x
-    return train.where(ok).groupBy(*block).agg(F.count(F.lit(1)).alias("block_size"))
+    return train.where(~_any_null(features)).groupBy(*block).agg(F.count(F.lit(1)).alias("block_size"))

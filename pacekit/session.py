@@ -35,3 +35,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/pacekit/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage with one job: the written table survives the loss of the executors
+    that computed it (unlike a cached or locally checkpointed result), and unlike an eager
+    reliable checkpoint of an uncached plan it does not compute the plan twice.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
