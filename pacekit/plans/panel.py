@@ -28,7 +28,7 @@ from pacekit.operators.filters import (
     kept_agent_keys,
 )
 from pacekit.operators.windows import day_total_and_running
-from pacekit.session import run_folder
+from pacekit.session import materialize, run_folder
 from pacekit.sources.tables import read_table
 
 PANEL_COLUMNS = (
@@ -271,3 +271,18 @@ def flag_operating_time_table(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_excluded_agents_table(spark: SparkSession, root: str) -> DataFrame:
     return filter_excluded_agents(read_table(spark, root, "agents"), read_table(spark, root, "exclusion_rules"))
+
+
+def export_panel_csv_table(spark: SparkSession, root: str, cfg: C.PanelConfig = C.DEFAULT_PANEL) -> DataFrame:
+    """Write the built panel as headerless ';' text with a decimal comma; return the lines.
+
+    The export is written twice to the same run folder, the second write replacing the
+    first, as a scheduled re-export would.
+    """
+    from pacekit.sources.panel_export import write_panel_csv
+
+    panel = materialize(panel_from_tables(spark, root, cfg), "panel")
+    path = run_folder(spark, "panel_export")
+    for _ in range(2):
+        lines = write_panel_csv(panel, path)
+    return lines
