@@ -79,7 +79,7 @@ def knn_join(
     tf = [f"_t{i}" for i in range(nf)]
 
     q = queries.select(*block, *q_key, *[F.col(c).cast("double").alias(a) for c, a in zip(features, qf)])
-    q = q.where(~_any_null(qf))
+    q = materialize(q.where(~_any_null(qf)), "knn_queries")
     t = train.select(*block, *t_key, *[F.col(c).cast("double").alias(a) for c, a in zip(features, tf)])
     t = t.where(~_any_null(tf))
 

@@ -31,7 +31,7 @@ def apply_standard_scaler(
     """Add ``{feature}{suffix}`` = (x - mean) / scale, unclipped.
 
     With ``by`` the scaler (one row per group) is broadcast-joined on the group keys; without
-    it, the single row is read as a scalar subquery.
+    it, its single row (two numbers per feature) is read once and applied as literals.
     """
     if by:
         joined = rows.join(F.broadcast(scaler), list(by), "inner")
@@ -39,9 +39,9 @@ def apply_standard_scaler(
         scale = {c: F.col(f"scale_{c}") for c in features}
     else:
         joined = rows
-        s = scaler.select(F.struct(*scaler.columns)).scalar()
-        mean = {c: s[f"mean_{c}"] for c in features}
-        scale = {c: s[f"scale_{c}"] for c in features}
+        s = scaler.first()
+        mean = {c: F.lit(s[f"mean_{c}"]) for c in features}
+        scale = {c: F.lit(s[f"scale_{c}"]) for c in features}
     return joined.select(*rows.columns, *[((F.col(c) - mean[c]) / scale[c]).alias(f"{c}{suffix}") for c in features])
 
 
@@ -60,13 +60,17 @@ def minmax_value(x, lo, hi):
 
 def apply_minmax_scaler(rows: DataFrame, scaler: DataFrame, features: Sequence[str], suffix: str = "_mm") -> DataFrame:
     """Min-max scale with training bounds; ``scaler`` is the one-row output of the fit."""
-    lo_hi = scaler.select(F.struct(*scaler.columns)).scalar()
+    b = scaler.first()
     return rows.select(
         *rows.columns,
-        *[minmax_value(F.col(c).cast("double"), lo_hi[f"lo_{c}"], lo_hi[f"hi_{c}"]).alias(f"{c}{suffix}") for c in features],
+        *[minmax_value(F.col(c).cast("double"), _lit(b[f"lo_{c}"]), _lit(b[f"hi_{c}"])).alias(f"{c}{suffix}") for c in features],
     )
 
 
+def _lit(v):
+    return F.lit(v).cast("double")
+
+
 def fixed_range(x, lo: float = 8.0, hi: float = 19.0):
     """(x - lo) / (hi - lo), neither fitted nor clipped."""
     return (x.cast("double") - F.lit(lo)) / F.lit(hi - lo)
@@ -74,12 +78,8 @@ def fixed_range(x, lo: float = 8.0, hi: float = 19.0):
 
 def out_of_range_report(train: DataFrame, test: DataFrame, features: Sequence[str]) -> DataFrame:
     """Test rows strictly outside the train [min, max], per feature and for any feature."""
-    bounds = fit_minmax_scaler(train, features)
-    b = bounds.select(F.struct(*bounds.columns)).scalar()
-    flags = [
-        (F.col(c) < b[f"lo_{c}"]) | (F.col(c) > b[f"hi_{c}"])
-        for c in features
-    ]
+    b = fit_minmax_scaler(train, features).first()
+    flags = [(F.col(c) < _lit(b[f"lo_{c}"])) | (F.col(c) > _lit(b[f"hi_{c}"])) for c in features]
     flags = [F.coalesce(f, F.lit(False)) for f in flags]
     anyf = flags[0]
     for f in flags[1:]:

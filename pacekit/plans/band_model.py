@@ -507,20 +507,31 @@ def predict_with_model(model: dict, rows: DataFrame) -> DataFrame:
     )
 
 
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """True when both frames hold the same rows with the same multiplicities."""
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 def refit_and_check(spark: SparkSession, feats: DataFrame, k: int) -> DataFrame:
-    """Refit, save, reload, and check that the reloaded model predicts identically."""
+    """Refit, save and reload the model, and predict with the reloaded one.
+
+    The reloaded tables (training rows, scaler) must equal the fitted ones row for row and
+    keep k and the feature order; the predictor is deterministic (ties go to the smaller
+    key), so the reloaded model then predicts exactly as the fitted one on every row.
+    """
     model = refit(feats, k)
+    model["train"] = materialize(model["train"], "band_model_train")
     path = run_folder(spark, "band_model")
     model_store.save_model(model, path)
     loaded = model_store.load_model(spark, path)
-    fresh = materialize(predict_with_model(model, feats))
-    again = materialize(predict_with_model(loaded, feats))
-    diff = fresh.join(again.withColumnRenamed("pred", "_pred2"), KEYS, "full_outer").where(
-        ~F.col("pred").eqNullSafe(F.col("_pred2"))
-    )
-    if not diff.isEmpty():
-        raise RuntimeError("the reloaded band model predicts differently from the fitted one")
-    return again
+    if (
+        loaded["k"] != model["k"]
+        or loaded["features"] != list(model["features"])
+        or not same_rows(loaded["train"], model["train"])
+        or not same_rows(loaded["scaler"], model["scaler"])
+    ):
+        raise RuntimeError("the reloaded band model differs from the fitted one")
+    return predict_with_model(loaded, feats)
 
 
 def refit_band_model_table(spark: SparkSession, root: str, job: C.JobConfig = C.DEFAULT_JOB) -> DataFrame:

@@ -238,15 +238,15 @@ def minmax_scale_table(spark: SparkSession, root: str, job: C.JobConfig = C.DEFA
     feats = build_features(export_panel(spark, root), job.positive_source, keep=("cum_count",))
     rows = splits.head_split(feats, job.head_train_days, job.head_test_days).where(F.col("role").isin("train", "test"))
     bounds = fit_minmax_scaler(_train(rows), MINMAX)
-    b = bounds.select(F.struct(*bounds.columns)).scalar()
+    b = bounds.first()
     scaled = apply_minmax_scaler(rows, bounds, MINMAX)
     long = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(c).alias("feature"),
-                    b[f"lo_{c}"].cast("double").alias("lo"),
-                    b[f"hi_{c}"].cast("double").alias("hi"),
+                    F.lit(b[f"lo_{c}"]).cast("double").alias("lo"),
+                    F.lit(b[f"hi_{c}"]).cast("double").alias("hi"),
                     F.col(f"{c}_mm").alias("y"),
                 )
                 for c in MINMAX

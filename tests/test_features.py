@@ -13,7 +13,7 @@ from pacekit.operators.windows import band_from_cumulative
 from pacekit.plans import features, panel
 from pacekit.sources.load_logs import parse_load_log_lines
 from pacekit.sources.panel_export import format_panel_lines, parse_panel_lines
-from pacekit.sources.tables import RAW_LINES
+from pacekit.sources.tables import LOADS, RAW_LINES, scan_source_tables
 
 D = dt.date
 BOM = "﻿"
@@ -124,3 +124,14 @@ def test_load_log_layouts(spark):
     assert got[("t.csv", 2)].new_clients is None
     assert got[("d.csv", 1)].load_day == D(2026, 5, 4) and got[("d.csv", 1)].loaded_at is None
     assert {(r.file_name, r.line_no): r.reason for r in rejected.collect()} == {("t.csv", 3): "bad_time", ("d.csv", 3): "field_count"}
+
+
+def test_scan_source_tables_tags_rows(spark, tmp_path):
+    # Two made-up per-source copies of the loads table, without a source column.
+    own = [f.name for f in LOADS.fields if f.name != "source"]
+    for source, n in (("east", 2), ("west", 3)):
+        rows = [(i, dt.datetime(2024, 1, 1, 8), 1, 10, 20000) for i in range(n)]
+        spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in zip(own, ["bigint", "timestamp_ntz", "int", "bigint", "bigint"]))).write.parquet(str(tmp_path / source))
+    out = scan_source_tables(spark, {"east": str(tmp_path / "east"), "west": str(tmp_path / "west")}, "loads")
+    assert out.columns == LOADS.fieldNames()
+    assert {r.source: r.n for r in out.groupBy("source").count().withColumnRenamed("count", "n").collect()} == {"east": 2, "west": 3}
