@@ -95,7 +95,7 @@ def test_paired_t_test_without_spread(spark):
 
 
 def test_fold_summary_ties_fail(spark):
-    rows = [(f, 1, 1, 1) for f in (1, 2, 3)] + [(4, 2, 1, 3)]
+    rows = [(f, 1, 1, 1) for f in (1, 2, 3)] + [(4, 2, 2, 3)]
     bt = spark.createDataFrame(rows, "fold int, actual bigint, knn_pred bigint, baseline_pred bigint")
     got = {r.fold: r.ok for r in band_model.fold_summary(bt).collect()}
     assert got == {1: False, 2: False, 3: False, 4: True, 0: False}
