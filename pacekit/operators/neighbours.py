@@ -34,6 +34,9 @@ DISTANCE_DIGITS = 9
 # Added to a rounded k-th distance before it bounds the search ball, so that rounding to
 # nine decimals can never leave a true neighbour outside the ball.
 _MARGIN = 1e-6
+# Finest grid allowed when narrowing cells, in cells per dimension: a finer grid would make
+# the search ball of a query in a sparse region cover too many cells.
+_MAX_CELLS_PER_DIM = 1024
 
 
 def squared_distance(q: Sequence[Column], t: Sequence[Column]) -> Column:
@@ -60,13 +63,17 @@ def knn_join(
     block: Sequence[str] = (),
     grid_dims: int = 3,
     target_per_cell: int | None = None,
+    max_per_cell: int | None = None,
+    max_refinements: int = 4,
 ) -> DataFrame:
     """The exact ``k`` nearest ``train`` rows of every ``queries`` row.
 
     ``queries`` has ``block``, ``q_key`` and ``features``; ``train`` has ``block``,
     ``t_key`` and ``features``.  Candidates are limited to equal ``block`` values.  Returns
     (block..., q_key..., rank, t_key..., d2) with rank 1..k; a query with fewer than k
-    candidates gets all of them.
+    candidates gets all of them.  Cells aim at ``target_per_cell`` training rows on average
+    and are halved (up to ``max_refinements`` times) while one holds more than
+    ``max_per_cell``.
     """
     q_key, t_key, features = list(q_key), list(t_key), list(features)
     block = list(block)
@@ -105,13 +112,22 @@ def knn_join(
     origin = {c: (s[f"lo{c}"] or 0.0) for c in dims}
     cell_cols = [f"_c{j}" for j in range(g)]
 
-    def cells(cols: Sequence[str]) -> list[Column]:
+    def cells(cols: Sequence[str], w: float) -> list[Column]:
         return [
-            F.floor((F.col(c) - F.lit(origin[d])) / F.lit(width)).cast("long").alias(f"_c{j}")
+            F.floor((F.col(c) - F.lit(origin[d])) / F.lit(w)).cast("long").alias(f"_c{j}")
             for j, (c, d) in enumerate(zip(cols, dims))
         ]
 
-    t = t.select("*", *cells(dims))
+    # A dense region can pack many distinct vectors into one cell, and every query near it
+    # would compare with all of them; narrow the cells until the fullest one is bounded.
+    cap = max_per_cell or 64 * per_cell
+    for _ in range(max_refinements if g else 0):
+        fullest = t.groupBy(*block, *cells(dims, width)).count().agg(F.max("count")).first()[0] or 0
+        if fullest <= cap or max(spans[c] for c in dims) / width > _MAX_CELLS_PER_DIM / 2:
+            break
+        width = width / 2.0
+
+    t = t.select("*", *cells(dims, width))
     bounds = t.groupBy(*block).agg(
         F.lit(1).alias("_has"),
         *[F.min(f"_c{j}").alias(f"_lo{j}") for j in range(g)],
@@ -120,7 +136,7 @@ def knn_join(
 
     # Distinct query vectors, with their cell and the radius that covers their whole block.
     qdims = [qf[tf.index(d)] for d in dims]
-    qv = q.select(*block, *qf).distinct().select("*", *cells(qdims)).join(bounds, block, "left")
+    qv = q.select(*block, *qf).distinct().select("*", *cells(qdims, width)).join(bounds, block, "left")
     reach = [
         F.greatest(F.abs(F.col(f"_c{j}") - F.col(f"_lo{j}")), F.abs(F.col(f"_c{j}") - F.col(f"_hi{j}")))
         for j in range(g)

@@ -72,3 +72,19 @@ def test_fewer_candidates_than_k(spark):
     train = [(0, i, [float(i), 0.0, 0.0]) for i in range(3)]
     queries = [(0, 1, [10.0, 0.0, 0.0])]
     assert run(spark, queries, train, 5) == {1: [2, 1, 0]}
+
+
+def test_dense_cell_is_refined_and_stays_exact(spark):
+    rng = np.random.default_rng(7)
+    # Most distinct vectors crowd into a tiny region; a few spread out widely.
+    train = [(0, i, [float(rng.normal(0, 0.01)), float(rng.normal(0, 0.01)), 0.0]) for i in range(300)]
+    train += [(0, 1000 + i, [float(rng.uniform(-50, 50)), float(rng.uniform(-50, 50)), 0.0]) for i in range(40)]
+    queries = [(0, i, [float(rng.normal(0, 0.02)), float(rng.normal(0, 0.02)), 0.0]) for i in range(20)]
+    queries += [(0, 100 + i, [float(rng.uniform(-50, 50)), float(rng.uniform(-50, 50)), 0.0]) for i in range(10)]
+    qdf = spark.createDataFrame([(b, key, *v) for b, key, v in queries], "blk int, q_id bigint, x double, y double, w double")
+    tdf = spark.createDataFrame([(b, key, *v) for b, key, v in train], "blk int, t_id bigint, x double, y double, w double")
+    res = knn_join(qdf, tdf, ["x", "y", "w"], 5, ["q_id"], ["t_id"], max_per_cell=40)
+    got = {}
+    for r in res.orderBy("q_id", "rank").collect():
+        got.setdefault(r.q_id, []).append(r.t_id)
+    assert got == brute_force(queries, train, 5)
