@@ -8,11 +8,8 @@ count (zero-fill, day totals, running totals, the as-of refresh label) works on
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pacekit import config as C
 from pacekit.functions.columns import cumulative_share, regime_label
@@ -29,36 +26,8 @@ from pacekit.operators.filters import (
 )
 from pacekit.operators.windows import day_total_and_running
 from pacekit.session import materialize, run_folder
-from pacekit.sources.tables import read_table
-
-PANEL_COLUMNS = (
-    "source",
-    "day",
-    "hour",
-    "weekday",
-    "day_total",
-    "cum_count",
-    "cum_share",
-    "last_refresh_day",
-    "days_since_refresh",
-    "regime",
-)
-
-PANEL_SCHEMA = T.StructType(
-    [
-        T.StructField("source", T.StringType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("hour", T.IntegerType()),
-        T.StructField("weekday", T.IntegerType()),
-        T.StructField("day_total", T.LongType()),
-        T.StructField("cum_count", T.LongType()),
-        T.StructField("cum_share", T.DoubleType()),
-        T.StructField("last_refresh_day", T.DateType()),
-        T.StructField("days_since_refresh", T.IntegerType()),
-        T.StructField("regime", T.StringType()),
-    ]
-)
-
+from pacekit.sources.panel_export import write_panel_csv
+from pacekit.sources.tables import PANEL_COLUMNS, PANEL_SCHEMA, read_table
 
 def hourly_distinct_count(counted: DataFrame) -> DataFrame:
     """Distinct agreement ids per (source, day, clock hour); no rows for empty cells."""
@@ -279,8 +248,6 @@ def export_panel_csv_table(spark: SparkSession, root: str, cfg: C.PanelConfig =
     The export is written twice to the same run folder, the second write replacing the
     first, as a scheduled re-export would.
     """
-    from pacekit.sources.panel_export import write_panel_csv
-
     panel = materialize(panel_from_tables(spark, root, cfg), "panel")
     path = run_folder(spark, "panel_export")
     for _ in range(2):

@@ -396,8 +396,3 @@ def iqr_coverage_table(spark: SparkSession, root: str, job: C.JobConfig = C.DEFA
     feats = splits.holdout_split(build_features(export_panel(spark, root), job.positive_source), job.holdout_days)
     return metrics.iqr_coverage(_train(feats), _test(feats))
 
-
-__all__ = [
-    "median_band_lookup",
-    "predict_band_median",
-]

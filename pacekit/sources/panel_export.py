@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacekit.plans.panel import PANEL_COLUMNS
+from pacekit.sources.tables import PANEL_COLUMNS
 
 NULL_TEXT = "NULL"
 FIELD_COUNT = 10

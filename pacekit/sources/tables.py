@@ -75,6 +75,36 @@ RAW_LINES = T.StructType(
     ]
 )
 
+# The hourly panel, in the column order of its text export.
+PANEL_COLUMNS = (
+    "source",
+    "day",
+    "hour",
+    "weekday",
+    "day_total",
+    "cum_count",
+    "cum_share",
+    "last_refresh_day",
+    "days_since_refresh",
+    "regime",
+)
+
+PANEL_SCHEMA = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("hour", T.IntegerType()),
+        T.StructField("weekday", T.IntegerType()),
+        T.StructField("day_total", T.LongType()),
+        T.StructField("cum_count", T.LongType()),
+        T.StructField("cum_share", T.DoubleType()),
+        T.StructField("last_refresh_day", T.DateType()),
+        T.StructField("days_since_refresh", T.IntegerType()),
+        T.StructField("regime", T.StringType()),
+    ]
+)
+
+
 SCHEMAS: Mapping[str, T.StructType] = {
     "agreements": AGREEMENTS,
     "agents": AGENTS,
