@@ -121,7 +121,7 @@ def knn_join(
     # A dense region can pack many distinct vectors into one cell, and every query near it
     # would compare with all of them; narrow the cells until the fullest one is bounded.
     cap = max_per_cell or 64 * per_cell
-    for _ in range(max_refinements if g else 0):
+    for _ in range(max_refinements if g and n_train > cap else 0):
         fullest = t.groupBy(*block, *cells(dims, width)).count().agg(F.max("count")).first()[0] or 0
         if fullest <= cap or max(spans[c] for c in dims) / width > _MAX_CELLS_PER_DIM / 2:
             break
