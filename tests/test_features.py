@@ -14,6 +14,7 @@ from pacekit.plans import features, panel
 from pacekit.sources.load_logs import parse_load_log_lines
 from pacekit.sources.panel_export import format_panel_lines, parse_panel_lines
 from pacekit.sources.tables import LOADS, RAW_LINES, scan_source_tables
+from pacekit.sources.text_files import read_numbered_lines
 
 D = dt.date
 BOM = "﻿"
@@ -135,3 +136,22 @@ def test_scan_source_tables_tags_rows(spark, tmp_path):
     out = scan_source_tables(spark, {"east": str(tmp_path / "east"), "west": str(tmp_path / "west")}, "loads")
     assert out.columns == LOADS.fieldNames()
     assert {r.source: r.n for r in out.groupBy("source").count().withColumnRenamed("count", "n").collect()} == {"east": 2, "west": 3}
+
+
+def test_text_files_are_numbered_across_splits(spark, tmp_path):
+    # Made-up export file, large enough to be read in several splits, plus a small one.
+    lines = ["S1;2024-01-08;8;2;8;2;0,25;NULL;NULL;steady"] + [f"S1;2024-01-09;{h};3;9;{h};0,5;NULL;NULL;steady" for h in range(8, 20)] * 20
+    (tmp_path / "a.csv").write_bytes(("﻿" + "\r\n".join(lines) + "\r\n").encode("utf-8"))
+    (tmp_path / "b.txt").write_text("one\ntwo\nthree")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        got = read_numbered_lines(spark, str(tmp_path)).collect()
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 2
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r.file_name, {})[r.line_no] = r.line
+    assert [by_file["a.csv"][i + 1].lstrip("﻿") for i in range(len(lines))] == lines
+    assert by_file["b.txt"] == {1: "one", 2: "two", 3: "three"}
