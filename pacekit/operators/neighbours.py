@@ -11,9 +11,10 @@ The search is a grid index expressed as equi-joins, in two passes:
    and adjacent cells (equal block and cell coordinates) and keeps the k nearest.  Their
    k-th distance bounds the true one, so every true neighbour lies within
    floor(sqrt(d_k) / width) + 1 cells of the query in each grid dimension.
-3. Queries whose bound reaches past the adjacent cells run pass two over exactly the cells
-   of that ball (clipped to the occupied range of their block); the others are final.  A
-   query with fewer than k candidates nearby searches its whole block.
+3. Queries whose bound reaches past the adjacent cells run pass two over the cells of that
+   ball (clipped to the occupied range of their block) whose nearest point lies within the
+   k-th distance; the others are final.  A query with fewer than k candidates nearby
+   searches its whole block.
 
 Distances are squared Euclidean sums in a fixed feature order, rounded to nine decimals;
 ties go to the smaller training key.  Rows with a NULL feature never take part.
@@ -103,7 +104,7 @@ def knn_join(
     blocks = s["blocks"] or 1
     spans = {c: ((s[f"hi{c}"] or 0.0) - (s[f"lo{c}"] or 0.0)) for c in tf}
     dims = [c for c in sorted(tf, key=lambda c: -spans[c]) if spans[c] > 0][: max(1, grid_dims)]
-    per_cell = target_per_cell or max(2 * k, 8)
+    per_cell = target_per_cell or max(k // 2, 4)
     width = 1.0
     if dims:
         cells_per_dim = max(1.0, (n_train / blocks / per_cell) ** (1.0 / len(dims)))
@@ -177,12 +178,22 @@ def knn_join(
     settled = plan.where(F.col("_radius") <= 1).select(*vec_keys)
     wide = plan.where(F.col("_radius") > 1)
 
-    # Pass two: every cell of the ball inside the block's occupied range.
+    # Pass two: the cells of the ball inside the block's occupied range whose nearest point
+    # lies within the k-th distance of the query (a sphere, not the whole cube, of cells).
     probe2 = wide
-    for j in range(g):
+    gap_sq = None
+    for j, qd in enumerate(qdims):
         lo = F.greatest(F.col(f"_c{j}") - F.col("_radius"), F.col(f"_lo{j}"))
         hi = F.least(F.col(f"_c{j}") + F.col("_radius"), F.col(f"_hi{j}"))
         probe2 = probe2.withColumn(f"_n{j}", F.explode(F.sequence(lo, hi)))
+        cell_lo = F.lit(origin[dims[j]]) + F.col(f"_n{j}") * F.lit(width)
+        gap = F.greatest(cell_lo - F.col(qd), F.col(qd) - (cell_lo + F.lit(width)), F.lit(0.0))
+        gap_sq = gap * gap if gap_sq is None else gap_sq + gap * gap
+        if j < g - 1:
+            # Prune partial cell coordinates early, before exploding the next dimension.
+            probe2 = probe2.where(F.col("_found").isNull() | (F.col("_found") < k) | (gap_sq <= F.col("_kth") + F.lit(_MARGIN)))
+    if g:
+        probe2 = probe2.where(F.col("_found").isNull() | (F.col("_found") < k) | (gap_sq <= F.col("_kth") + F.lit(_MARGIN)))
     probe2 = probe2.select(*vec_keys, *[F.col(f"_n{j}").alias(f"_c{j}") for j in range(g)])
     found = first.join(settled, vec_keys, "left_semi").unionByName(nearest(probe2))
 
