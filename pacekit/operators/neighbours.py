@@ -11,10 +11,13 @@ The search is a grid index expressed as equi-joins, in two passes:
    and adjacent cells (equal block and cell coordinates) and keeps the k nearest.  Their
    k-th distance bounds the true one, so every true neighbour lies within
    floor(sqrt(d_k) / width) + 1 cells of the query in each grid dimension.
-3. Queries whose bound reaches past the adjacent cells run pass two over the cells of that
-   ball (clipped to the occupied range of their block) whose nearest point lies within the
-   k-th distance; the others are final.  A query with fewer than k candidates nearby
-   searches its whole block.
+3. A vector with fewer than k candidates there repeats pass one on cells twice as wide
+   (level 1, then 2, ...; a level-L cell is 2**L level-0 cells), until it has k candidates
+   or its neighbourhood covers its whole block.  A sparse region gets wide cells without
+   a wide grid everywhere, and no vector walks the empty cells of a fine grid.
+4. Vectors whose bound reaches past the adjacent cells of their level run pass two over
+   the cells of that level's ball (clipped to the block's occupied range) whose nearest
+   point lies within the k-th distance; the others are final.
 
 Distances are squared Euclidean sums in a fixed feature order, rounded to nine decimals;
 ties go to the smaller training key.  Rows with a NULL feature never take part.
@@ -135,68 +138,111 @@ def knn_join(
         *[F.max(f"_c{j}").alias(f"_hi{j}") for j in range(g)],
     )
 
-    # Distinct query vectors, with their cell and the radius that covers their whole block.
+    # Distinct query vectors, with their level-0 cell and their block's occupied cell range.
     qdims = [qf[tf.index(d)] for d in dims]
     qv = q.select(*block, *qf).distinct().select("*", *cells(qdims, width)).join(bounds, block, "left")
-    reach = [
-        F.greatest(F.abs(F.col(f"_c{j}") - F.col(f"_lo{j}")), F.abs(F.col(f"_c{j}") - F.col(f"_hi{j}")))
-        for j in range(g)
-    ]
-    r_max = (F.greatest(*reach) if len(reach) > 1 else reach[0]) if g else F.lit(0)
     qv = qv.where(F.col("_has").isNotNull()).select(
-        *block, *qf, *cell_cols, *[f"_lo{j}" for j in range(g)], *[f"_hi{j}" for j in range(g)], r_max.alias("_rmax")
+        *block, *qf, *cell_cols, *[f"_lo{j}" for j in range(g)], *[f"_hi{j}" for j in range(g)]
     )
 
     t_cells = t.select(*block, *cell_cols, *t_key, *tf)
     vec_keys = block + qf
     rank_w = Window.partitionBy(*vec_keys).orderBy("d2", *t_key)
 
-    def nearest(probe: DataFrame) -> DataFrame:
-        pairs = probe.join(t_cells, block + cell_cols, "inner").select(
+    def at_level(col: str, lvl: int) -> Column:
+        # Level-L cells are 2**L level-0 cells wide: an arithmetic shift floors negative
+        # indices too, so a level-L cell holds exactly its level-0 cells.
+        return F.shiftright(F.col(col), lvl) if lvl else F.col(col)
+
+    def train_at(lvl: int) -> DataFrame:
+        if not lvl:
+            return t_cells
+        return t_cells.select(*block, *[at_level(c, lvl).alias(c) for c in cell_cols], *t_key, *tf)
+
+    def nearest(probe: DataFrame, lvl: int) -> DataFrame:
+        pairs = probe.join(train_at(lvl), block + cell_cols, "inner").select(
             *vec_keys, *t_key, squared_distance([F.col(c) for c in qf], [F.col(c) for c in tf]).alias("d2")
         )
         return pairs.withColumn("rank", F.row_number().over(rank_w)).where(F.col("rank") <= k)
 
-    # Pass one: the query's own and adjacent cells.
-    probe1 = qv.select(*vec_keys, *cell_cols)
-    if g:
-        near = list(itertools.product((-1, 0, 1), repeat=g))
-        off = F.explode(F.array(*[F.struct(*[F.lit(v).alias(f"_o{j}") for j, v in enumerate(o)]) for o in near]))
-        probe1 = probe1.select(*vec_keys, *cell_cols, off.alias("_o")).select(
-            *vec_keys, *[(F.col(f"_c{j}") + F.col(f"_o._o{j}")).alias(f"_c{j}") for j in range(g)]
+    def neighbourhood(vecs: DataFrame, lvl: int) -> DataFrame:
+        """The k nearest among the training rows of each vector's own and adjacent level-L cells."""
+        probe = vecs.select(*vec_keys, *[at_level(c, lvl).alias(c) for c in cell_cols])
+        if g:
+            near = list(itertools.product((-1, 0, 1), repeat=g))
+            off = F.explode(F.array(*[F.struct(*[F.lit(v).alias(f"_o{j}") for j, v in enumerate(o)]) for o in near]))
+            probe = probe.select(*vec_keys, *cell_cols, off.alias("_o")).select(
+                *vec_keys, *[(F.col(f"_c{j}") + F.col(f"_o._o{j}")).alias(f"_c{j}") for j in range(g)]
+            )
+        return materialize(nearest(probe, lvl), f"knn_level{lvl}")
+
+    def reach(lvl: int) -> Column:
+        """Cells, at level L, from the vector's cell to the far end of its block's range."""
+        if not g:
+            return F.lit(0)
+        r = [
+            F.greatest(
+                F.abs(at_level(f"_c{j}", lvl) - at_level(f"_lo{j}", lvl)),
+                F.abs(at_level(f"_c{j}", lvl) - at_level(f"_hi{j}", lvl)),
+            )
+            for j in range(g)
+        ]
+        return F.greatest(*r) if len(r) > 1 else r[0]
+
+    # Pass one, level by level: each vector searches its 3**g neighbourhood of level-L cells.
+    # With k candidates there, their k-th distance bounds the true one; with fewer, the
+    # vector retries at the next, twice as wide level, unless the neighbourhood already
+    # covered its whole block (then the candidates found are all there are).  Sparse regions
+    # thus get wide cells without a wide grid everywhere, and no vector walks an empty grid.
+    pending = materialize(qv, "knn_vectors")
+    final: list[DataFrame] = []
+    bounded: list[tuple[int, DataFrame, DataFrame]] = []
+    lvl = 0
+    while True:
+        found = neighbourhood(pending, lvl)
+        kth = found.groupBy(*vec_keys).agg(F.count(F.lit(1)).alias("_found"), F.max("d2").alias("_kth"))
+        plan = pending.join(kth, vec_keys, "left").withColumn("_found", F.coalesce(F.col("_found"), F.lit(0)))
+        enough = F.col("_found") >= k
+        whole = reach(lvl) <= 1
+        final.append(found.join(plan.where(~enough & whole).select(*vec_keys), vec_keys, "left_semi"))
+        bounded.append((lvl, found, plan.where(enough)))
+        pending = materialize(plan.where(~enough & ~whole).drop("_found", "_kth"), f"knn_pending{lvl}")
+        if not g or pending.isEmpty():
+            break
+        lvl += 1
+
+    # Pass two, at the level that bounded each vector: the cells of the ball inside the
+    # block's occupied range whose nearest point lies within the k-th distance (a sphere,
+    # not the whole cube, of cells).  A ball within the neighbourhood is already searched.
+    for lvl, found, plan in bounded:
+        w = width * (1 << lvl)
+        radius = F.floor(F.sqrt(F.col("_kth") + F.lit(_MARGIN)) / F.lit(w)).cast("long") + 1
+        plan = plan.withColumn("_radius", F.least(radius, reach(lvl)))
+        final.append(found.join(plan.where(F.col("_radius") <= 1).select(*vec_keys), vec_keys, "left_semi"))
+        if not g:
+            continue
+        probe2 = plan.where(F.col("_radius") > 1).select(
+            *vec_keys,
+            "_kth",
+            "_radius",
+            *[at_level(f"_c{j}", lvl).alias(f"_c{j}") for j in range(g)],
+            *[at_level(f"_lo{j}", lvl).alias(f"_lo{j}") for j in range(g)],
+            *[at_level(f"_hi{j}", lvl).alias(f"_hi{j}") for j in range(g)],
         )
-    first = materialize(nearest(probe1))
-
-    # The ball that must hold every true neighbour, in cells per grid dimension.
-    kth = first.groupBy(*vec_keys).agg(F.count(F.lit(1)).alias("_found"), F.max("d2").alias("_kth"))
-    plan = qv.join(kth, vec_keys, "left")
-    radius = F.when(
-        F.coalesce(F.col("_found"), F.lit(0)) >= k,
-        F.floor(F.sqrt(F.col("_kth") + F.lit(_MARGIN)) / F.lit(width)).cast("long") + 1,
-    )
-    plan = plan.withColumn("_radius", F.least(F.coalesce(radius, F.col("_rmax")), F.col("_rmax")))
-    settled = plan.where(F.col("_radius") <= 1).select(*vec_keys)
-    wide = plan.where(F.col("_radius") > 1)
-
-    # Pass two: the cells of the ball inside the block's occupied range whose nearest point
-    # lies within the k-th distance of the query (a sphere, not the whole cube, of cells).
-    probe2 = wide
-    gap_sq = None
-    for j, qd in enumerate(qdims):
-        lo = F.greatest(F.col(f"_c{j}") - F.col("_radius"), F.col(f"_lo{j}"))
-        hi = F.least(F.col(f"_c{j}") + F.col("_radius"), F.col(f"_hi{j}"))
-        probe2 = probe2.withColumn(f"_n{j}", F.explode(F.sequence(lo, hi)))
-        cell_lo = F.lit(origin[dims[j]]) + F.col(f"_n{j}") * F.lit(width)
-        gap = F.greatest(cell_lo - F.col(qd), F.col(qd) - (cell_lo + F.lit(width)), F.lit(0.0))
-        gap_sq = gap * gap if gap_sq is None else gap_sq + gap * gap
-        if j < g - 1:
+        gap_sq = None
+        for j, qd in enumerate(qdims):
+            lo = F.greatest(F.col(f"_c{j}") - F.col("_radius"), F.col(f"_lo{j}"))
+            hi = F.least(F.col(f"_c{j}") + F.col("_radius"), F.col(f"_hi{j}"))
+            probe2 = probe2.withColumn(f"_n{j}", F.explode(F.sequence(lo, hi)))
+            cell_lo = F.lit(origin[dims[j]]) + F.col(f"_n{j}") * F.lit(w)
+            gap = F.greatest(cell_lo - F.col(qd), F.col(qd) - (cell_lo + F.lit(w)), F.lit(0.0))
+            gap_sq = gap * gap if gap_sq is None else gap_sq + gap * gap
             # Prune partial cell coordinates early, before exploding the next dimension.
-            probe2 = probe2.where(F.col("_found").isNull() | (F.col("_found") < k) | (gap_sq <= F.col("_kth") + F.lit(_MARGIN)))
-    if g:
-        probe2 = probe2.where(F.col("_found").isNull() | (F.col("_found") < k) | (gap_sq <= F.col("_kth") + F.lit(_MARGIN)))
-    probe2 = probe2.select(*vec_keys, *[F.col(f"_n{j}").alias(f"_c{j}") for j in range(g)])
-    found = first.join(settled, vec_keys, "left_semi").unionByName(nearest(probe2))
+            probe2 = probe2.where(gap_sq <= F.col("_kth") + F.lit(_MARGIN))
+        probe2 = probe2.select(*vec_keys, *[F.col(f"_n{j}").alias(f"_c{j}") for j in range(g)])
+        final.append(nearest(probe2, lvl))
 
+    found = reduce(DataFrame.unionByName, final)
     # Back to every query row sharing the vector.
     out = q.join(found, vec_keys, "inner").select(*block, *q_key, F.col("rank").cast("int").alias("rank"), *t_key, "d2")
     return out.drop("_blk") if implicit else out

@@ -88,3 +88,27 @@ def test_dense_cell_is_refined_and_stays_exact(spark):
     for r in res.orderBy("q_id", "rank").collect():
         got.setdefault(r.q_id, []).append(r.t_id)
     assert got == brute_force(queries, train, 5)
+
+
+def test_sparse_outliers_widen_their_cells_and_stay_exact(spark):
+    rng = np.random.default_rng(11)
+    # A tight cluster forces fine cells; the outliers then have fewer than k training rows
+    # in their own neighbourhood and must widen the search level by level.
+    train = [(b, b * 1000 + i, [float(rng.normal(0, 0.005)), float(rng.normal(0, 0.005)), float(rng.normal(0, 0.005))])
+             for b in (0, 1) for i in range(250)]
+    train += [(b, 5000 + b * 100 + i, [float(rng.uniform(-80, 80)), float(rng.uniform(-80, 80)), float(rng.uniform(-5, 5))])
+              for b in (0, 1) for i in range(12)]
+    queries = [(b, b * 100 + i, [float(rng.uniform(-120, 120)), float(rng.uniform(-120, 120)), float(rng.uniform(-9, 9))])
+               for b in (0, 1) for i in range(15)]
+    queries += [(0, 900 + i, [float(rng.normal(0, 0.01)), float(rng.normal(0, 0.01)), 0.0]) for i in range(5)]
+    # Far outside every training row, and in a block with no training rows at all.
+    queries += [(1, 990, [500.0, -500.0, 40.0]), (2, 991, [0.0, 0.0, 0.0])]
+    k = 6
+    want = {q: v for q, v in brute_force(queries, train, k, blocks=True).items() if v}
+    qdf = spark.createDataFrame([(b, key, *v) for b, key, v in queries], "blk int, q_id bigint, x double, y double, w double")
+    tdf = spark.createDataFrame([(b, key, *v) for b, key, v in train], "blk int, t_id bigint, x double, y double, w double")
+    res = knn_join(qdf, tdf, ["x", "y", "w"], k, ["q_id"], ["t_id"], ["blk"], max_per_cell=30)
+    got = {}
+    for r in res.orderBy("q_id", "rank").collect():
+        got.setdefault(r.q_id, []).append(r.t_id)
+    assert got == want
