@@ -171,6 +171,16 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PANEL_SCHEMA).parquet(path).select(*PANEL_COLUMNS)
 
 
+def ordered_panel(panel: DataFrame, limit: int | None = None) -> DataFrame:
+    """The panel sorted by (source, day, hour); with ``limit``, only its first rows, as a preview.
+
+    The sort is a range-partitioned global sort; a limit after it keeps a per-task top-n
+    before the single final merge, so a preview never gathers the panel in one task.
+    """
+    rows = panel.orderBy("source", "day", "hour")
+    return rows.limit(limit) if limit is not None else rows
+
+
 # --- jobs on stored input tables ------------------------------------------------------------
 
 

@@ -151,3 +151,12 @@ def test_sparse_panel_keeps_dense_totals(spark):
     bands = dense.withColumn("band", F.col("cum_count") - F.coalesce(previous, F.lit(0)))
     want = bands.where(F.col("band") > 0).drop("band")
     assert sorted(map(tuple, sparse.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_ordered_panel_sorts_and_previews(spark):
+    rows = [("b", dt.date(2026, 1, 5), 9), ("a", dt.date(2026, 1, 6), 8), ("a", dt.date(2026, 1, 5), 19),
+            ("a", dt.date(2026, 1, 5), 8), ("b", dt.date(2026, 1, 5), 8)]
+    df = spark.createDataFrame(rows, "source string, day date, hour int").repartition(3)
+    want = sorted(rows)
+    assert [tuple(r) for r in panel.ordered_panel(df).collect()] == want
+    assert [tuple(r) for r in panel.ordered_panel(df, 3).collect()] == want[:3]
