@@ -19,7 +19,7 @@ from pacekit.operators.calendar import active_sources
 from pacekit.operators.filters import counted_agreements
 from pacekit.operators.lookups import median_band_lookup, predict_band_median
 from pacekit.operators.windows import band_from_cumulative
-from pacekit.plans.panel import build_panel
+from pacekit.plans.panel import build_panel, read_panel
 from pacekit.session import run_folder
 from pacekit.sources.tables import read_table
 
@@ -50,6 +50,16 @@ def history_panel(agreements, agents, rules, loads, registry, as_of: dt.datetime
     return band_from_cumulative(panel)
 
 
+def stored_history(spark: SparkSession, panel_path: str, as_of: dt.datetime) -> DataFrame:
+    """Rows of a stored panel (as written by the panel jobs) for the days before ``as_of``.
+
+    A dashboard refresh then reads the small stored panel, pruned to earlier day partitions,
+    and scans raw agreements for the current day only.
+    """
+    panel = read_panel(spark, panel_path).where(F.col("day") < date_literal(as_of.date()))
+    return band_from_cumulative(panel)
+
+
 def today_counts(agreements, agents, rules, as_of: dt.datetime, cfg: C.PanelConfig = C.DEFAULT_PANEL) -> DataFrame:
     """Counted agreement rows issued on the day of ``as_of`` up to ``as_of``."""
     day = as_of.date()
@@ -177,7 +187,9 @@ def write_payload_json(payload: DataFrame, path: str) -> None:
 class LiveInputs:
     """The input tables and the derived lookups of the live view at one moment."""
 
-    def __init__(self, spark: SparkSession, root: str, job: C.JobConfig = C.DEFAULT_JOB):
+    def __init__(self, spark: SparkSession, root: str, job: C.JobConfig = C.DEFAULT_JOB, panel_path: str | None = None):
+        self.spark = spark
+        self.panel_path = panel_path
         self.as_of = job.as_of
         self.cfg = job.panel
         self.agreements = read_table(spark, root, "agreements")
@@ -188,6 +200,9 @@ class LiveInputs:
         self.regimes = current_regime(self.loads, self.registry, self.as_of, self.cfg)
 
     def history(self) -> DataFrame:
+        """Panel rows before ``as_of``: from the stored panel when one is given, else rebuilt."""
+        if self.panel_path:
+            return stored_history(self.spark, self.panel_path, self.as_of)
         return history_panel(self.agreements, self.agents, self.rules, self.loads, self.registry, self.as_of, self.cfg)
 
     def today(self) -> DataFrame:
@@ -198,19 +213,25 @@ def current_regime_table(spark: SparkSession, root: str, job: C.JobConfig = C.DE
     return LiveInputs(spark, root, job).regimes
 
 
-def live_pace_report_table(spark: SparkSession, root: str, job: C.JobConfig = C.DEFAULT_JOB) -> DataFrame:
-    live = LiveInputs(spark, root, job)
+def live_pace_report_table(
+    spark: SparkSession, root: str, job: C.JobConfig = C.DEFAULT_JOB, panel_path: str | None = None
+) -> DataFrame:
+    live = LiveInputs(spark, root, job, panel_path)
     lookup = median_band_lookup(live.history())
     return pace_bands(live.today(), lookup, live.regimes, live.registry, live.as_of, live.cfg)
 
 
-def live_projection_table(spark: SparkSession, root: str, job: C.JobConfig = C.DEFAULT_JOB) -> DataFrame:
-    live = LiveInputs(spark, root, job)
+def live_projection_table(
+    spark: SparkSession, root: str, job: C.JobConfig = C.DEFAULT_JOB, panel_path: str | None = None
+) -> DataFrame:
+    live = LiveInputs(spark, root, job, panel_path)
     return live_projection(live.today(), share_cells(live.history()), live.regimes, live.registry, live.as_of)
 
 
-def pace_payload_table(spark: SparkSession, root: str, job: C.JobConfig = C.DEFAULT_JOB) -> DataFrame:
-    live = LiveInputs(spark, root, job)
+def pace_payload_table(
+    spark: SparkSession, root: str, job: C.JobConfig = C.DEFAULT_JOB, panel_path: str | None = None
+) -> DataFrame:
+    live = LiveInputs(spark, root, job, panel_path)
     history = live.history()
     today = live.today()
     bands = pace_bands(today, median_band_lookup(history), live.regimes, live.registry, live.as_of, live.cfg)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from pacekit.operators.neighbours import knn_join
-from pacekit.plans import panel
+from pacekit.plans import live, panel
 
 
 def plan_text(df) -> str:
@@ -29,3 +29,18 @@ def test_neighbour_ranking_limits_before_the_shuffle(spark):
     out = knn_join(q, t, ["x"], 3, ["q_id"], ["t_id"])
     assert "WindowGroupLimit" in plan_text(out)
     assert "EvalPython" not in plan_text(out)
+
+
+def test_live_view_from_a_stored_panel(spark, tmp_path):
+    root = data_dir("sf0.001")
+    path = str(tmp_path / "panel")
+    panel.write_panel(panel.panel_from_tables(spark, root), path)
+    stored = live.live_pace_report_table(spark, root, panel_path=path)
+    rebuilt = live.live_pace_report_table(spark, root)
+    assert sorted(stored.collect()) == sorted(rebuilt.collect())
+    assert sorted(live.live_projection_table(spark, root, panel_path=path).collect()) == sorted(
+        live.live_projection_table(spark, root).collect()
+    )
+    # Only today's agreements are scanned; history comes from earlier day partitions.
+    text = plan_text(stored)
+    assert "PartitionFilters: [isnotnull(day" in text and "LessThan(issued_at" in text
