@@ -16,8 +16,9 @@ The search is a grid index expressed as equi-joins, in two passes:
    or its neighbourhood covers its whole block.  A sparse region gets wide cells without
    a wide grid everywhere, and no vector walks the empty cells of a fine grid.
 4. Vectors whose bound reaches past the adjacent cells of their level run pass two over
-   the cells of that level's ball (clipped to the block's occupied range) whose nearest
-   point lies within the k-th distance; the others are final.
+   the cells of the ball (clipped to the block's occupied range) whose nearest point lies
+   within the k-th distance, on the level where the ball is at most two cells wide each
+   way; the others are final.
 
 Distances are squared Euclidean sums in a fixed feature order, rounded to nine decimals;
 ties go to the smaller training key.  Rows with a NULL feature never take part.
@@ -53,6 +54,16 @@ def squared_distance(q: Sequence[Column], t: Sequence[Column]) -> Column:
     return F.round(total, DISTANCE_DIGITS)
 
 
+def top_k_pairs(pairs: DataFrame, by: Sequence[str], tie_key: Sequence[str], k: int) -> DataFrame:
+    """Rank candidate pairs by ``d2`` (ties by ``tie_key``) within ``by`` and keep ranks 1..k.
+
+    ``row_number() <= k`` plans a partial group limit before the shuffle, so each task sends
+    at most k pairs per group, however many candidates a hot group has.
+    """
+    w = Window.partitionBy(*by).orderBy("d2", *tie_key)
+    return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
 def _any_null(cols: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
@@ -147,7 +158,6 @@ def knn_join(
 
     t_cells = t.select(*block, *cell_cols, *t_key, *tf)
     vec_keys = block + qf
-    rank_w = Window.partitionBy(*vec_keys).orderBy("d2", *t_key)
 
     def at_level(col: str, lvl: int) -> Column:
         # Level-L cells are 2**L level-0 cells wide: an arithmetic shift floors negative
@@ -163,7 +173,7 @@ def knn_join(
         pairs = probe.join(train_at(lvl), block + cell_cols, "inner").select(
             *vec_keys, *t_key, squared_distance([F.col(c) for c in qf], [F.col(c) for c in tf]).alias("d2")
         )
-        return pairs.withColumn("rank", F.row_number().over(rank_w)).where(F.col("rank") <= k)
+        return top_k_pairs(pairs, vec_keys, t_key, k)
 
     def neighbourhood(vecs: DataFrame, lvl: int) -> DataFrame:
         """The k nearest among the training rows of each vector's own and adjacent level-L cells."""
@@ -189,58 +199,64 @@ def knn_join(
         ]
         return F.greatest(*r) if len(r) > 1 else r[0]
 
-    # Pass one, level by level: each vector searches its 3**g neighbourhood of level-L cells.
-    # With k candidates there, their k-th distance bounds the true one; with fewer, the
-    # vector retries at the next, twice as wide level, unless the neighbourhood already
-    # covered its whole block (then the candidates found are all there are).  Sparse regions
-    # thus get wide cells without a wide grid everywhere, and no vector walks an empty grid.
-    pending = materialize(qv, "knn_vectors")
-    final: list[DataFrame] = []
-    bounded: list[tuple[int, DataFrame, DataFrame]] = []
-    lvl = 0
-    while True:
-        found = neighbourhood(pending, lvl)
-        kth = found.groupBy(*vec_keys).agg(F.count(F.lit(1)).alias("_found"), F.max("d2").alias("_kth"))
-        plan = pending.join(kth, vec_keys, "left").withColumn("_found", F.coalesce(F.col("_found"), F.lit(0)))
-        enough = F.col("_found") >= k
-        whole = reach(lvl) <= 1
-        final.append(found.join(plan.where(~enough & whole).select(*vec_keys), vec_keys, "left_semi"))
-        bounded.append((lvl, found, plan.where(enough)))
-        pending = materialize(plan.where(~enough & ~whole).drop("_found", "_kth"), f"knn_pending{lvl}")
-        if not g or pending.isEmpty():
-            break
-        lvl += 1
-
-    # Pass two, at the level that bounded each vector: the cells of the ball inside the
-    # block's occupied range whose nearest point lies within the k-th distance (a sphere,
-    # not the whole cube, of cells).  A ball within the neighbourhood is already searched.
-    for lvl, found, plan in bounded:
-        w = width * (1 << lvl)
-        radius = F.floor(F.sqrt(F.col("_kth") + F.lit(_MARGIN)) / F.lit(w)).cast("long") + 1
-        plan = plan.withColumn("_radius", F.least(radius, reach(lvl)))
-        final.append(found.join(plan.where(F.col("_radius") <= 1).select(*vec_keys), vec_keys, "left_semi"))
-        if not g:
-            continue
-        probe2 = plan.where(F.col("_radius") > 1).select(
+    def pass_two(wide: DataFrame, level: int) -> DataFrame:
+        """The k nearest among the level-L cells of each vector's ball that can hold one."""
+        w = width * (1 << level)
+        ball = F.floor(F.sqrt(F.col("_kth") + F.lit(_MARGIN)) / F.lit(w)).cast("long") + 1
+        probe = wide.select(
             *vec_keys,
             "_kth",
-            "_radius",
-            *[at_level(f"_c{j}", lvl).alias(f"_c{j}") for j in range(g)],
-            *[at_level(f"_lo{j}", lvl).alias(f"_lo{j}") for j in range(g)],
-            *[at_level(f"_hi{j}", lvl).alias(f"_hi{j}") for j in range(g)],
+            F.least(ball, reach(level)).alias("_radius"),
+            *[at_level(f"_c{j}", level).alias(f"_c{j}") for j in range(g)],
+            *[at_level(f"_lo{j}", level).alias(f"_lo{j}") for j in range(g)],
+            *[at_level(f"_hi{j}", level).alias(f"_hi{j}") for j in range(g)],
         )
         gap_sq = None
         for j, qd in enumerate(qdims):
             lo = F.greatest(F.col(f"_c{j}") - F.col("_radius"), F.col(f"_lo{j}"))
             hi = F.least(F.col(f"_c{j}") + F.col("_radius"), F.col(f"_hi{j}"))
-            probe2 = probe2.withColumn(f"_n{j}", F.explode(F.sequence(lo, hi)))
+            probe = probe.withColumn(f"_n{j}", F.explode(F.sequence(lo, hi)))
             cell_lo = F.lit(origin[dims[j]]) + F.col(f"_n{j}") * F.lit(w)
             gap = F.greatest(cell_lo - F.col(qd), F.col(qd) - (cell_lo + F.lit(w)), F.lit(0.0))
             gap_sq = gap * gap if gap_sq is None else gap_sq + gap * gap
             # Prune partial cell coordinates early, before exploding the next dimension.
-            probe2 = probe2.where(gap_sq <= F.col("_kth") + F.lit(_MARGIN))
-        probe2 = probe2.select(*vec_keys, *[F.col(f"_n{j}").alias(f"_c{j}") for j in range(g)])
-        final.append(nearest(probe2, lvl))
+            probe = probe.where(gap_sq <= F.col("_kth") + F.lit(_MARGIN))
+        probe = probe.select(*vec_keys, *[F.col(f"_n{j}").alias(f"_c{j}") for j in range(g)])
+        return nearest(probe, level)
+
+    # Level by level, each vector searches its 3**g neighbourhood of level-L cells (pass
+    # one).  With k candidates there, their k-th distance bounds the true one: the vector is
+    # final if the ball of that radius lies inside the neighbourhood, and otherwise runs pass
+    # two over the cells of the ball whose nearest point lies within the k-th distance, on
+    # the level where the ball is at most two cells wide each way (so it never explodes more
+    # than 5**g cells, however fine the grid had to be made elsewhere).  With fewer than k
+    # candidates, the vector retries on the next, twice as wide level, unless its
+    # neighbourhood already covered its whole block.  Sparse regions thus get wide cells
+    # without a wide grid everywhere, and no vector walks the empty cells of a fine grid.
+    pending = materialize(qv, "knn_vectors")
+    final: list[DataFrame] = []
+    lvl = 0
+    while True:
+        found = neighbourhood(pending, lvl)
+        kth = found.groupBy(*vec_keys).agg(F.count(F.lit(1)).alias("_found"), F.max("d2").alias("_kth"))
+        reach_ball = F.sqrt(F.col("_kth") + F.lit(_MARGIN))
+        radius = F.floor(reach_ball / F.lit(width * (1 << lvl))).cast("long") + 1
+        up = F.greatest(F.floor(F.log2(reach_ball / F.lit(2.0 * width * (1 << lvl)))) + 1, F.lit(0)).cast("int")
+        state = (
+            F.when(F.col("_found") >= k, F.when(F.least(radius, reach(lvl)) <= 1, "final").otherwise("wide"))
+            .when(reach(lvl) <= 1, "final")
+            .otherwise("pending")
+        )
+        plan = pending.join(kth, vec_keys, "left").withColumn("_found", F.coalesce(F.col("_found"), F.lit(0)))
+        plan = materialize(plan.withColumn("_state", state).withColumn("_up", F.when(F.col("_state") == "wide", up)), f"knn_plan{lvl}")
+        states = plan.groupBy("_state", "_up").agg(F.count(F.lit(1)).alias("n")).collect()
+        final.append(found.join(plan.where(F.col("_state") == "final").select(*vec_keys), vec_keys, "left_semi"))
+        for u in sorted(r["_up"] for r in states if r["_state"] == "wide"):
+            final.append(pass_two(plan.where((F.col("_state") == "wide") & (F.col("_up") == u)), lvl + u))
+        if not g or not any(r["_state"] == "pending" for r in states):
+            break
+        pending = plan.where(F.col("_state") == "pending").drop("_found", "_kth", "_state", "_up")
+        lvl += 1
 
     found = reduce(DataFrame.unionByName, final)
     # Back to every query row sharing the vector.

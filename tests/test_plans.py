@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from pacekit.operators.neighbours import knn_join
+from pacekit.operators.neighbours import knn_join, top_k_pairs
 from pacekit.plans import live, panel
 
 
@@ -24,10 +24,20 @@ def test_panel_scan_is_pruned_and_filtered(spark):
 
 
 def test_neighbour_ranking_limits_before_the_shuffle(spark):
+    pairs = spark.range(5000).select(
+        (F.col("id") % 3).alias("q_id"), F.col("id").alias("t_id"), ((F.col("id") * 37) % 101).cast("double").alias("d2")
+    )
+    text = plan_text(top_k_pairs(pairs, ["q_id"], ["t_id"], 3))
+    # The plan tree lists parents first: a group limit below the exchange runs on each task's
+    # rows before the shuffle, and another above it finishes the ranking.
+    tree = text.split("\n\n")[0]
+    assert tree.index("WindowGroupLimit") < tree.index("Exchange") < tree.rindex("WindowGroupLimit")
+
+
+def test_neighbour_join_stays_in_the_jvm(spark):
     q = spark.range(50).select(F.col("id").alias("q_id"), (F.col("id") % 7).cast("double").alias("x"))
     t = spark.range(200).select(F.col("id").alias("t_id"), (F.col("id") % 11).cast("double").alias("x"))
     out = knn_join(q, t, ["x"], 3, ["q_id"], ["t_id"])
-    assert "WindowGroupLimit" in plan_text(out)
     assert "EvalPython" not in plan_text(out)
 
 
