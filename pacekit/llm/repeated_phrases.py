@@ -30,8 +30,9 @@ from pacekit.llm.passages import (
 from pacekit.llm.steps import read_table, store
 
 PHRASE_WORDS = 13
-#: Stored words of a shard; bounds the automaton to some hundred thousand states.
-SHARD_BYTES = 2_000_000
+#: Four bytes for each word of a shard.  An automaton looks for a word among all that can follow, and
+#: any word can begin a phrase, so small automata are much faster than large ones.
+SHARD_BYTES = 240_000
 
 
 def _as_characters(numbers: np.ndarray) -> str:
@@ -91,7 +92,7 @@ def _locate(length: int):
 
 def repeated_phrase_spans(docs: DataFrame, length: int = PHRASE_WORDS) -> DataFrame:
     """(doc_id, starts, ends): spans of words, counted from 0, that an earlier document has."""
-    units = PassageUnits("words", length, anchor=max(1, length // 3))
+    units = PassageUnits("words", length, anchor=max(1, length // 2))
     segments = store(with_segment_key(repeated_segments(docs, units, across_documents=True)), "phrase_segments")
     shards = in_shards(distinct_segments(segments, "phrase_texts"), SHARD_BYTES)
     found = shards.groupBy("shard").applyInArrow(_locate(length), "segment long, from_unit int, to_unit int, first_doc long")
