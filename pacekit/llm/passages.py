@@ -34,7 +34,7 @@ class PassageUnits:
 
     unit: "words" (ended by blanks, unchanged) or "bytes" of the UTF-8 text.
     length: units of a passage.  anchor: units of the runs that anchors are chosen from.
-    common: an anchor in more places than this gives each of its passages a cell of its own.
+    common: an anchor in more documents than this gives each of its passages a cell of its own.
     """
 
     unit: str
@@ -71,7 +71,7 @@ def _anchor_rows(units: PassageUnits):
     def rows(batches):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            anchors, docs = [], []
+            anchors, docs, places = [], [], []
             for first, _, data, offsets in A.text_slices(batch.column("text")):
                 codes, offsets, _ = units.codes(data, offsets)
                 runs, lowest = _anchors(codes, offsets, units)
@@ -81,10 +81,15 @@ def _anchor_rows(units: PassageUnits):
                 edge = np.zeros(width - 1, dtype=np.uint64)
                 highest = A.sliding(np.concatenate((edge, lowest, edge)), width, np.maximum)
                 at = np.flatnonzero((highest == runs) & (highest > 0))
-                anchors.append(runs[at])
-                docs.append(ids[first + np.searchsorted(offsets, at, side="right") - 1])
+                doc = np.searchsorted(offsets, at, side="right") - 1
+                _, one, count = np.unique(runs[at] ^ A.scramble(doc.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
+                anchors.append(runs[at][one])
+                docs.append(ids[first + doc[one]])
+                places.append(count)
             if anchors:
-                yield pa.RecordBatch.from_arrays([A.as_longs(np.concatenate(anchors)), pa.array(np.concatenate(docs))], ["anchor", "doc_id"])
+                yield pa.RecordBatch.from_arrays(
+                    [A.as_longs(np.concatenate(anchors)), pa.array(np.concatenate(docs)), pa.array(np.concatenate(places))], ["anchor", "doc_id", "places"]
+                )
 
     return rows
 
@@ -139,11 +144,11 @@ def repeated_segments(docs: DataFrame, units: PassageUnits, across_documents: bo
     if it stands in two documents, otherwise also if it stands twice in one.
     """
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    anchors = texts.mapInArrow(_anchor_rows(units), "anchor long, doc_id long")
-    found = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    repeated = found.where("low < high" if across_documents else "n > 1").select("anchor", (F.col("n") > units.common).alias("common"))
+    anchors = texts.mapInArrow(_anchor_rows(units), "anchor long, doc_id long, places long")
+    found = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("places").alias("places"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    repeated = found.where("low < high" if across_documents else "places > 1").select("anchor", (F.col("n") > units.common).alias("common"))
     by_doc = (
-        anchors.join(repeated, "anchor")
+        anchors.drop("places").join(repeated, "anchor")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("anchor", "common")).alias("found"))
         .select("doc_id", F.col("found.anchor").alias("anchors"), F.col("found.common").alias("common"))
