@@ -44,10 +44,6 @@ def source_indicator(source: Column, positive: str) -> Column:
     return source.eqNullSafe(F.lit(positive)).cast("int")
 
 
-def abs_error(pred: Column, actual: Column) -> Column:
-    return F.abs(pred - actual)
-
-
 def floored_relative_error(pred: Column, actual: Column) -> Column:
     """|pred - actual| / max(actual, 1): a zero actual divides by one."""
     return F.abs(pred - actual) / F.when(actual < 1, F.lit(1)).otherwise(actual)

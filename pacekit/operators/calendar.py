@@ -17,17 +17,6 @@ def _check_window(start: dt.date, end: dt.date) -> None:
         raise ValueError(f"window start {start} is after its end {end}")
 
 
-def business_calendar(spark, start: dt.date, end: dt.date, weekdays: tuple = C.BUSINESS_WEEKDAYS) -> DataFrame:
-    """One row (day, weekday) per kept weekday in [start, end]; Monday = 2 ... Friday = 6."""
-    _check_window(start, end)
-    return (
-        spark.range(1)
-        .select(F.explode(F.sequence(date_literal(start), date_literal(end))).alias("day"))
-        .withColumn("weekday", F.dayofweek("day"))
-        .where(F.col("weekday").isin(*weekdays))
-    )
-
-
 def active_sources(registry: DataFrame) -> DataFrame:
     """The declared list of sources that are switched on."""
     return registry.where(F.col("active")).select("source").distinct()
@@ -53,8 +42,3 @@ def source_days(
 def with_hours(days: DataFrame, first: int = C.FIRST_HOUR, last: int = C.LAST_HOUR) -> DataFrame:
     """Expand every (source, day) row into one row per working hour."""
     return days.withColumn("hour", F.explode(F.sequence(F.lit(first), F.lit(last))))
-
-
-def dense_grid(registry: DataFrame, cfg: C.PanelConfig = C.DEFAULT_PANEL) -> DataFrame:
-    """Every active source x weekday x hour of the window."""
-    return with_hours(source_days(registry, cfg.start, cfg.end, cfg.weekdays), cfg.first_hour, cfg.last_hour)

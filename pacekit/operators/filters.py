@@ -42,7 +42,8 @@ def excluded_texts(agents: DataFrame, rules: DataFrame) -> DataFrame:
     """Distinct (field, text) pairs of agent names and logins that an active rule matches.
 
     ``equals`` rules are an equi-join on the whole text.  ``prefix`` rules are an equi-join
-    on every leading substring of the text, so no rule is ever compared with every agent.
+    on the text's beginnings of the lengths that such rules have, so no rule is ever compared
+    with every agent.
     """
     texts = (
         agents.select(
@@ -65,8 +66,9 @@ def excluded_texts(agents: DataFrame, rules: DataFrame) -> DataFrame:
         "field", F.col("pattern").alias("prefix")
     )
     by_equals = texts.join(equals, ["field", "text"], "left_semi")
+    lengths = prefixes.agg(F.collect_set(F.length("prefix"))).scalar()
     by_prefix = (
-        texts.withColumn("n", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        texts.withColumn("n", F.explode(lengths))
         .withColumn("prefix", F.substring("text", 1, F.col("n")))
         .join(prefixes, ["field", "prefix"], "left_semi")
         .select("field", "text")

@@ -264,6 +264,6 @@ def knn_join(
     return out.drop("_blk") if implicit else out
 
 
-def block_sizes(train: DataFrame, block: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Candidate rows per block (rows with every feature present)."""
-    return train.where(~_any_null(features)).groupBy(*block).agg(F.count(F.lit(1)).alias("block_size"))
+def block_sizes(train: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Training rows per block, with or without missing features."""
+    return train.groupBy(*block).agg(F.count(F.lit(1)).alias("block_size"))

@@ -76,8 +76,3 @@ def day_index(df: DataFrame, day: str = "day", out: str = "day_idx") -> DataFram
     days = df.select(day).distinct()
     ranked = days.withColumn(out, (F.row_number().over(Window.orderBy(day)) - 1).cast("int"))
     return df.join(ranked, day, "left")
-
-
-def day_count(df: DataFrame, day: str = "day") -> DataFrame:
-    """One-row frame with the number of distinct days."""
-    return df.agg(F.count_distinct(day).alias("n_days"))

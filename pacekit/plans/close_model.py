@@ -87,7 +87,7 @@ def blocked_neighbours(scaled: DataFrame, k: int = 10) -> DataFrame:
     rows = _block_key(scaled)
     block = ["hour", "_regime_block"]
     neigh = knn_join(_q(_test(rows), feats, block), _t(_train(rows), feats, block), feats, k, Q_KEY, T_KEY, block)
-    sizes = block_sizes(_train(rows), block, feats)
+    sizes = block_sizes(_train(rows), block)
     return neigh.join(F.broadcast(sizes), block, "inner").drop("hour", "_regime_block")
 
 
@@ -126,7 +126,7 @@ def knn_close_global(scaled: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.median("day_total").alias("_knn"))
         .select(*[F.col(a).alias(b) for a, b in zip(Q_KEY, KEYS)], "_knn")
     )
-    n_train = block_sizes(_train(rows), [], feats).select("block_size").scalar()
+    n_train = block_sizes(_train(rows), []).select("block_size").scalar()
     enough = F.coalesce(n_train, F.lit(0)) >= k
     out = share_baseline(scaled).join(medians, KEYS, "left")
     return out.select(
@@ -187,7 +187,7 @@ def knn_two_feature(rows: DataFrame, target: str = "band_count", k: int = 10) ->
         .select(*[F.col(a).alias(b) for a, b in zip(Q_KEY, KEYS)], "_knn")
     )
     by_hour = _train(rows).groupBy("hour").agg(F.median(target).alias("_hour_median"))
-    n_train = block_sizes(_train(scaled), [], feats).select("block_size").scalar()
+    n_train = block_sizes(_train(scaled), []).select("block_size").scalar()
     enough = F.coalesce(n_train, F.lit(0)) >= k
     out = _test(rows).join(medians, KEYS, "left").join(F.broadcast(by_hour), "hour", "left")
     return out.select(

@@ -121,12 +121,11 @@ def filter_reconciliation(
     """
     rows = filter_date_window(agreements, "issued_at", cfg.start, cfg.end)
     rows = filter_business_hours(filter_valid_agreements(rows, cfg.statuses, cfg.installment), "issued_at", cfg.first_hour, cfg.last_hour)
-    known = agents.select("source", "agent_id").distinct().withColumn("_joined", F.lit(True))
     kept = kept_agent_keys(agents, rules).withColumn("_kept", F.lit(True))
+    known = agents.select("source", "agent_id").distinct().join(kept, ["source", "agent_id"], "left").withColumn("_joined", F.lit(True))
     ids = (
         rows.select("source", F.to_date("issued_at").alias("day"), "agreement_id", "agent_id")
         .join(known, ["source", "agent_id"], "left")
-        .join(kept, ["source", "agent_id"], "left")
         .groupBy("source", "day", "agreement_id")
         .agg(
             F.max(F.coalesce("_joined", F.lit(False)).cast("int")).alias("joined"),
