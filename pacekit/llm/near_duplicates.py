@@ -9,9 +9,11 @@ Two documents are linked if the sets of their five-word shingles have a Jaccard
    symbols have, by the pigeonhole principle, a chunk with at most one difference; each chunk is
    therefore indexed five times, each time without one of its symbols.  Sets at a similarity of
    0.75 meet in at least one index entry with a probability above 0.99999.
-3. In each entry every class is held against the smallest one only.  What is alike is confirmed on the
-   full sets.  Entries whose classes are then in one component need no more comparisons; the
-   others compare the signatures of classes from different components, in blocks.
+3. In each entry every class is held against the smallest one only.  What is alike is confirmed on
+   the full sets.  Entries whose classes are then in one component need no more comparisons.  In
+   the others signatures of classes from different components are compared, in blocks: first each
+   class is confirmed against the one most like it, which joins revised copies through their common
+   original, then whatever is still apart against all that look alike.
 
 Words end at blanks; A-Z counts as a-z.  A text with fewer than five words is one shingle.  NULL
 texts and texts without words are linked with nothing, and so are rows with a NULL doc_id.
@@ -147,29 +149,46 @@ def _whole_groups(batches, key: str):
         yield rest
 
 
-def _pairs_between_components(batches):
-    """Pairs with like signatures among the classes of each block that no component joins yet."""
-    for table in _whole_groups(batches, "block"):
-        blocks, ids, component, side = (table.column(c).to_numpy() for c in ("block", "class_id", "component", "side"))
-        symbols = _symbols(table.column("signature").combine_chunks())
-        ends = np.searchsorted(blocks, blocks, side="right")
-        i = 0
-        while i < len(ids):  # rows i..j-1 against what follows them, about a million pairs at once
-            j = max(i + 1, int(np.searchsorted(np.cumsum(ends[i:] - np.arange(i, len(ids))), 1_000_000)) + i)
-            j = min(j, len(ids))
-            count = ends[i:j] - np.arange(i, j) - 1
-            a, b = np.repeat(np.arange(i, j), count), A.ranges(np.arange(i, j) + 1, count)
-            new = (component[a] != component[b]) & ((side[a] != side[b]) | (side[a] == 2))
-            a, b = a[new], b[new]
-            for k in range(0, len(a), 100_000):
-                x, y = a[k : k + 100_000], b[k : k + 100_000]
-                alike = (symbols[x] == symbols[y]).sum(axis=1) >= LEAST_SHARED
-                x, y = ids[x[alike]], ids[y[alike]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y))], ["a", "b"])
-            i = j
-
-
-def _rest_of_entries(entries: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
+def _pairs_between_components(nearest: bool):
+    """Pairs (a, b, shared) with like signatures among the classes of a block that no component joins.
+
+    With ``nearest`` each class a of a block is paired with the one most like it only.
+    """
+
+    def pairs(batches):
+        for table in _whole_groups(batches, "block"):
+            blocks, ids, component, side = (table.column(c).to_numpy() for c in ("block", "class_id", "component", "side"))
+            symbols = _symbols(table.column("signature").combine_chunks())
+            ends = np.searchsorted(blocks, blocks, side="right")
+            best = np.zeros(len(ids), np.int64)  # shared symbols, then the row they are shared with
+            i = 0
+            while i < len(ids):  # rows i..j-1 against what follows them, about a hundred thousand pairs at once
+                j = max(i + 1, int(np.searchsorted(np.cumsum(ends[i:] - np.arange(i, len(ids))), 100_000)) + i)
+                j = min(j, len(ids))
+                count = ends[i:j] - np.arange(i, j) - 1
+                a, b = np.repeat(np.arange(i, j), count), A.ranges(np.arange(i, j) + 1, count)
+                new = (component[a] != component[b]) & ((side[a] != side[b]) | (side[a] == 2))
+                a, b = a[new], b[new]
+                shared = (symbols[a] == symbols[b]).sum(axis=1)
+                a, b, shared = (x[shared >= LEAST_SHARED] for x in (a, b, shared))
+                if nearest:
+                    np.maximum.at(best, a, (shared << 40) | b)
+                    np.maximum.at(best, b, (shared << 40) | a)
+                else:
+                    yield _pair_rows(ids[a], ids[b], shared)
+                i = j
+            if nearest:
+                a = np.flatnonzero(best)
+                yield _pair_rows(ids[a], ids[best[a] & ((1 << 40) - 1)], best[a] >> 40)
+
+    return pairs
+
+
+def _pair_rows(a: np.ndarray, b: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(shared.astype(np.int64))], ["a", "b", "shared"])
+
+
+def _rest_of_entries(entries: DataFrame, classes: DataFrame, components: DataFrame, nearest: bool) -> DataFrame:
     """Candidate pairs in the index entries that still hold more than one component."""
     labelled = entries.join(components.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn(
         "component", F.coalesce("component", "class_id")
@@ -179,7 +198,7 @@ def _rest_of_entries(entries: DataFrame, classes: DataFrame, components: DataFra
     own = F.pmod(F.xxhash64("class_id"), F.col("blocks"))
     # a large entry is cut into blocks, and every two of them meet once
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    return (
+    pairs = (
         labelled.join(mixed, "entry")
         .select("*", own.alias("own"))
         .select("*", other)
@@ -190,9 +209,11 @@ def _rest_of_entries(entries: DataFrame, classes: DataFrame, components: DataFra
         .join(classes.select("class_id", "signature"), "class_id")
         .repartition("block")
         .sortWithinPartitions("block")
-        .mapInArrow(_pairs_between_components, "a long, b long")
-        .distinct()
+        .mapInArrow(_pairs_between_components(nearest), "a long, b long, shared long")
     )
+    if nearest:
+        pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -218,9 +239,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = store(_confirmed(alike.mapInArrow(_alike_signatures, "a long, b long"), texts), "near_links")
     components = connected_components(links)
 
-    rest = _rest_of_entries(entries.select("entry", "class_id"), classes, components)
-    found = store(_confirmed(rest, texts), "near_links")
-    components = connected_components(links.union(found))
+    entries = entries.select("entry", "class_id")
+    for nearest in (True, False):
+        found = _confirmed(_rest_of_entries(entries, classes, components, nearest), texts)
+        links = store(links.union(found), "near_links")
+        components = connected_components(links)
 
     groups = classes.select("set_key", "n_shingles", "class_id").join(components, F.col("class_id") == F.col("node"), "left").select(
         "set_key", F.col("n_shingles").alias("_n"), F.coalesce("component", "class_id").alias("component")
