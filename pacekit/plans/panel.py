@@ -262,3 +262,8 @@ def export_panel_csv_table(spark: SparkSession, root: str, cfg: C.PanelConfig =
     for _ in range(2):
         lines = write_panel_csv(panel, path)
     return lines
+
+
+def ordered_panel_table(spark: SparkSession, root: str, cfg: C.PanelConfig = C.DEFAULT_PANEL) -> DataFrame:
+    """The built panel by source, day and hour, for readers that depend on the order of rows."""
+    return ordered_panel(build_panel_table(spark, root, cfg))

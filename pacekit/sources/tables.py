@@ -7,7 +7,8 @@ from.  Tables are read from Parquet by default; any Spark data source with the s
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,3 +152,18 @@ def scan_source_tables(
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def separate_databases_table(spark: SparkSession, root: str, databases: Sequence[str] = ("east", "west")) -> DataFrame:
+    """Agreements, agents and loads of sources that keep databases of their own, as one data set.
+
+    Every stored row comes back once, tagged with its source and table_name; columns that its
+    table does not have are NULL.  Ids mean something only together with the source.
+    """
+    parts = []
+    for table in ("agreements", "agents", "loads"):
+        copies = {name: f"{root.rstrip('/')}/{name}_{table}.parquet" for name in databases}
+        parts.append(scan_source_tables(spark, copies, table).withColumn("table_name", F.lit(table)))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    first = ["source", "table_name"]
+    return rows.select(*first, *[c for c in rows.columns if c not in first])
