@@ -1,13 +1,16 @@
 """A quality classifier: how surprising a text is to a language model of trusted text.
 
-The model is an interpolated, modified Kneser-Ney model of four successive characters.  Bytes of
-the text are reduced to 64 classes (letters by case, accented ones by their last bits, digits, blanks and
-punctuation), so the model has at most 64**4 entries however large the corpus is, and every task
-can hold it.  Counts of all trusted text are added up and joined with the totals of their
-contexts in Spark; a document's perplexity comes from all of its text.
+The model is an interpolated, modified Kneser-Ney model of five successive bytes, which works
+alike for every language and script.  It has an entry for each different run of bytes in the
+trusted text, so it grows with the corpus and no task or driver ever holds all of it:
+
+1. Documents are packed into chunks, each with the different runs in it and how often trusted
+   documents have them.  Counts and the totals of their contexts are added up and joined in Spark.
+2. The runs of all chunks are joined with the model, and each chunk gets back the answers for its
+   own runs only.  A document's perplexity comes from all of its text.
 
 A document is kept if its perplexity is within what nearly all trusted documents of its language
-have.  Short texts are drawn towards their language's mean, since a few characters prove little.
+have.  Short texts are drawn towards their language's mean, since a few bytes prove little.
 NULL and empty texts have no perplexity and are kept; a NULL language is one of its own, and a
 language without trusted text is measured against all trusted documents.
 """
@@ -16,116 +19,172 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacekit.llm import text_arrays as A
 from pacekit.llm.steps import read_table, store
 
-ORDER, CLASSES = 4, 64
+ORDER = 5
 #: Trusted documents of a language that lie within its limit.
 QUANTILE = 0.995
-#: Characters' worth of its language's mean that each text is given.
-PRIOR_CHARACTERS = 100
-
-
-def _classes() -> np.ndarray:
-    table = np.full(256, 58, dtype=np.int64)  # other punctuation and control characters
-    table[0x61:0x7B] = np.arange(26)
-    table[0x41:0x5B] = np.arange(26, 52)
-    table[0x30:0x3A] = 52
-    for i, byte in enumerate(b" \n.,-"):
-        table[byte] = 53 + i
-    table[0xC0:] = 59
-    table[0x80:0xC0] = 60 + np.arange(64) % 4
-    return table
-
-
-_CLASS = _classes()
+#: Bytes' worth of its language's mean that each text is given.
+PRIOR_BYTES = 100
+#: Text that is packed into one chunk; a longer document is a chunk of its own.
+CHUNK_BYTES = 32_000_000
 
 
 def _grams(column: pa.Array):
-    """(first text, number of the gram that ends at each byte, text offsets)."""
+    """(first text, the last ORDER bytes at each byte as one number, text offsets)."""
     for first, _, data, offsets in A.text_slices(column):
-        text = _CLASS[data]
+        text = data.astype(np.int64)
         gram = np.zeros(len(text), dtype=np.int64)
         place = np.arange(len(text)) - np.repeat(offsets[:-1], np.diff(offsets))
         for back in range(ORDER):  # before a text there are blanks
-            earlier = np.concatenate((np.full(back, 53), text))[: len(text)]
-            gram |= np.where(place >= back, earlier, 53) << (6 * back)
+            earlier = np.concatenate((np.full(back, 0x20), text))[: len(text)]
+            gram |= np.where(place >= back, earlier, 0x20) << (8 * back)
         yield first, gram, offsets
 
 
-def _count(batches):
-    """Counts of grams, added up over about a million characters at a time."""
-    held: list[np.ndarray] = []
+def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)])
+    return keys[new], np.add.reduceat(counts[order], new) if len(new) else counts
+
+
+def _count(column: pa.Array, trusted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All different grams of the texts, and how often those of trusted texts occur."""
+    held, grams, counts = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
 
-    def counted():
-        gram, n = np.unique(np.concatenate(held), return_counts=True)
+    def add_up():
+        # the lowest bit tells trusted text from other text
+        keys, n = np.unique(np.concatenate(held), return_counts=True)
+        grams.append(keys >> 1)
+        counts.append(n * (keys & 1))
         held.clear()
-        return pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], ["gram", "n"])
 
-    for batch in batches:
-        for _, gram, _ in _grams(batch.column("text")):
-            held.append(gram)
-            if sum(map(len, held)) > 1_000_000:
-                yield counted()
+    for first, gram, offsets in _grams(column):
+        held.append(gram << 1 | np.repeat(trusted[first : first + len(offsets) - 1], np.diff(offsets)))
+        if sum(map(len, held)) > 1_000_000:
+            add_up()
     if held:
-        yield counted()
+        add_up()
+    return _sum_by_key(np.concatenate(grams), np.concatenate(counts))
+
+
+def _one_list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def _pack(chunk_bytes: int):
+    def pack(batches):
+        for batch in batches:
+            column, trusted = batch.column("text"), batch.column("trusted").to_numpy(zero_copy_only=False).astype(np.int64)
+            for first, end, data, offsets in A.text_slices(column, chunk_bytes):
+                rows = batch.slice(first, end - first)
+                grams, counts = _count(rows.column("text"), trusted[first:end])
+                docs = pa.StructArray.from_arrays(
+                    [rows.column("doc_id"), rows.column("lang"), rows.column("trusted"), pa.array(np.diff(offsets))], ["doc_id", "lang", "trusted", "n_bytes"]
+                )
+                text = pa.array([zstandard.compress(data.tobytes())], pa.binary())
+                yield pa.RecordBatch.from_arrays([_one_list(docs), text, _one_list(pa.array(grams)), _one_list(pa.array(counts))], ["docs", "packed", "grams", "counts"])
+
+    return pack
 
 
-def kneser_ney(trusted: DataFrame) -> DataFrame:
-    """(size, gram, own, context_left): the model, from rows with a text.
+_DOCS = "array<struct<doc_id: long, lang: string, trusted: boolean, n_bytes: long>>"
 
-    For each gram of ``size`` classes, own is the discounted share that its last class has after
-    its context, and context_left the share the context leaves to shorter ones.
+
+def _last(size: int) -> Column:
+    """The last ``size`` bytes of a gram."""
+    return F.col("gram").bitwiseAND(F.lit((1 << (8 * size)) - 1))
+
+
+def kneser_ney(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The model, from how often (gram, n) each run of ORDER bytes stands in trusted text.
+
+    (size, gram, own): the discounted share that the last of ``size`` bytes has after the others.
+    (size, context, left): the share that the bytes before it leave to shorter runs.
     """
-    counts = trusted.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    counts = store(counts, "gram_counts")
-    model = None
-    for size in range(ORDER, 0, -1):
-        of = counts.agg(*[F.count_if(F.col("n") == k).cast("double").alias(f"n{k}") for k in (1, 2, 3, 4)]).first()
-        y = of.n1 / (of.n1 + 2 * of.n2) if of.n1 else 0.0
-        steps = [max(0.0, min(float(k), k - (k + 1) * y * (of[k] / of[k - 1] if of[k - 1] else 0.0))) for k in (1, 2, 3)]
-        discount = F.when(F.col("n") == 1, steps[0]).when(F.col("n") == 2, steps[1]).otherwise(steps[2])
-        context = F.shiftright("gram", 6)
-        sharded = counts.select("gram", "n", context.alias("context"), discount.alias("discount"))
-        totals = sharded.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("left"))
-        entries = sharded.join(totals, "context").select(
-            F.lit(size).alias("size"), "gram", ((F.col("n") - F.col("discount")) / F.col("total")).alias("own"), (F.col("left") / F.col("total")).alias("context_left")
-        )
-        model = entries if model is None else model.union(entries)
-        # shorter grams count by how many different classes stand before them
-        counts = counts.groupBy(F.col("gram").bitwiseAND(F.lit((1 << (6 * (size - 1))) - 1)).alias("gram")).agg(F.count("*").alias("n"))
-    return model
+    level, levels = counts, counts.withColumn("size", F.lit(ORDER))
+    for size in range(ORDER - 1, 0, -1):  # shorter runs count by how many different bytes stand before them
+        level = level.groupBy(_last(size).alias("gram")).agg(F.count("*").alias("n"))
+        levels = levels.unionByName(level.withColumn("size", F.lit(size)))
+    levels = store(levels, "gram_counts")
+
+    of = levels.groupBy("size").agg(*[F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)])
+    ratio = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0))
+    y = ratio(F.col("n1"), F.col("n1") + 2 * F.col("n2"))
+    steps = [F.greatest(F.lit(0.0), k - (k + 1) * y * ratio(F.col(f"n{k + 1}"), F.col(f"n{k}"))) for k in (1, 2, 3)]
+    discounts = F.broadcast(of.select("size", F.array(*steps).alias("discounts")))  # one row for each size
+    discounted = levels.join(discounts, "size").select(
+        "size", "gram", "n", F.shiftright("gram", 8).alias("context"), F.element_at("discounts", F.least("n", F.lit(3)).cast("int")).alias("discount")
+    )
+    totals = discounted.groupBy("size", "context").agg(F.sum("n").alias("total"), F.sum("discount").alias("left"))
+    entries = discounted.join(totals, ["size", "context"]).select("size", "gram", ((F.col("n") - F.col("discount")) / F.col("total")).alias("own"))
+    return store(entries, "gram_shares"), store(totals.select("size", "context", (F.col("left") / F.col("total")).alias("left")), "gram_contexts")
 
 
-def _surprises(rows: dict[str, np.ndarray]) -> np.ndarray:
-    """Minus the logarithm of every gram's probability, interpolated from short to long."""
-    chance = np.full(1, 1 / CLASSES)
+def surprises(grams: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """(gram, surprise): minus the logarithm of each gram's probability, interpolated from short to long."""
+    entries, contexts = model
+    # up to two bytes there are at most 65,536 rows, which every task can hold
+    small = lambda table, size: F.broadcast(table) if size <= 2 else table
+    found = grams.select("gram", F.lit(1 / 256).alias("chance"))
     for size in range(1, ORDER + 1):
-        at = rows["size"] == size
-        gram = rows["gram"][at]
-        left = np.ones(CLASSES ** (size - 1))  # an unseen context leaves everything to shorter ones
-        left[gram >> 6] = rows["context_left"][at]
-        lower = np.broadcast_to(chance.reshape(1, -1), (CLASSES, chance.size)).ravel() if size > 1 else np.full(CLASSES, 1 / CLASSES)
-        chance = np.repeat(left, CLASSES) * lower
-        chance[gram] += rows["own"][at]
-    return -np.log(chance).astype(np.float32)
-
-
-def _score(rows: dict[str, np.ndarray]):
-    def score(batches):
-        surprise = _surprises(rows)
-        for batch in batches:
-            total, n = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
-            for first, gram, offsets in _grams(batch.column("text")):
-                sums = np.concatenate(([0.0], np.cumsum(surprise[gram], dtype=np.float64)))
-                total[first : first + len(offsets) - 1] = sums[offsets[1:]] - sums[offsets[:-1]]
-                n[first : first + len(offsets) - 1] = np.diff(offsets)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), pa.array(total), pa.array(n)], ["doc_id", "lang", "surprise", "n_bytes"])
+        own = entries.where(F.col("size") == size).select(F.col("gram").alias("_gram"), "own")
+        left = contexts.where(F.col("size") == size).select("context", "left")
+        found = (
+            found.join(small(own, size), _last(size) == F.col("_gram"), "left")
+            .join(small(left, size - 1), F.shiftright(_last(size), 8) == F.col("context"), "left")
+            # a context that trusted text lacks leaves everything to shorter ones
+            .select("gram", (F.coalesce("own", F.lit(0.0)) + F.coalesce("left", F.lit(1.0)) * F.col("chance")).alias("chance"))
+        )
+    return found.select("gram", (-F.log("chance")).cast("float").alias("surprise"))
+
 
-    return score
+def _score(batches):
+    for batch in batches:
+        for i in range(len(batch)):
+            docs, known = batch.column("docs")[i].values, batch.column("known")[i].values
+            n_bytes = docs.field("n_bytes").to_numpy()
+            ends = np.concatenate(([0], np.cumsum(n_bytes)))
+            text = zstandard.decompress(batch.column("packed")[i].as_py())
+            column = pa.Array.from_buffers(pa.large_binary(), len(docs), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(text)])
+            total = np.zeros(len(docs))
+            if known is not None:
+                grams, surprise = known.field("gram").to_numpy(), known.field("surprise").to_numpy()
+                order = np.argsort(grams)
+                grams, surprise = grams[order], surprise[order]
+                for first, gram, offsets in _grams(column):
+                    sums = np.concatenate(([0.0], np.cumsum(surprise[np.searchsorted(grams, gram)], dtype=np.float64)))
+                    total[first : first + len(offsets) - 1] = sums[offsets[1:]] - sums[offsets[:-1]]
+            yield pa.RecordBatch.from_arrays(
+                [docs.field("doc_id"), docs.field("lang"), docs.field("trusted"), pa.array(total), pa.array(n_bytes)],
+                ["doc_id", "lang", "trusted", "surprise", "n_bytes"],
+            )
+
+
+def score_surprise(docs: DataFrame, trusted_ids: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """(doc_id, lang, trusted, surprise, n_bytes): each text's summed surprise to a model of the trusted ones."""
+    ids = trusted_ids.select(F.col("doc_id").alias("_trusted")).distinct()
+    marked = docs.select("doc_id", "lang", "text").join(ids, F.col("doc_id") == F.col("_trusted"), "left")
+    packed = marked.select("doc_id", "lang", "text", F.col("_trusted").isNotNull().alias("trusted")).mapInArrow(
+        _pack(chunk_bytes), f"docs {_DOCS}, packed binary, grams array<long>, counts array<long>"
+    )
+    chunks = store(packed.withColumn("chunk", F.monotonically_increasing_id()), "text_chunks")
+    pairs = chunks.select(F.explode(F.arrays_zip("grams", "counts")).alias("x")).groupBy(F.col("x.grams").alias("gram")).agg(F.sum("x.counts").alias("n"))
+    pairs = store(pairs, "corpus_grams")
+    answers = surprises(pairs, kneser_ney(pairs.where("n > 0")))
+    known = (
+        chunks.select("chunk", F.explode("grams").alias("gram")).join(answers, "gram")
+        .groupBy(F.col("chunk").alias("_chunk")).agg(F.collect_list(F.struct("gram", "surprise")).alias("known"))
+    )
+    return chunks.join(known, F.col("chunk") == F.col("_chunk"), "left").select("docs", "packed", "known").mapInArrow(
+        _score, "doc_id long, lang string, trusted boolean, surprise double, n_bytes long"
+    )
 
 
 def classify_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
@@ -133,23 +192,18 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
 
     trusted_ids: (doc_id) of the documents whose text is trusted.
     """
-    trusted_ids = trusted_ids.select(F.col("doc_id").alias("_trusted")).distinct()
-    trusted = docs.select("doc_id", "text").join(trusted_ids, F.col("doc_id") == F.col("_trusted"), "left_semi")
-    model = kneser_ney(trusted).toPandas()
-    rows = {c: model[c].to_numpy() for c in model}
-    scored = docs.select("doc_id", "lang", "text").mapInArrow(_score(rows), "doc_id long, lang string, surprise double, n_bytes long")
-    scored = store(scored.join(trusted_ids, F.col("doc_id") == F.col("_trusted"), "left"), "perplexities")
+    scored = store(score_surprise(docs, trusted_ids), "perplexities")
 
     means = scored.groupBy(F.col("lang").alias("_lang")).agg(
         F.coalesce(
-            F.try_divide(F.sum(F.when(F.col("_trusted").isNotNull(), F.col("surprise"))), F.sum(F.when(F.col("_trusted").isNotNull(), F.col("n_bytes")))),
+            F.try_divide(F.sum(F.when(F.col("trusted"), F.col("surprise"))), F.sum(F.when(F.col("trusted"), F.col("n_bytes")))),
             F.try_divide(F.sum("surprise"), F.sum("n_bytes")),
         ).alias("mean")
     )
-    drawn = (F.col("surprise") + PRIOR_CHARACTERS * F.col("mean")) / (F.col("n_bytes") + PRIOR_CHARACTERS)
+    drawn = (F.col("surprise") + PRIOR_BYTES * F.col("mean")) / (F.col("n_bytes") + PRIOR_BYTES)
     drawn = scored.join(means, F.col("lang").eqNullSafe(F.col("_lang"))).drop("_lang").withColumn("level", F.when(F.col("n_bytes") > 0, drawn))
     within = lambda name: F.percentile_approx("level", QUANTILE, 10_000).alias(name)
-    known = drawn.where("_trusted IS NOT NULL")
+    known = drawn.where("trusted")
     limits = known.groupBy(F.col("lang").alias("_lang")).agg(within("limit"))
     return (
         drawn.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left")

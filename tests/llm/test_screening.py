@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -69,3 +71,50 @@ def test_perplexity_tells_prose_from_noise(spark):
     assert sum(got[i].kept for i in range(200)) >= 190 and not any(got[i].kept for i in range(200, 220))
     assert got[220].kept and got[221].kept and got[220].perplexity is None
     assert min(got[i].perplexity for i in range(200, 220)) > 3 * max(got[i].perplexity for i in range(200))
+
+
+def _brute_force_surprise(trusted: list[bytes], text: bytes) -> float:
+    """The language model by its definition, one context at a time."""
+    order = perplexity.ORDER
+    grams = lambda t: [(b" " * (order - 1) + t)[i : i + order] for i in range(len(t))]
+    levels = {order: Counter(g for t in trusted for g in grams(t))}
+    for size in range(order - 1, 0, -1):
+        levels[size] = Counter(g[1:] for g in levels[size + 1])
+
+    def chance(gram: bytes) -> float:
+        if not gram:
+            return 1 / 256
+        counts = levels[len(gram)]
+        n = Counter(counts.values())
+        y = n[1] / (n[1] + 2 * n[2]) if n[1] else 0.0
+        discount = lambda c: max(0.0, min(c, 3) - (min(c, 3) + 1) * y * (n[min(c, 3) + 1] / n[min(c, 3)] if n[min(c, 3)] else 0.0))
+        after = [c for g, c in counts.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        own = counts[gram] - discount(counts[gram]) if gram in counts else 0.0
+        return (own + sum(map(discount, after)) * chance(gram[1:])) / sum(after)
+
+    return -sum(math.log(chance(g)) for g in grams(text))
+
+
+@pytest.mark.parametrize("chunk_bytes", [50, 1_000_000])
+def test_surprise_equals_the_definition(spark, chunk_bytes):
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("aab é\n") for _ in range(rng.randrange(60))) for _ in range(30)] + [None, "", "zz top"]
+    docs = spark.createDataFrame([(i, t, "en", True) for i, t in enumerate(texts)], "doc_id long, text string, lang string, trusted boolean")
+    ids = spark.createDataFrame([(i,) for i in range(15)] + [(3,), (None,), (999,)], "doc_id long")
+    trusted = [t.encode() for t in texts[:15]]
+    got = {r.doc_id: r for r in perplexity.score_surprise(docs, ids, chunk_bytes).collect()}
+    assert len(got) == len(texts)
+    for i, text in enumerate(texts):
+        text = (text or "").encode()
+        assert got[i].n_bytes == len(text) and got[i].trusted == (i < 15)
+        assert got[i].surprise == pytest.approx(_brute_force_surprise(trusted, text), rel=1e-4, abs=1e-6)
+
+
+def test_perplexity_without_documents_or_trusted_text(spark):
+    none = spark.createDataFrame([], "doc_id long")
+    empty = spark.createDataFrame([], "doc_id long, text string, lang string")
+    assert perplexity.classify_quality(empty, none).count() == 0
+    one = spark.createDataFrame([(1, "some text", None), (None, "x", "en")], "doc_id long, text string, lang string")
+    assert {r.doc_id: (r.kept, round(r.perplexity)) for r in perplexity.classify_quality(one, none).collect()} == {1: (True, 256), None: (True, 256)}
