@@ -9,10 +9,11 @@ trusted text, so it grows with the corpus and no task or driver ever holds all o
 2. The runs of all chunks are joined with the model, and each chunk gets back the answers for its
    own runs only.  A document's perplexity comes from all of its text.
 
-A document is kept if its perplexity is within what nearly all trusted documents of its language
-have.  Short texts are drawn towards their language's mean, since a few bytes prove little.
+A fifth of the trusted documents does not train the model, since a text that did surprises it less
+than an equally good one that did not.  They show what is usual: a document is kept unless its
+perplexity lies well above what nearly all of them have in its language.  Short texts are drawn towards their language's mean, since a few bytes prove little.
 NULL and empty texts have no perplexity and are kept; a NULL language is one of its own, and a
-language without trusted text is measured against all trusted documents.
+language without such documents is measured against those of all languages.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pacekit.llm import text_arrays as A
 from pacekit.llm.steps import read_table, store
 
 ORDER = 5
-#: Trusted documents of a language that lie within its limit.
+#: A limit lies twice as far above the median of its language as this quantile does.
 QUANTILE = 0.995
 #: Bytes' worth of its language's mean that each text is given.
 PRIOR_BYTES = 100
@@ -78,13 +79,18 @@ def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def held_back(doc_id: Column) -> Column:
+    """A fixed fifth of all ids, on which limits are measured."""
+    return F.coalesce(F.pmod(F.xxhash64(doc_id, F.lit("limits")), F.lit(5)) == 0, F.lit(False))
+
+
 def _pack(chunk_bytes: int):
     def pack(batches):
         for batch in batches:
-            column, trusted = batch.column("text"), batch.column("trusted").to_numpy(zero_copy_only=False).astype(np.int64)
+            column, learned = batch.column("text"), batch.column("learned").to_numpy(zero_copy_only=False).astype(np.int64)
             for first, end, data, offsets in A.text_slices(column, chunk_bytes):
                 rows = batch.slice(first, end - first)
-                grams, counts = _count(rows.column("text"), trusted[first:end])
+                grams, counts = _count(rows.column("text"), learned[first:end])
                 docs = pa.StructArray.from_arrays(
                     [rows.column("doc_id"), rows.column("lang"), rows.column("trusted"), pa.array(np.diff(offsets))], ["doc_id", "lang", "trusted", "n_bytes"]
                 )
@@ -171,7 +177,8 @@ def score_surprise(docs: DataFrame, trusted_ids: DataFrame, chunk_bytes: int = C
     """(doc_id, lang, trusted, surprise, n_bytes): each text's summed surprise to a model of the trusted ones."""
     ids = trusted_ids.select(F.col("doc_id").alias("_trusted")).distinct()
     marked = docs.select("doc_id", "lang", "text").join(ids, F.col("doc_id") == F.col("_trusted"), "left")
-    packed = marked.select("doc_id", "lang", "text", F.col("_trusted").isNotNull().alias("trusted")).mapInArrow(
+    trusted = F.col("_trusted").isNotNull()
+    packed = marked.select("doc_id", "lang", "text", trusted.alias("trusted"), (trusted & ~held_back(F.col("doc_id"))).alias("learned")).mapInArrow(
         _pack(chunk_bytes), f"docs {_DOCS}, packed binary, grams array<long>, counts array<long>"
     )
     chunks = store(packed.withColumn("chunk", F.monotonically_increasing_id()), "text_chunks")
@@ -194,16 +201,14 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """
     scored = store(score_surprise(docs, trusted_ids), "perplexities")
 
-    means = scored.groupBy(F.col("lang").alias("_lang")).agg(
-        F.coalesce(
-            F.try_divide(F.sum(F.when(F.col("trusted"), F.col("surprise"))), F.sum(F.when(F.col("trusted"), F.col("n_bytes")))),
-            F.try_divide(F.sum("surprise"), F.sum("n_bytes")),
-        ).alias("mean")
-    )
+    usual = F.col("trusted") & held_back(F.col("doc_id"))
+    mean = lambda rows: F.try_divide(F.sum(F.when(rows, F.col("surprise"))), F.sum(F.when(rows, F.col("n_bytes"))))
+    means = scored.groupBy(F.col("lang").alias("_lang")).agg(F.coalesce(mean(usual), mean(F.lit(True))).alias("mean"))
     drawn = (F.col("surprise") + PRIOR_BYTES * F.col("mean")) / (F.col("n_bytes") + PRIOR_BYTES)
     drawn = scored.join(means, F.col("lang").eqNullSafe(F.col("_lang"))).drop("_lang").withColumn("level", F.when(F.col("n_bytes") > 0, drawn))
-    within = lambda name: F.percentile_approx("level", QUANTILE, 10_000).alias(name)
-    known = drawn.where("trusted")
+    quantile = lambda q: F.percentile_approx("level", q, 10_000)
+    within = lambda name: (2 * quantile(QUANTILE) - quantile(0.5)).alias(name)
+    known = drawn.where(usual)
     limits = known.groupBy(F.col("lang").alias("_lang")).agg(within("limit"))
     return (
         drawn.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left")

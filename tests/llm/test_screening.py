@@ -103,7 +103,8 @@ def test_surprise_equals_the_definition(spark, chunk_bytes):
     texts = ["".join(rng.choice("aab é\n") for _ in range(rng.randrange(60))) for _ in range(30)] + [None, "", "zz top"]
     docs = spark.createDataFrame([(i, t, "en", True) for i, t in enumerate(texts)], "doc_id long, text string, lang string, trusted boolean")
     ids = spark.createDataFrame([(i,) for i in range(15)] + [(3,), (None,), (999,)], "doc_id long")
-    trusted = [t.encode() for t in texts[:15]]
+    learned = ids.where(~perplexity.held_back(ids.doc_id) & (ids.doc_id < 15)).distinct().collect()
+    trusted = [texts[r.doc_id].encode() for r in learned]
     got = {r.doc_id: r for r in perplexity.score_surprise(docs, ids, chunk_bytes).collect()}
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
