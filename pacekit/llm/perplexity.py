@@ -30,6 +30,8 @@ from pacekit.llm.steps import read_table, store
 ORDER = 5
 #: A limit lies twice as far above the median of its language as this quantile does.
 QUANTILE = 0.995
+#: and at least this far (natural logarithm of the perplexity), as few documents show little of what is usual.
+LEAST_MARGIN = 0.5
 #: Bytes' worth of its language's mean that each text is given.
 PRIOR_BYTES = 100
 #: Text that is packed into one chunk; a longer document is a chunk of its own.
@@ -207,7 +209,7 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     drawn = (F.col("surprise") + PRIOR_BYTES * F.col("mean")) / (F.col("n_bytes") + PRIOR_BYTES)
     drawn = scored.join(means, F.col("lang").eqNullSafe(F.col("_lang"))).drop("_lang").withColumn("level", F.when(F.col("n_bytes") > 0, drawn))
     quantile = lambda q: F.percentile_approx("level", q, 10_000)
-    within = lambda name: (2 * quantile(QUANTILE) - quantile(0.5)).alias(name)
+    within = lambda name: (quantile(0.5) + F.greatest(2 * (quantile(QUANTILE) - quantile(0.5)), F.lit(LEAST_MARGIN))).alias(name)
     known = drawn.where(usual)
     limits = known.groupBy(F.col("lang").alias("_lang")).agg(within("limit"))
     return (
