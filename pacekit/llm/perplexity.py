@@ -125,7 +125,9 @@ def kneser_ney(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     of = levels.groupBy("size").agg(*[F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)])
     ratio = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0))
     y = ratio(F.col("n1"), F.col("n1") + 2 * F.col("n2"))
-    steps = [F.greatest(F.lit(0.0), k - (k + 1) * y * ratio(F.col(f"n{k + 1}"), F.col(f"n{k}"))) for k in (1, 2, 3)]
+    steps = [k - (k + 1) * y * ratio(F.col(f"n{k + 1}"), F.col(f"n{k}")) for k in (1, 2, 3)]
+    # every context has to leave something to shorter runs
+    steps = [F.when(step > 0, step).otherwise(k / 2) for k, step in enumerate(steps, 1)]
     discounts = F.broadcast(of.select("size", F.array(*steps).alias("discounts")))  # one row for each size
     discounted = levels.join(discounts, "size").select(
         "size", "gram", "n", F.shiftright("gram", 8).alias("context"), F.element_at("discounts", F.least("n", F.lit(3)).cast("int")).alias("discount")

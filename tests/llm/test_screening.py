@@ -87,7 +87,12 @@ def _brute_force_surprise(trusted: list[bytes], text: bytes) -> float:
         counts = levels[len(gram)]
         n = Counter(counts.values())
         y = n[1] / (n[1] + 2 * n[2]) if n[1] else 0.0
-        discount = lambda c: max(0.0, min(c, 3) - (min(c, 3) + 1) * y * (n[min(c, 3) + 1] / n[min(c, 3)] if n[min(c, 3)] else 0.0))
+
+        def discount(count: int) -> float:
+            k = min(count, 3)
+            step = k - (k + 1) * y * (n[k + 1] / n[k] if n[k] else 0.0)
+            return step if step > 0 else k / 2
+
         after = [c for g, c in counts.items() if g[:-1] == gram[:-1]]
         if not after:
             return chance(gram[1:])
