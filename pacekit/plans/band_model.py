@@ -486,8 +486,12 @@ def band_validation_export_table(spark: SparkSession, root: str, job: C.JobConfi
 
 
 def refit(feats: DataFrame, k: int) -> dict:
-    """The deployable model: scaler and training table fitted on every row."""
-    scaler = fit_standard_scaler(feats, FEATURES)
+    """The deployable model: scaler and training table fitted on every row.
+
+    The scaler is stored once: sums of floating-point numbers depend on the order in which tasks
+    finish, so a second evaluation could differ in its last digits.
+    """
+    scaler = materialize(fit_standard_scaler(feats, FEATURES), "band_scaler")
     train = apply_standard_scaler(feats, scaler, FEATURES).select(*KEYS, "band_count", *[z(c) for c in FEATURES])
     return {"scaler": scaler, "train": train, "k": k, "features": FEATURES}
 

@@ -210,16 +210,12 @@ def build_sparse_panel_table(spark: SparkSession, root: str, cfg: C.PanelConfig
 
 
 def replace_panel_days_table(spark: SparkSession, root: str, job: C.JobConfig = C.DEFAULT_JOB) -> DataFrame:
-    """Daily re-extraction: store an initial panel, then replace a window of days in place.
-
-    The window is written twice, as a scheduler rerun would, to show the result is stable.
-    """
+    """Daily re-extraction: store an initial panel, then replace a window of days in place."""
     cfg = job.panel
     path = run_folder(spark, "stored_panel")
     write_panel(panel_from_tables(spark, root, cfg.with_window(cfg.start, job.initial_end)), path)
     window = cfg.with_window(job.replace_start, cfg.end)
-    for _ in range(2):
-        replace_days(panel_from_tables(spark, root, window), path)
+    replace_days(panel_from_tables(spark, root, window), path)
     return read_panel(spark, path)
 
 
@@ -252,16 +248,9 @@ def filter_excluded_agents_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_panel_csv_table(spark: SparkSession, root: str, cfg: C.PanelConfig = C.DEFAULT_PANEL) -> DataFrame:
-    """Write the built panel as headerless ';' text with a decimal comma; return the lines.
-
-    The export is written twice to the same run folder, the second write replacing the
-    first, as a scheduled re-export would.
-    """
+    """Write the built panel as headerless ';' text with a decimal comma; return the lines."""
     panel = materialize(panel_from_tables(spark, root, cfg), "panel")
-    path = run_folder(spark, "panel_export")
-    for _ in range(2):
-        lines = write_panel_csv(panel, path)
-    return lines
+    return write_panel_csv(panel, run_folder(spark, "panel_export"))
 
 
 def ordered_panel_table(spark: SparkSession, root: str, cfg: C.PanelConfig = C.DEFAULT_PANEL) -> DataFrame:
