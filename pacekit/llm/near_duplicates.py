@@ -13,7 +13,8 @@ Two documents are linked if the sets of their five-word shingles have a Jaccard
    the full sets.  Entries whose classes are then in one component need no more comparisons.  In
    the others signatures of classes from different components are compared, in blocks: first each
    class is confirmed against the one most like it, which joins revised copies through their common
-   original, then whatever is still apart against all that look alike.
+   original, then whatever is still apart against all that look alike.  Signatures that meet in
+   several entries make a pair in the first of them only.
 
 Words end at blanks; A-Z counts as a-z.  A text with fewer than five words is one shingle.  NULL
 texts and texts without words are linked with nothing, and so are rows with a NULL doc_id.
@@ -82,7 +83,10 @@ def _signatures(batches):
 
 
 def _index_entries(batches):
-    """(entry, class_id): every chunk of a signature five times, without one symbol each."""
+    """(entry, part, class_id): every chunk of a signature five times, without one symbol each.
+
+    part numbers the chunk and the symbol left out.
+    """
     for batch in batches:
         if not len(batch):
             continue
@@ -92,7 +96,17 @@ def _index_entries(batches):
             rest = np.delete(symbols, left_out, axis=2)
             entry = sum(rest[:, :, i] << np.uint64(16 * i) for i in range(CHUNK_SYMBOLS - 1))
             entry = A.scramble(entry ^ A.scramble(np.arange(CHUNKS, dtype=np.uint64) * np.uint64(CHUNK_SYMBOLS) + np.uint64(left_out + 1)))
-            yield pa.RecordBatch.from_arrays([A.as_longs(entry.ravel()), pa.array(np.repeat(ids, CHUNKS))], ["entry", "class_id"])
+            part = np.tile(np.arange(CHUNKS, dtype=np.int32) * CHUNK_SYMBOLS + left_out, len(ids))
+            yield pa.RecordBatch.from_arrays(
+                [A.as_longs(entry.ravel()), pa.array(part, pa.int32()), pa.array(np.repeat(ids, CHUNKS))], ["entry", "part", "class_id"]
+            )
+
+
+def _first_meeting(same: np.ndarray) -> np.ndarray:
+    """The first part in which two signatures meet, given which of their symbols are the same."""
+    same = same.reshape(-1, CHUNKS, CHUNK_SYMBOLS)
+    chunk = (same.sum(axis=2) >= CHUNK_SYMBOLS - 1).argmax(axis=1)
+    return chunk * CHUNK_SYMBOLS + same[np.arange(len(same)), chunk].argmin(axis=1)
 
 
 def _symbols(column: pa.Array) -> np.ndarray:
@@ -157,7 +171,7 @@ def _pairs_between_components(nearest: bool):
 
     def pairs(batches):
         for table in _whole_groups(batches, "block"):
-            blocks, ids, component, side = (table.column(c).to_numpy() for c in ("block", "class_id", "component", "side"))
+            blocks, part, ids, component, side = (table.column(c).to_numpy() for c in ("block", "part", "class_id", "component", "side"))
             symbols = _symbols(table.column("signature").combine_chunks())
             ends = np.searchsorted(blocks, blocks, side="right")
             best = np.zeros(len(ids), np.int64)  # shared symbols, then the row they are shared with
@@ -169,8 +183,10 @@ def _pairs_between_components(nearest: bool):
                 a, b = np.repeat(np.arange(i, j), count), A.ranges(np.arange(i, j) + 1, count)
                 new = (component[a] != component[b]) & ((side[a] != side[b]) | (side[a] == 2))
                 a, b = a[new], b[new]
-                shared = (symbols[a] == symbols[b]).sum(axis=1)
-                a, b, shared = (x[shared >= LEAST_SHARED] for x in (a, b, shared))
+                same = symbols[a] == symbols[b]
+                shared = same.sum(axis=1)
+                wanted = (shared >= LEAST_SHARED) & (_first_meeting(same) == part[a])
+                a, b, shared = a[wanted], b[wanted], shared[wanted]
                 if nearest:
                     np.maximum.at(best, a, (shared << 40) | b)
                     np.maximum.at(best, b, (shared << 40) | a)
@@ -203,7 +219,7 @@ def _rest_of_entries(entries: DataFrame, classes: DataFrame, components: DataFra
         .select("*", own.alias("own"))
         .select("*", other)
         .select(
-            F.xxhash64("entry", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "class_id", "component",
+            F.xxhash64("entry", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "part", "class_id", "component",
             F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"),
         )
         .join(classes.select("class_id", "signature"), "class_id")
@@ -229,9 +245,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("class_id"), F.any_value("signature").alias("signature")),
         "near_classes",
     )
-    entries = classes.select("class_id", "signature").mapInArrow(_index_entries, "entry long, class_id long")
+    entries = classes.select("class_id", "signature").mapInArrow(_index_entries, "entry long, part int, class_id long")
     shared = entries.groupBy("entry").agg(F.min("class_id").alias("first"), F.max("class_id").alias("last")).where("first < last")
-    entries = store(entries.join(shared, "entry").select("entry", "class_id", "first"), "near_entries")
+    entries = store(entries.join(shared, "entry").select("entry", "part", "class_id", "first"), "near_entries")
 
     stars = entries.where("class_id > first").select(F.col("class_id").alias("a"), F.col("first").alias("b")).distinct()
     signature = lambda c: classes.select(F.col("class_id").alias(c), F.col("signature").alias(f"signature_{c}"))
@@ -239,7 +255,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = store(_confirmed(alike.mapInArrow(_alike_signatures, "a long, b long"), texts), "near_links")
     components = connected_components(links)
 
-    entries = entries.select("entry", "class_id")
+    entries = entries.drop("first")
     for nearest in (True, False):
         found = _confirmed(_rest_of_entries(entries, classes, components, nearest), texts)
         links = store(links.union(found), "near_links")
