@@ -43,13 +43,13 @@ def enhanced_suffix_array(text: np.ndarray, starts: np.ndarray, depth: int) -> t
     padded = np.concatenate((text, np.zeros(8, dtype=np.uint8)))
     eight = np.lib.stride_tricks.sliding_window_view(padded, 8)[: len(text)]
     order, rank = A.ranked(np.ascontiguousarray(eight).view(">u8").ravel().astype(np.uint64))
-    levels, size = [(8, rank)], 8
+    levels, size = [(8, rank.astype(np.uint32))], 8
     while size < depth and rank[order[-1]] < len(text):
         after = np.zeros(len(text), dtype=np.uint64)
         after[:-size] = rank[size:]
         order, rank = A.ranked((rank << np.uint64(32)) | after)
         size *= 2
-        levels.append((size, rank))
+        levels.append((size, rank.astype(np.uint32)))
     chosen = np.zeros(len(text), dtype=bool)
     chosen[starts] = True
     order = order[chosen[order]]
@@ -96,7 +96,26 @@ def maximal_repeats(common: np.ndarray, left: np.ndarray, least: int) -> Iterato
                 stack.append((shared, begin))
 
 
-def _find(length: int, depth: int):
+def longest_repeats(common: np.ndarray, left: np.ndarray, least: int) -> np.ndarray:
+    """For each suffix, the length of the longest maximal repeat that it begins with (0: none).
+
+    A repeat comes after all longer ones among its suffixes, so it fills only the gaps between
+    them, and a run of one character takes no longer than other text.
+    """
+    reach = np.zeros(len(left), dtype=np.int64)
+    filled: list[tuple[int, int]] = []  # disjoint ranges of suffixes, in order
+    for shared, first, last in maximal_repeats(common, left, least):
+        end = last + 1
+        while filled and filled[-1][0] >= first:
+            begin, after = filled.pop()
+            reach[after:end] = shared
+            end = begin
+        reach[first:end] = shared
+        filled.append((first, last + 1))
+    return reach
+
+
+def _find(length: int):
     def find(table: pa.Table) -> pa.Table:
         column = table.column("units").combine_chunks()
         data, offsets = A.text_buffers(column)
@@ -105,14 +124,12 @@ def _find(length: int, depth: int):
         text = np.full(sizes.sum() + len(sizes), 0xFF, dtype=np.uint8)  # a stop that is never a byte of UTF-8
         text[A.ranges(begins, sizes)] = data[offsets[0] : offsets[-1]]
         starts = A.ranges(begins, sizes - length + 1)
-        order, common = enhanced_suffix_array(text, starts, depth)
+        order, common = enhanced_suffix_array(text, starts, int(sizes.max()))
         piece = np.searchsorted(begins, order, side="right") - 1
         rest = (begins + sizes)[piece] - order
         common = np.minimum(common, np.minimum(rest[:-1], rest[1:]))
         left = np.where(order == begins[piece], 256 + piece, text[order - 1])
-        reach = np.zeros(len(order), dtype=np.int64)
-        for shared, first, last in maximal_repeats(common, left, length):
-            np.maximum(reach[first : last + 1], shared, out=reach[first : last + 1])
+        reach = longest_repeats(common, left, length)
         several = table.column("places").to_numpy() > 1
         found = np.flatnonzero(reach)
         spans = np.concatenate((order[found], begins[several])), np.concatenate((order[found] + reach[found], (begins + sizes)[several]))
@@ -132,7 +149,7 @@ def repeated_string_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFr
     units = PassageUnits("bytes", length, anchor=max(1, length // 4))
     segments = store(with_segment_key(repeated_segments(docs, units, across_documents=False)), "string_segments")
     shards = in_shards(distinct_segments(segments, "string_texts"), SHARD_BYTES)
-    found = shards.groupBy("shard").applyInArrow(_find(length, 2 * length), "segment long, from_unit int, to_unit int")
+    found = shards.groupBy("shard").applyInArrow(_find(length), "segment long, from_unit int, to_unit int")
     spans = segments.select("segment", "doc_id", "start").join(found, "segment").selectExpr(
         "doc_id", "start + from_unit AS from_unit", "start + to_unit AS to_unit"
     )

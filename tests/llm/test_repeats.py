@@ -96,6 +96,15 @@ def test_repeated_strings(spark, monkeypatch, seed, length, common):
     assert {r[0]: tuple(r[1:]) for r in cut.collect()} == without_repeated_strings(rows, length)
 
 
+def test_ending_after_long_runs_of_different_length(spark):
+    rows = []
+    for fill in "-=*":
+        rows += [(len(rows), fill * 1500 + "|" + "abc" * 9, ""), (len(rows) + 1, fill * 1800 + "|" + "xyz" * 9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, starts string")
+    cut = repeated_strings.remove_repeated_strings(docs, 200).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256))
+    assert {r[0]: tuple(r[1:]) for r in cut.collect()} == without_repeated_strings(rows, 200)
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_phrases.remove_repeated_phrases(docs).count() == 0
