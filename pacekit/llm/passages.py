@@ -10,8 +10,12 @@ theirs, so only a few anchors per hundred units have to meet.
 passage that occurs twice lies whole in such a stretch, in one with the same ``cell`` at each of
 its occurrences; so whatever looks for exact repeats can work cell by cell.  Equal stretches are
 sent on once, with the range of documents they stand in, so a group of copies weighs as much as
-one text.  The passages of an anchor that stands in very many places (the middle of a notice
-that a third of all documents carry) get cells of their own, dealt by their content.
+one text.
+
+An anchor with many different surroundings (a phrase of log lines or templates) makes a large
+cell.  ``repeated_texts`` deals the passages of every cell above the size of a shard to smaller
+ones: the anchor of each passage is widened inside the passage, towards the side with more room,
+until its cell is small enough or the anchor is the whole passage.
 """
 
 from __future__ import annotations
@@ -34,13 +38,11 @@ class PassageUnits:
 
     unit: "words" (ended by blanks, unchanged) or "bytes" of the UTF-8 text.
     length: units of a passage.  anchor: units of the runs that anchors are chosen from.
-    common: an anchor in more documents than this gives each of its passages a cell of its own.
     """
 
     unit: str
     length: int
     anchor: int
-    common: int = 200_000
 
     @property
     def width(self) -> int:
@@ -101,7 +103,7 @@ def _segment_rows(units: PassageUnits):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             wanted, bounds = list_values(batch.column("anchors"))
-            wanted, common = wanted.view(np.uint64), list_values(batch.column("common"))[0]
+            wanted = wanted.view(np.uint64)
             for first, end, data, offsets in A.text_slices(batch.column("text")):
                 codes, offsets, stored = units.codes(data, offsets)
                 _, lowest = _anchors(codes, offsets, units)
@@ -116,15 +118,7 @@ def _segment_rows(units: PassageUnits):
                 order = np.argsort(own)
                 place = np.minimum(np.searchsorted(own[order], anchor ^ mark[doc]), len(own) - 1)
                 found = (own[order][place] == anchor ^ mark[doc]) & (anchor > 0)
-                spread = common[bounds[first] : bounds[end]][order][place][found]
                 new, length, anchor, doc = new[found], length[found], anchor[found], doc[found]
-                if spread.any():  # one segment for each passage, in a cell given by its content
-                    pieces = np.where(spread, length, 1)
-                    starts = A.ranges(new, pieces)
-                    length = np.repeat(np.where(spread, 1, length), pieces)
-                    anchor, doc, spread = (np.repeat(x, pieces) for x in (anchor, doc, spread))
-                    anchor = np.where(spread, A.RunningHash(codes).spans(starts, starts + units.length), anchor)
-                    new = starts
                 count = length + units.length - 1
                 text = stored[A.ranges(new, count)]
                 yield pa.RecordBatch.from_arrays(
@@ -145,16 +139,15 @@ def repeated_segments(docs: DataFrame, units: PassageUnits, across_documents: bo
     """
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     anchors = texts.mapInArrow(_anchor_rows(units), "anchor long, doc_id long, places long")
-    found = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("places").alias("places"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    repeated = found.where("low < high" if across_documents else "places > 1").select("anchor", (F.col("n") > units.common).alias("common"))
+    found = anchors.groupBy("anchor").agg(F.sum("places").alias("places"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    repeated = found.where("low < high" if across_documents else "places > 1").select("anchor")
     by_doc = (
         anchors.drop("places").join(repeated, "anchor")
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("anchor", "common")).alias("found"))
-        .select("doc_id", F.col("found.anchor").alias("anchors"), F.col("found.common").alias("common"))
+        .agg(F.collect_set("anchor").alias("anchors"))
     )
     wanted = store(by_doc, "anchors")
-    return texts.join(wanted, "doc_id").select("doc_id", "text", "anchors", "common").mapInArrow(
+    return texts.join(wanted, "doc_id").select("doc_id", "text", "anchors").mapInArrow(
         _segment_rows(units), "cell long, doc_id long, start int, units binary"
     )
 
@@ -178,6 +171,74 @@ def distinct_segments(segments: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _widened(runs: np.ndarray, units: PassageUnits, room: int) -> np.ndarray:
+    """Where each passage's anchor begins once only ``room`` units of the passage lie outside it."""
+    left = units.length - units.anchor
+    first_lowest = lambda a, b: np.where(runs[b] < runs[a], b, a)
+    at = A.sliding(np.arange(len(runs)), left + 1, first_lowest)
+    before = at - np.arange(len(at))
+    while left > room:
+        more = left - left // 2
+        before = np.where(before >= more, before - more, before)
+        left //= 2
+    return np.arange(len(at)) + before
+
+
+def _narrower_rows(units: PassageUnits, room: int):
+    """Cut stretches into shorter ones, by anchors that leave ``room`` units of a passage."""
+    size, kind = units.width, np.uint32 if units.unit == "words" else np.uint8
+
+    def rows(batches):
+        for batch in batches:
+            ids, begins = (batch.column(c).to_numpy() for c in ("doc_id", "start"))
+            for first, _, data, offsets in A.text_slices(batch.column("units")):
+                stored, offsets = np.frombuffer(data.tobytes(), dtype=kind), offsets // size
+                hashes = A.RunningHash(A.scramble(stored.astype(np.uint64) + np.uint64(1)))
+                at = _widened(hashes.windows(units.anchor), units, room)
+                cell = hashes.spans(at, at + units.length - room)
+                fits, piece = A.window_fits(offsets, units.length), A.owner(offsets)[: len(at)]
+                new = np.flatnonzero(np.concatenate(([True], (cell[1:] != cell[:-1]) | (piece[1:] != piece[:-1]) | (fits[1:] != fits[:-1]))))
+                count = np.diff(np.append(new, len(at)))
+                new, count = new[fits[new]], count[fits[new]]
+                if not room:  # of equal passages in a row, as many as cover them all
+                    pieces = -(-(count - 1) // units.length) + 1
+                    step = A.ranges(np.zeros(len(new), np.int64), pieces) * units.length
+                    new, count = np.repeat(new, pieces) + np.minimum(step, np.repeat(count - 1, pieces)), np.ones(len(step), np.int64)
+                count = count + units.length - 1
+                yield pa.RecordBatch.from_arrays(
+                    [A.as_longs(cell[new]), pa.array(ids[first + piece[new]]),
+                     pa.array((begins[first + piece[new]] + new - offsets[piece[new]]).astype(np.int32)),
+                     A.binary_column(stored[A.ranges(new, count)].view(np.uint8), count * size)],
+                    ["cell", "doc_id", "start", "units"],
+                )
+
+    return rows
+
+
+def repeated_texts(docs: DataFrame, units: PassageUnits, across_documents: bool, shard_bytes: int, name: str) -> tuple[DataFrame, DataFrame]:
+    """The places of stretches (segment, doc_id, start), and the different stretches in shards."""
+    segments = store(with_segment_key(repeated_segments(docs, units, across_documents)), f"{name}_segments")
+    texts = distinct_segments(segments, f"{name}_texts")
+    places, settled, room = segments.select("segment", "doc_id", "start"), None, units.length - units.anchor
+    while True:
+        sizes = texts.groupBy("cell").agg(F.sum(F.octet_length("units")).alias("bytes"))
+        large = store(sizes.where(F.col("bytes") > shard_bytes).select("cell"), f"{name}_large_cells")
+        if large.isEmpty():
+            break
+        room //= 4
+        small = texts.join(large, "cell", "left_anti").select(texts.columns)
+        settled = small if settled is None else settled.union(small)
+        cut = segments.join(large, "cell").select("doc_id", "start", "units").mapInArrow(
+            _narrower_rows(units, room), "cell long, doc_id long, start int, units binary"
+        )
+        segments = store(with_segment_key(cut), f"{name}_segments")
+        texts = distinct_segments(segments, f"{name}_texts")
+        places = places.union(segments.select("segment", "doc_id", "start"))
+        if not room:
+            break
+    return places, in_shards(texts if settled is None else settled.union(texts), shard_bytes)
+
+
 def in_shards(segments: DataFrame, shard_bytes: int) -> DataFrame:
     """Add ``shard``: whole cells, dealt to as many shards as keep each near ``shard_bytes``."""
     total = segments.agg(F.sum(F.octet_length("units"))).first()[0] or 0

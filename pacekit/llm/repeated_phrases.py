@@ -4,7 +4,7 @@ A phrase is ``length`` consecutive words of one document.  Every word that lies
 which also stands in a document with a smaller ``doc_id`` is removed, so each repeated passage
 survives once, in the first document that has it.
 
-1. ``passages.repeated_segments`` finds the stretches of text that can hold such phrases.
+1. ``passages.repeated_texts`` finds the stretches of text that can hold such phrases.
 2. In each shard of stretches the phrases that stand in several documents are confirmed and
    compiled into one automaton, whose entries carry the first document of each phrase.
 3. All stretches of the shard stream through the automaton, which locates every occurrence.
@@ -24,9 +24,7 @@ from pyspark.sql import functions as F
 
 from pacekit.llm import text_arrays as A
 from pacekit.llm.cutting import cut_words
-from pacekit.llm.passages import (
-    PassageUnits, distinct_segments, in_shards, repeated_segments, spans_by_document, with_segment_key,
-)
+from pacekit.llm.passages import PassageUnits, repeated_texts, spans_by_document
 from pacekit.llm.steps import read_table, store
 
 PHRASE_WORDS = 13
@@ -93,12 +91,10 @@ def _locate(length: int):
 def repeated_phrase_spans(docs: DataFrame, length: int = PHRASE_WORDS) -> DataFrame:
     """(doc_id, starts, ends): spans of words, counted from 0, that an earlier document has."""
     units = PassageUnits("words", length, anchor=max(1, length // 2))
-    segments = store(with_segment_key(repeated_segments(docs, units, across_documents=True)), "phrase_segments")
-    shards = in_shards(distinct_segments(segments, "phrase_texts"), SHARD_BYTES)
+    places, shards = repeated_texts(docs, units, True, SHARD_BYTES, "phrase")
     found = shards.groupBy("shard").applyInArrow(_locate(length), "segment long, from_unit int, to_unit int, first_doc long")
     spans = (
-        segments.select("segment", "doc_id", "start")
-        .join(found, "segment")
+        places.join(found, "segment")
         .where("first_doc < doc_id")
         .selectExpr("doc_id", "start + from_unit AS from_unit", "start + to_unit AS to_unit")
     )

@@ -3,7 +3,7 @@
 Every byte that lies in a string of ``length`` bytes which also starts anywhere else (in another
 document or the same one) is removed, at all of its places.  Documents are searched as UTF-8.
 
-``passages.repeated_segments`` finds the stretches of text that can hold such strings and deals
+``passages.repeated_texts`` finds the stretches of text that can hold such strings and deals
 them to shards.  Each shard sorts the suffixes of its stretches, takes the common prefix lengths
 of neighbours, and scans these with a stack.  That visits the tree of common-prefix intervals;
 an interval whose suffixes have different bytes on their left is a maximal repeat, reported with
@@ -24,9 +24,7 @@ from pyspark.sql import functions as F
 
 from pacekit.llm import text_arrays as A
 from pacekit.llm.cutting import list_values
-from pacekit.llm.passages import (
-    PassageUnits, distinct_segments, in_shards, repeated_segments, spans_by_document, with_segment_key,
-)
+from pacekit.llm.passages import PassageUnits, repeated_texts, spans_by_document
 from pacekit.llm.steps import read_table, store
 
 REPEAT_BYTES = 200
@@ -147,10 +145,9 @@ def _find(length: int):
 def repeated_string_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """(doc_id, starts, ends): byte spans of each text that stand somewhere else as well."""
     units = PassageUnits("bytes", length, anchor=max(1, length // 4))
-    segments = store(with_segment_key(repeated_segments(docs, units, across_documents=False)), "string_segments")
-    shards = in_shards(distinct_segments(segments, "string_texts"), SHARD_BYTES)
+    places, shards = repeated_texts(docs, units, False, SHARD_BYTES, "string")
     found = shards.groupBy("shard").applyInArrow(_find(length), "segment long, from_unit int, to_unit int")
-    spans = segments.select("segment", "doc_id", "start").join(found, "segment").selectExpr(
+    spans = places.join(found, "segment").selectExpr(
         "doc_id", "start + from_unit AS from_unit", "start + to_unit AS to_unit"
     )
     return store(spans_by_document(spans), "string_spans")

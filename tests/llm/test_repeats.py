@@ -65,10 +65,10 @@ def without_repeated_strings(rows, length):
     return out
 
 
-@pytest.mark.parametrize("seed,length,common", [(1, 13, 200_000), (2, 4, 200_000), (3, 13, 3)])
-def test_repeated_phrases(spark, tmp_path, monkeypatch, seed, length, common):
+@pytest.mark.parametrize("seed,length,shard_bytes", [(1, 13, 240_000), (2, 4, 240_000), (3, 13, 100)])
+def test_repeated_phrases(spark, tmp_path, monkeypatch, seed, length, shard_bytes):
     rows = made_up_texts(seed)
-    monkeypatch.setattr(passages.PassageUnits, "__init__", _with_common(passages.PassageUnits.__init__, common))
+    monkeypatch.setattr(repeated_phrases, "SHARD_BYTES", shard_bytes)
     docs = spark.createDataFrame(rows, "doc_id long, text string, starts string")
     cut = repeated_phrases.remove_repeated_phrases(docs, length)
     assert cut.columns == ["doc_id", "text", "starts", "n_words", "n_removed"]
@@ -80,17 +80,10 @@ def test_repeated_phrases(spark, tmp_path, monkeypatch, seed, length, common):
     assert got == without_earlier_phrases(rows, length)
 
 
-def _with_common(init, common):
-    def changed(self, *args, **named):
-        init(self, *args, **{**named, "common": common})
-
-    return changed
-
-
-@pytest.mark.parametrize("seed,length,common", [(1, 60, 200_000), (2, 200, 200_000), (3, 40, 3)])
-def test_repeated_strings(spark, monkeypatch, seed, length, common):
+@pytest.mark.parametrize("seed,length,shard_bytes", [(1, 60, 1_000_000), (2, 200, 1_000_000), (3, 40, 100)])
+def test_repeated_strings(spark, monkeypatch, seed, length, shard_bytes):
     rows = made_up_texts(seed)
-    monkeypatch.setattr(passages.PassageUnits, "__init__", _with_common(passages.PassageUnits.__init__, common))
+    monkeypatch.setattr(repeated_strings, "SHARD_BYTES", shard_bytes)
     docs = spark.createDataFrame(rows, "doc_id long, text string, starts string")
     cut = repeated_strings.remove_repeated_strings(docs, length).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256))
     assert {r[0]: tuple(r[1:]) for r in cut.collect()} == without_repeated_strings(rows, length)
@@ -105,6 +98,15 @@ def test_ending_after_long_runs_of_different_length(spark):
     assert {r[0]: tuple(r[1:]) for r in cut.collect()} == without_repeated_strings(rows, 200)
 
 
+def test_phrase_with_many_surroundings_is_dealt_to_several_cells(spark):
+    rng = random.Random(5)
+    some = lambda n: " ".join(str(rng.randrange(10**6)) for _ in range(n))
+    docs = spark.createDataFrame([(i, " ".join(some(15) + " a b c d e f g h i j k l " for _ in range(100))) for i in range(4)], "doc_id long, text string")
+    _, shards = passages.repeated_texts(docs, passages.PassageUnits("words", 13, 6), True, 3_000, "phrase")
+    sizes = [r[1] for r in shards.groupBy("cell").agg(F.sum(F.octet_length("units"))).collect()]
+    assert sum(sizes) > 10_000 and max(sizes) <= 3_000
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_phrases.remove_repeated_phrases(docs).count() == 0
