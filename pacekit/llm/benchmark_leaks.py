@@ -133,18 +133,22 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame, length: int = PHRASE_
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item_id"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(total // PART_BYTES) + 1
-    found = None
+    found, texts, key = None, docs.select("doc_id", "text"), "long"
+    if parts > 1:  # a key for each row, by which what the parts find in it comes together
+        keyed = F.struct(F.monotonically_increasing_id().alias("row"), "doc_id").alias("doc_id")
+        texts, key = store(docs.select(keyed, "text"), "benchmark_rows"), "struct<row:long,doc_id:long>"
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect()
-        spans = docs.select("doc_id", "text").mapInArrow(
+        spans = texts.mapInArrow(
             _search(Phrases([tuple(r) for r in rows], length)),
-            "doc_id long, n_words long, starts array<long>, ends array<long>, items array<string>",
+            f"doc_id {key}, n_words long, starts array<long>, ends array<long>, items array<string>",
         )
         found = spans if found is None else found.union(spans)
     if parts == 1:
         return found
     joined = lambda c: F.flatten(F.collect_list(c)).alias(c)
-    return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), joined("starts"), joined("ends"), joined("items"))
+    rows = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), joined("starts"), joined("ends"), joined("items"))
+    return rows.withColumn("doc_id", F.col("doc_id.doc_id"))
 
 
 def words_covered(starts: str, ends: str):

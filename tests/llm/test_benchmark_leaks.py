@@ -54,6 +54,15 @@ def test_against_direct_search(spark, monkeypatch, part_bytes):
         assert hit or kept[i].text == text
 
 
+def test_one_row_for_each_row_with_any_number_of_parts(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "x one two"), (1, "x one two"), (None, "three four"), (None, "y"), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(i, t) for i, t in enumerate(["one two", "three four", "five", "six"])], "item_id long, text string")
+    want = sorted([(1, 3, [1], [3], ["0"])] * 2 + [(None, 2, [0], [2], ["1"]), (None, 1, [], [], []), (2, 0, [], [], [])], key=repr)
+    for part_bytes in (8_000_000, 10):
+        monkeypatch.setattr(benchmark_leaks, "PART_BYTES", part_bytes)
+        assert sorted(map(tuple, benchmark_leaks.benchmark_spans(docs, items).collect()), key=repr) == want
+
+
 def test_index_finds_every_place():
     rng = np.random.default_rng(1)
     text = np.concatenate([np.append(rng.integers(1, 4, n), 0) for n in (50, 1, 30, 200)])
