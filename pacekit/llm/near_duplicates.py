@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from pacekit.llm import text_arrays as A
 from pacekit.llm.components import connected_components
-from pacekit.llm.steps import read_table, store
+from pacekit.llm.steps import read_table, store, whole_groups
 
 SHINGLE_WORDS = 5
 PERCENT_ALIKE = 75
@@ -149,20 +149,6 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirm(PERCENT_ALIKE), "a long, b long")
 
 
-def _whole_groups(batches, key: str):
-    """Join sorted batches so that no value of ``key`` is split between two of them."""
-    rest = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
-        keys = table.column(key).to_numpy()
-        cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-        if cut:
-            yield table.slice(0, cut)
-        rest = table.slice(cut)
-    if rest is not None and len(rest):
-        yield rest
-
-
 def _pairs_between_components(nearest: bool):
     """Pairs (a, b, shared) with like signatures among the classes of a block that no component joins.
 
@@ -170,7 +156,7 @@ def _pairs_between_components(nearest: bool):
     """
 
     def pairs(batches):
-        for table in _whole_groups(batches, "block"):
+        for table in whole_groups(batches, "block"):
             blocks, part, ids, component, side = (table.column(c).to_numpy() for c in ("block", "part", "class_id", "component", "side"))
             symbols = _symbols(table.column("signature").combine_chunks())
             ends = np.searchsorted(blocks, blocks, side="right")
