@@ -36,7 +36,9 @@ from pacekit.llm.steps import read_table, store
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Documents are worked on in blocks of about this many bytes of text.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
+#: Different words that the byte-level tokenizer gets as one text.
+_LINE_WORDS = 256
 
 _ENCODED = pa.schema(
     [("block", pa.int64()), ("doc_id", pa.int64()), ("groups_sha256", pa.string())]
@@ -68,11 +70,17 @@ class _Tokenizers:
         #: Each id in decimal, before a comma, a bar and a semicolon.
         self.numbers = pa.array([f"{i}{end}".encode() for end in ",|;" for i in range(self.n_ids)], pa.large_binary())
 
-    def encode(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, words: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of A and of B, with the number of ids of each word; words start with their space."""
-        a = [x.ids for x in self.a.encode_batch(words, add_special_tokens=False)]
-        b = self.b.encode([w[1:] for w in words], num_threads=1)
-        return [(np.fromiter(chain.from_iterable(x), np.int64), np.fromiter(map(len, x), np.int64, len(x))) for x in (a, b)]
+        data, offsets = A.text_buffers(words)
+        # A gets many words at once, as one text where they can stand side by side; its tokens have all bytes
+        alone = ~_cuts(data)[offsets[:-1]]
+        alone[::_LINE_WORDS] = True
+        lines = _strings(data, np.append(offsets[:-1][alone], offsets[-1]))
+        a = np.fromiter(chain.from_iterable(x.ids for x in self.a.encode_batch(lines.to_pylist(), add_special_tokens=False)), np.int64)
+        n_a = np.diff(np.searchsorted(np.cumsum(self.sizes[0][a]), offsets, side="right"))
+        b = self.b.encode(pc.utf8_slice_codeunits(words, 1).to_pylist(), num_threads=1)
+        return [(a, n_a), (np.fromiter(chain.from_iterable(b), np.int64), np.fromiter(map(len, b), np.int64, len(b)))]
 
 
 def _byte_characters() -> dict[str, int]:
@@ -89,22 +97,31 @@ def _tokenizers(byte_path: str, piece_path: str) -> _Tokenizers:
     return _Tokenizers(byte_path, piece_path)
 
 
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """The bytes that are a single space between two characters that are not blanks."""
+    padded = np.concatenate((np.zeros(3, np.uint8), data, np.zeros(1, np.uint8)))
+    before = [padded[3 - k : 3 - k + len(data)] for k in range(4)]
+    after = padded[4:]
+    # characters from U+0080 on that begin like a blank count as one
+    cut = (data == 0x20) & (before[1] > 0x20) & (after > 0x20) & (before[2] != 0xC2) & (after != 0xC2)
+    for first in (0xE1, 0xE2, 0xE3):
+        cut &= (before[3] != first) & (after != first)
+    return cut
+
+
+def _strings(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, each with the space before it, and the n + 1 offsets of each text's."""
     nothing, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
     data, offsets = A.text_buffers(pc.binary_join_element_wise(nothing, texts.cast(pa.large_string()), space))
     data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
-    padded = np.concatenate((np.zeros(3, np.uint8), data, np.zeros(1, np.uint8)))
-    back = lambda k: padded[3 - k : 3 - k + len(data)]
-    after = padded[4:]
-    # not next to another blank; characters from U+0080 on that begin like a blank count as one
-    cut = (data == 0x20) & (back(1) > 0x20) & (after > 0x20) & ~np.isin(after, (0xC2, 0xE1, 0xE2, 0xE3))
-    cut &= (back(2) != 0xC2) & ~np.isin(back(3), (0xE1, 0xE2, 0xE3))
-    cut = np.append(cut, False)
+    cut = np.append(_cuts(data), False)
     cut[offsets] = True
     starts = np.flatnonzero(cut)
-    words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
-    return words, np.searchsorted(starts, offsets)
+    return _strings(data, starts), np.searchsorted(starts, offsets)
 
 
 def coalesced(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -127,7 +144,7 @@ class _AlignedWords:
     """Token groups and links of different words."""
 
     def __init__(self, words: pa.Array, tools: _Tokenizers):
-        encoded = tools.encode(words.to_pylist())
+        encoded = tools.encode(words)
         text, offsets = A.text_buffers(words)
         sizes = np.diff(offsets)
         self.whole = np.logical_and(*(_sums(tools.sizes[k][ids], n) == sizes for k, (ids, n) in enumerate(encoded)))
