@@ -1,24 +1,20 @@
 """Exact k-nearest-neighbour join, without comparing every query with every training row.
 
-The search is a grid index expressed as equi-joins, in two passes:
+The training rows form a binary tree that follows them: a node with too many rows is cut at the
+median of the feature in which it is widest, so crowded regions get many small leaves and empty
+ones few large leaves.  Every leaf, and every node above it, has a box: the range of each feature.
 
 1. Training rows with identical feature vectors in the same block can only ever be chosen
    in key order, so each vector keeps its first k rows (a ranked window whose partial limit
    runs before the shuffle, so a hot vector never gathers in one task).  Queries with the
    same vector share one search.
-2. A few grid dimensions (the features with the widest training range) are cut into cells
-   of equal width.  Pass one joins every query vector with the training rows of its own
-   and adjacent cells (equal block and cell coordinates) and keeps the k nearest.  Their
-   k-th distance bounds the true one, so every true neighbour lies within
-   floor(sqrt(d_k) / width) + 1 cells of the query in each grid dimension.
-3. A vector with fewer than k candidates there repeats pass one on cells twice as wide
-   (level 1, then 2, ...; a level-L cell is 2**L level-0 cells), until it has k candidates
-   or its neighbourhood covers its whole block.  A sparse region gets wide cells without
-   a wide grid everywhere, and no vector walks the empty cells of a fine grid.
-4. Vectors whose bound reaches past the adjacent cells of their level run pass two over
-   the cells of the ball (clipped to the block's occupied range) whose nearest point lies
-   within the k-th distance, on the level where the ball is at most two cells wide each
-   way; the others are final.
+2. Nodes above PART_ROWS rows are cut level by level in Spark; each smaller one is then cut to its
+   leaves in one task.  A node's number is that of its parent, doubled, plus 0 or 1.
+3. A query vector goes down the tree, some levels with each join.  No training row of a box can be
+   nearer than the box's nearest point, nor farther than its farthest corner; boxes that begin
+   beyond the farthest corner of one with k rows are left out.
+4. The rows of the nearest leaves that hold k rows together give a k-th distance, and only leaves
+   whose boxes begin within it are looked at after that.
 
 Distances are squared Euclidean sums in a fixed feature order, rounded to nine decimals;
 ties go to the smaller training key.  Rows with a NULL feature never take part.
@@ -26,32 +22,33 @@ ties go to the smaller training key.  Rows with a NULL feature never take part.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacekit.session import materialize
 
 DISTANCE_DIGITS = 9
-# Added to a rounded k-th distance before it bounds the search ball, so that rounding to
-# nine decimals can never leave a true neighbour outside the ball.
+#: Most training rows of a node that one task cuts to leaves.
+PART_ROWS = 1 << 15
+#: Levels of the tree that a query vector goes down with one join.
+LEVELS = 5
+# Added to rounded distances before they bound a search, so that rounding to nine decimals can
+# never leave a true neighbour outside.
 _MARGIN = 1e-6
-# Finest grid allowed when narrowing cells, in cells per dimension: a finer grid would make
-# the search ball of a query in a sparse region cover too many cells.
-_MAX_CELLS_PER_DIM = 1024
 
 
 def squared_distance(q: Sequence[Column], t: Sequence[Column]) -> Column:
     """Sum of squared differences, added left to right in the given order, rounded."""
-    total = None
-    for a, b in zip(q, t):
-        d = a - b
-        term = d * d
-        total = term if total is None else total + term
-    return F.round(total, DISTANCE_DIGITS)
+    return F.round(_sum_of_squares([a - b for a, b in zip(q, t)]), DISTANCE_DIGITS)
+
+
+def _sum_of_squares(gaps: Sequence[Column]) -> Column:
+    return reduce(lambda total, term: total + term, [g * g for g in gaps])
 
 
 def top_k_pairs(pairs: DataFrame, by: Sequence[str], tie_key: Sequence[str], k: int) -> DataFrame:
@@ -68,6 +65,67 @@ def _any_null(cols: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
+def _cut_large_nodes(t: DataFrame, block: Sequence[str], tf: Sequence[str], part_rows: int) -> DataFrame:
+    """Give every training row its node, cutting nodes until none has more than ``part_rows`` rows."""
+    t = t.withColumn("_node", F.lit(1).cast("long"))
+    while True:
+        widths = F.array(*[F.max(c) - F.min(c) for c in tf])
+        middles = F.array(*[F.struct(F.percentile_approx(c, 0.5).alias("median"), F.min(c).alias("lo"), F.max(c).alias("hi")) for c in tf])
+        nodes = t.groupBy(*block, "_node").agg(F.count("*").alias("_n"), widths.alias("_widths"), middles.alias("_middles"))
+        widest = F.array_max("_widths")
+        large = nodes.where((F.col("_n") > part_rows) & (widest > 0)).withColumn("_dim", F.array_position("_widths", widest).cast("int"))
+        cut = F.element_at("_middles", F.col("_dim"))
+        half = (cut["lo"] + cut["hi"]) / 2
+        at = F.when(cut["median"] < cut["hi"], cut["median"]).when(half < cut["hi"], half).otherwise(cut["lo"])
+        large = materialize(large.select(*block, "_node", "_dim", at.alias("_at")), "knn_cuts")
+        if large.isEmpty():
+            return t
+        right = (F.element_at(F.array(*tf), F.col("_dim")) > F.col("_at")).cast("long")
+        node = F.when(F.col("_dim").isNull(), F.col("_node")).otherwise(F.col("_node") * 2 + right)
+        t = materialize(t.join(large, [*block, "_node"], "left").withColumn("_node", node).drop("_dim", "_at"), "knn_nodes")
+
+
+def _to_leaves(tf: Sequence[str], leaf_rows: int):
+    """Cut the rows of one node further, until a leaf has at most ``leaf_rows`` rows or one vector."""
+
+    def cut(rows: pa.Table) -> pa.Table:
+        x = np.column_stack([rows.column(c).to_numpy() for c in tf])
+        node = rows.column("_node").to_numpy().copy()
+        open_nodes = [np.arange(len(x))]
+        while open_nodes:
+            own = open_nodes.pop()
+            widths = np.ptp(x[own], axis=0)
+            values = x[own, widths.argmax()]
+            if len(own) <= leaf_rows or not widths.max() > 0:
+                continue
+            below = values[values < values.max()]
+            right = values > min(np.quantile(values, 0.5, method="lower"), below.max())
+            node[own] = 2 * node[own] + right
+            open_nodes += [own[right], own[~right]]
+        return rows.set_column(rows.column_names.index("_node"), "_node", pa.array(node))
+
+    return cut
+
+
+def _boxes(t: DataFrame, block: Sequence[str], tf: Sequence[str], depth: int) -> DataFrame:
+    """The nodes at ``depth`` and the leaves above it that hang below a node LEVELS higher."""
+    own = F.length(F.bin("_node")) - 1
+    up = lambda d: F.call_function("shiftright", F.col("_node"), F.greatest(own - d, F.lit(0)))
+    ranges = [f(c).alias(f"_{name}{i}") for i, c in enumerate(tf) for name, f in (("lo", F.min), ("hi", F.max))]
+    return t.groupBy(*block, up(depth - LEVELS).alias("_parent"), up(depth).alias("_box")).agg(F.count("*").alias("_n"), *ranges)
+
+
+def _down(vectors: DataFrame, boxes: DataFrame, block: Sequence[str], qf: Sequence[str], k: int) -> DataFrame:
+    """Replace each vector's nodes by the boxes below them that can hold one of its k nearest rows."""
+    joined = vectors.drop("_n", "_near").withColumnRenamed("_box", "_parent").join(boxes, [*block, "_parent"])
+    sides = [(F.col(f"_lo{i}") - F.col(c), F.col(c) - F.col(f"_hi{i}")) for i, c in enumerate(qf)]
+    near = _sum_of_squares([F.greatest(below, above, F.lit(0.0)) for below, above in sides])
+    far = _sum_of_squares([F.greatest(F.abs(below), F.abs(above)) for below, above in sides])
+    joined = joined.select("_vector", *block, *qf, "_box", "_n", near.alias("_near"), "_limit", F.when(F.col("_n") >= k, far).alias("_far"))
+    limit = F.least("_limit", F.min("_far").over(Window.partitionBy("_vector")))
+    return joined.withColumn("_limit", limit).where(F.col("_limit").isNull() | (F.col("_near") <= F.col("_limit") + _MARGIN)).drop("_far")
+
+
 def knn_join(
     queries: DataFrame,
     train: DataFrame,
@@ -76,191 +134,54 @@ def knn_join(
     q_key: Sequence[str],
     t_key: Sequence[str],
     block: Sequence[str] = (),
-    grid_dims: int = 3,
-    target_per_cell: int | None = None,
-    max_per_cell: int | None = None,
-    max_refinements: int = 4,
+    leaf_rows: int | None = None,
+    part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """The exact ``k`` nearest ``train`` rows of every ``queries`` row.
 
     ``queries`` has ``block``, ``q_key`` and ``features``; ``train`` has ``block``,
     ``t_key`` and ``features``.  Candidates are limited to equal ``block`` values.  Returns
     (block..., q_key..., rank, t_key..., d2) with rank 1..k; a query with fewer than k
-    candidates gets all of them.  Cells aim at ``target_per_cell`` training rows on average
-    and are halved (up to ``max_refinements`` times) while one holds more than
-    ``max_per_cell``.
+    candidates gets all of them.  A leaf has at most ``leaf_rows`` training rows (by default twice
+    k), or k rows with the same vector.
     """
-    q_key, t_key, features = list(q_key), list(t_key), list(features)
-    block = list(block)
+    q_key, t_key, block = list(q_key), list(t_key), list(block)
     implicit = not block
     if implicit:
         # One implicit block, so that every step below stays an equi-join.
         queries, train, block = queries.withColumn("_blk", F.lit(0)), train.withColumn("_blk", F.lit(0)), ["_blk"]
-    nf = len(features)
-    qf = [f"_q{i}" for i in range(nf)]
-    tf = [f"_t{i}" for i in range(nf)]
+    qf, tf = ([f"_{side}{i}" for i in range(len(features))] for side in "qt")
 
     q = queries.select(*block, *q_key, *[F.col(c).cast("double").alias(a) for c, a in zip(features, qf)])
     q = materialize(q.where(~_any_null(qf)), "knn_queries")
-    t = train.select(*block, *t_key, *[F.col(c).cast("double").alias(a) for c, a in zip(features, tf)])
-    t = t.where(~_any_null(tf))
+    vectors = materialize(q.select(*block, *qf).distinct().withColumn("_vector", F.monotonically_increasing_id()), "knn_vectors")
 
     # At most k training rows per identical vector and block.
-    dup_w = Window.partitionBy(*block, *tf).orderBy(*t_key)
-    t = materialize(t.withColumn("_dup", F.row_number().over(dup_w)).where(F.col("_dup") <= k).drop("_dup"))
-
-    # Training ranges choose the grid dimensions and the cell width (one aggregated row).
-    aggs = [F.count(F.lit(1)).alias("n"), F.count_distinct(*block).alias("blocks")]
-    for c in tf:
-        aggs += [F.min(c).alias(f"lo{c}"), F.max(c).alias(f"hi{c}")]
-    s = t.agg(*aggs).first()
-    n_train = s["n"] or 0
-    blocks = s["blocks"] or 1
-    spans = {c: ((s[f"hi{c}"] or 0.0) - (s[f"lo{c}"] or 0.0)) for c in tf}
-    dims = [c for c in sorted(tf, key=lambda c: -spans[c]) if spans[c] > 0][: max(1, grid_dims)]
-    per_cell = target_per_cell or max(k // 2, 4)
-    width = 1.0
-    if dims:
-        cells_per_dim = max(1.0, (n_train / blocks / per_cell) ** (1.0 / len(dims)))
-        width = max(spans[c] for c in dims) / cells_per_dim or 1.0
-    g = len(dims)
-    origin = {c: (s[f"lo{c}"] or 0.0) for c in dims}
-    cell_cols = [f"_c{j}" for j in range(g)]
-
-    def cells(cols: Sequence[str], w: float) -> list[Column]:
-        return [
-            F.floor((F.col(c) - F.lit(origin[d])) / F.lit(w)).cast("long").alias(f"_c{j}")
-            for j, (c, d) in enumerate(zip(cols, dims))
-        ]
-
-    # A dense region can pack many distinct vectors into one cell, and every query near it
-    # would compare with all of them; narrow the cells until the fullest one is bounded.
-    cap = max_per_cell or 64 * per_cell
-    for _ in range(max_refinements if g and n_train > cap else 0):
-        fullest = t.groupBy(*block, *cells(dims, width)).count().agg(F.max("count")).first()[0] or 0
-        if fullest <= cap or max(spans[c] for c in dims) / width > _MAX_CELLS_PER_DIM / 2:
-            break
-        width = width / 2.0
-
-    t = t.select("*", *cells(dims, width))
-    bounds = t.groupBy(*block).agg(
-        F.lit(1).alias("_has"),
-        *[F.min(f"_c{j}").alias(f"_lo{j}") for j in range(g)],
-        *[F.max(f"_c{j}").alias(f"_hi{j}") for j in range(g)],
-    )
-
-    # Distinct query vectors, with their level-0 cell and their block's occupied cell range.
-    qdims = [qf[tf.index(d)] for d in dims]
-    qv = q.select(*block, *qf).distinct().select("*", *cells(qdims, width)).join(bounds, block, "left")
-    qv = qv.where(F.col("_has").isNotNull()).select(
-        *block, *qf, *cell_cols, *[f"_lo{j}" for j in range(g)], *[f"_hi{j}" for j in range(g)]
-    )
-
-    t_cells = t.select(*block, *cell_cols, *t_key, *tf)
-    vec_keys = block + qf
-
-    def at_level(col: str, lvl: int) -> Column:
-        # Level-L cells are 2**L level-0 cells wide: an arithmetic shift floors negative
-        # indices too, so a level-L cell holds exactly its level-0 cells.
-        return F.shiftright(F.col(col), lvl) if lvl else F.col(col)
-
-    def train_at(lvl: int) -> DataFrame:
-        if not lvl:
-            return t_cells
-        return t_cells.select(*block, *[at_level(c, lvl).alias(c) for c in cell_cols], *t_key, *tf)
-
-    def nearest(probe: DataFrame, lvl: int) -> DataFrame:
-        pairs = probe.join(train_at(lvl), block + cell_cols, "inner").select(
-            *vec_keys, *t_key, squared_distance([F.col(c) for c in qf], [F.col(c) for c in tf]).alias("d2")
-        )
-        return top_k_pairs(pairs, vec_keys, t_key, k)
-
-    def neighbourhood(vecs: DataFrame, lvl: int) -> DataFrame:
-        """The k nearest among the training rows of each vector's own and adjacent level-L cells."""
-        probe = vecs.select(*vec_keys, *[at_level(c, lvl).alias(c) for c in cell_cols])
-        if g:
-            near = list(itertools.product((-1, 0, 1), repeat=g))
-            off = F.explode(F.array(*[F.struct(*[F.lit(v).alias(f"_o{j}") for j, v in enumerate(o)]) for o in near]))
-            probe = probe.select(*vec_keys, *cell_cols, off.alias("_o")).select(
-                *vec_keys, *[(F.col(f"_c{j}") + F.col(f"_o._o{j}")).alias(f"_c{j}") for j in range(g)]
-            )
-        return materialize(nearest(probe, lvl), f"knn_level{lvl}")
-
-    def reach(lvl: int) -> Column:
-        """Cells, at level L, from the vector's cell to the far end of its block's range."""
-        if not g:
-            return F.lit(0)
-        r = [
-            F.greatest(
-                F.abs(at_level(f"_c{j}", lvl) - at_level(f"_lo{j}", lvl)),
-                F.abs(at_level(f"_c{j}", lvl) - at_level(f"_hi{j}", lvl)),
-            )
-            for j in range(g)
-        ]
-        return F.greatest(*r) if len(r) > 1 else r[0]
-
-    def pass_two(wide: DataFrame, level: int) -> DataFrame:
-        """The k nearest among the level-L cells of each vector's ball that can hold one."""
-        w = width * (1 << level)
-        ball = F.floor(F.sqrt(F.col("_kth") + F.lit(_MARGIN)) / F.lit(w)).cast("long") + 1
-        probe = wide.select(
-            *vec_keys,
-            "_kth",
-            F.least(ball, reach(level)).alias("_radius"),
-            *[at_level(f"_c{j}", level).alias(f"_c{j}") for j in range(g)],
-            *[at_level(f"_lo{j}", level).alias(f"_lo{j}") for j in range(g)],
-            *[at_level(f"_hi{j}", level).alias(f"_hi{j}") for j in range(g)],
-        )
-        gap_sq = None
-        for j, qd in enumerate(qdims):
-            lo = F.greatest(F.col(f"_c{j}") - F.col("_radius"), F.col(f"_lo{j}"))
-            hi = F.least(F.col(f"_c{j}") + F.col("_radius"), F.col(f"_hi{j}"))
-            probe = probe.withColumn(f"_n{j}", F.explode(F.sequence(lo, hi)))
-            cell_lo = F.lit(origin[dims[j]]) + F.col(f"_n{j}") * F.lit(w)
-            gap = F.greatest(cell_lo - F.col(qd), F.col(qd) - (cell_lo + F.lit(w)), F.lit(0.0))
-            gap_sq = gap * gap if gap_sq is None else gap_sq + gap * gap
-            # Prune partial cell coordinates early, before exploding the next dimension.
-            probe = probe.where(gap_sq <= F.col("_kth") + F.lit(_MARGIN))
-        probe = probe.select(*vec_keys, *[F.col(f"_n{j}").alias(f"_c{j}") for j in range(g)])
-        return nearest(probe, level)
-
-    # Level by level, each vector searches its 3**g neighbourhood of level-L cells (pass
-    # one).  With k candidates there, their k-th distance bounds the true one: the vector is
-    # final if the ball of that radius lies inside the neighbourhood, and otherwise runs pass
-    # two over the cells of the ball whose nearest point lies within the k-th distance, on
-    # the level where the ball is at most two cells wide each way (so it never explodes more
-    # than 5**g cells, however fine the grid had to be made elsewhere).  With fewer than k
-    # candidates, the vector retries on the next, twice as wide level, unless its
-    # neighbourhood already covered its whole block.  Sparse regions thus get wide cells
-    # without a wide grid everywhere, and no vector walks the empty cells of a fine grid.
-    pending = materialize(qv, "knn_vectors")
-    final: list[DataFrame] = []
-    lvl = 0
-    while True:
-        found = neighbourhood(pending, lvl)
-        kth = found.groupBy(*vec_keys).agg(F.count(F.lit(1)).alias("_found"), F.max("d2").alias("_kth"))
-        reach_ball = F.sqrt(F.col("_kth") + F.lit(_MARGIN))
-        radius = F.floor(reach_ball / F.lit(width * (1 << lvl))).cast("long") + 1
-        up = F.greatest(F.floor(F.log2(reach_ball / F.lit(2.0 * width * (1 << lvl)))) + 1, F.lit(0)).cast("int")
-        state = (
-            F.when(F.col("_found") >= k, F.when(F.least(radius, reach(lvl)) <= 1, "final").otherwise("wide"))
-            .when(reach(lvl) <= 1, "final")
-            .otherwise("pending")
-        )
-        plan = pending.join(kth, vec_keys, "left").withColumn("_found", F.coalesce(F.col("_found"), F.lit(0)))
-        plan = materialize(plan.withColumn("_state", state).withColumn("_up", F.when(F.col("_state") == "wide", up)), f"knn_plan{lvl}")
-        states = plan.groupBy("_state", "_up").agg(F.count(F.lit(1)).alias("n")).collect()
-        final.append(found.join(plan.where(F.col("_state") == "final").select(*vec_keys), vec_keys, "left_semi"))
-        for u in sorted(r["_up"] for r in states if r["_state"] == "wide"):
-            final.append(pass_two(plan.where((F.col("_state") == "wide") & (F.col("_up") == u)), lvl + u))
-        if not g or not any(r["_state"] == "pending" for r in states):
-            break
-        pending = plan.where(F.col("_state") == "pending").drop("_found", "_kth", "_state", "_up")
-        lvl += 1
-
-    found = reduce(DataFrame.unionByName, final)
+    t = train.select(*block, *t_key, *[F.col(c).cast("double").alias(a) for c, a in zip(features, tf)])
+    same = Window.partitionBy(*block, *tf).orderBy(*t_key)
+    t = t.where(~_any_null(tf)).withColumn("_dup", F.row_number().over(same)).where(F.col("_dup") <= k).drop("_dup")
+    t = _cut_large_nodes(materialize(t, "knn_train"), block, tf, part_rows)
+    t = materialize(t.groupBy(*block, "_node").applyInArrow(_to_leaves(tf, leaf_rows or 2 * k), t.schema), "knn_leaves")
+    depth = t.agg(F.max(F.length(F.bin("_node")))).first()[0] or 1
+
+    candidates = vectors.withColumn("_box", F.lit(1).cast("long")).withColumn("_limit", F.lit(None).cast("double"))
+    for below in range(LEVELS, depth - 1 + LEVELS, LEVELS) if depth > 1 else [LEVELS]:
+        candidates = _down(candidates, _boxes(t, block, tf, below), block, qf, k)
+    nearer = Window.partitionBy("_vector").orderBy("_near", "_box").rowsBetween(Window.unboundedPreceding, -1)
+    candidates = candidates.withColumn("_first", F.coalesce(F.sum("_n").over(nearer), F.lit(0)) < k)
+    candidates = materialize(candidates.drop("_limit"), "knn_candidates")
+
+    def nearest(boxes: DataFrame) -> DataFrame:
+        rows = t.withColumnRenamed("_node", "_box")
+        d2 = squared_distance([F.col(c) for c in qf], [F.col(c) for c in tf])
+        return boxes.join(rows, [*block, "_box"]).select("_vector", *t_key, d2.alias("d2"))
+
+    first = materialize(top_k_pairs(nearest(candidates.where("_first")), ["_vector"], t_key, k), "knn_first").drop("rank")
+    kth = first.groupBy("_vector").agg(F.when(F.count("*") >= k, F.max("d2")).alias("_kth"))
+    rest = candidates.where("NOT _first").join(kth, "_vector").where(F.col("_kth").isNull() | (F.col("_near") <= F.col("_kth") + _MARGIN))
+    found = top_k_pairs(first.unionByName(nearest(rest)), ["_vector"], t_key, k)
     # Back to every query row sharing the vector.
-    out = q.join(found, vec_keys, "inner").select(*block, *q_key, F.col("rank").cast("int").alias("rank"), *t_key, "d2")
+    out = q.join(vectors, [*block, *qf]).join(found, "_vector").select(*block, *q_key, F.col("rank").cast("int").alias("rank"), *t_key, "d2")
     return out.drop("_blk") if implicit else out
 
 

@@ -83,7 +83,7 @@ def test_dense_cell_is_refined_and_stays_exact(spark):
     queries += [(0, 100 + i, [float(rng.uniform(-50, 50)), float(rng.uniform(-50, 50)), 0.0]) for i in range(10)]
     qdf = spark.createDataFrame([(b, key, *v) for b, key, v in queries], "blk int, q_id bigint, x double, y double, w double")
     tdf = spark.createDataFrame([(b, key, *v) for b, key, v in train], "blk int, t_id bigint, x double, y double, w double")
-    res = knn_join(qdf, tdf, ["x", "y", "w"], 5, ["q_id"], ["t_id"], max_per_cell=40)
+    res = knn_join(qdf, tdf, ["x", "y", "w"], 5, ["q_id"], ["t_id"], leaf_rows=5, part_rows=40)
     got = {}
     for r in res.orderBy("q_id", "rank").collect():
         got.setdefault(r.q_id, []).append(r.t_id)
@@ -107,7 +107,7 @@ def test_sparse_outliers_widen_their_cells_and_stay_exact(spark):
     want = {q: v for q, v in brute_force(queries, train, k, blocks=True).items() if v}
     qdf = spark.createDataFrame([(b, key, *v) for b, key, v in queries], "blk int, q_id bigint, x double, y double, w double")
     tdf = spark.createDataFrame([(b, key, *v) for b, key, v in train], "blk int, t_id bigint, x double, y double, w double")
-    res = knn_join(qdf, tdf, ["x", "y", "w"], k, ["q_id"], ["t_id"], ["blk"], max_per_cell=30)
+    res = knn_join(qdf, tdf, ["x", "y", "w"], k, ["q_id"], ["t_id"], ["blk"], leaf_rows=6, part_rows=30)
     got = {}
     for r in res.orderBy("q_id", "rank").collect():
         got.setdefault(r.q_id, []).append(r.t_id)
