@@ -111,6 +111,18 @@ class JobConfig:
     hybrid_baseline_hours: tuple = (18, 19)
     # Live view.
     as_of: dt.datetime = dt.datetime(2026, 5, 8, 14, 30, 0)
+    # The source whose rows get source_flag = 1 where sources carry their databases' names.
+    live_positive_source: str = "cob00_00"
+    # A closed hour is low from this delta down; this many low hours in a row are an alert.
+    alert_delta: int = -3
+    alert_hours: int = 2
+    # Days whose pacing table is computed again, counted back from the panel's last.
+    replay_days: int = 30
+    # Each day's panel is extracted at this hour of the next day.
+    extraction_hour: int = 6
+    # Days for which staff is planned.
+    plan_start: dt.date = dt.date(2026, 5, 11)
+    plan_end: dt.date = dt.date(2026, 7, 31)
     # Streaming lateness bound on issue time.
     stream_lateness: str = "4 days"
     # Re-extraction windows: initial stored panel, then the replaced window.

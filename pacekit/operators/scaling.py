@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -76,6 +76,16 @@ def fixed_range(x, lo: float = 8.0, hi: float = 19.0):
     return (x.cast("double") - F.lit(lo)) / F.lit(hi - lo)
 
 
+def out_of_range_features(ranges: DataFrame, features: Sequence[str]) -> Column:
+    """The names of a row's features strictly outside the training range, in their order.
+
+    ``ranges`` is the one-row output of ``fit_minmax_scaler``; a NULL is not outside.
+    """
+    b = ranges.first()
+    names = [F.when((F.col(c) < _lit(b[f"lo_{c}"])) | (F.col(c) > _lit(b[f"hi_{c}"])), F.lit(c)) for c in features]
+    return F.array_compact(F.array(*names))
+
+
 def out_of_range_report(train: DataFrame, test: DataFrame, features: Sequence[str]) -> DataFrame:
     """Test rows strictly outside the train [min, max], per feature and for any feature."""
     b = fit_minmax_scaler(train, features).first()

@@ -20,7 +20,7 @@ from pacekit.functions.stats import solve_ridge_from_sums
 from pacekit.operators import metrics, splits
 from pacekit.operators.lookups import median_band_lookup, predict_band_median
 from pacekit.operators.neighbours import knn_join
-from pacekit.operators.scaling import apply_standard_scaler, fit_standard_scaler, out_of_range_report
+from pacekit.operators.scaling import apply_standard_scaler, fit_minmax_scaler, fit_standard_scaler, out_of_range_report
 from pacekit.plans.features import build_features, export_panel
 from pacekit.session import materialize, run_folder
 from pacekit.sources import model_store
@@ -493,7 +493,7 @@ def refit(feats: DataFrame, k: int) -> dict:
     """
     scaler = materialize(fit_standard_scaler(feats, FEATURES), "band_scaler")
     train = apply_standard_scaler(feats, scaler, FEATURES).select(*KEYS, "band_count", *[z(c) for c in FEATURES])
-    return {"scaler": scaler, "train": train, "k": k, "features": FEATURES}
+    return {"scaler": scaler, "train": train, "ranges": fit_minmax_scaler(feats, FEATURES), "k": k, "features": FEATURES}
 
 
 def predict_with_model(model: dict, rows: DataFrame) -> DataFrame:

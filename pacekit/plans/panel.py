@@ -25,9 +25,11 @@ from pacekit.operators.filters import (
     kept_agent_keys,
 )
 from pacekit.operators.windows import day_total_and_running
-from pacekit.session import materialize, run_folder
+from pacekit.session import checkpoint_root, materialize, run_folder
 from pacekit.sources.panel_export import write_panel_csv
 from pacekit.sources.tables import PANEL_COLUMNS, PANEL_SCHEMA, read_table
+from pacekit.sources.versions import next_version
+
 
 def hourly_distinct_count(counted: DataFrame) -> DataFrame:
     """Distinct agreement ids per (source, day, clock hour); no rows for empty cells."""
@@ -248,9 +250,13 @@ def filter_excluded_agents_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_panel_csv_table(spark: SparkSession, root: str, cfg: C.PanelConfig = C.DEFAULT_PANEL) -> DataFrame:
-    """Write the built panel as headerless ';' text with a decimal comma; return the lines."""
+    """Publish the built panel as headerless ';' text with a decimal comma; return the lines.
+
+    Every run replaces the export that readers of the shared folder see; one that stops half-way
+    leaves them the old one.
+    """
     panel = materialize(panel_from_tables(spark, root, cfg), "panel")
-    return write_panel_csv(panel, run_folder(spark, "panel_export"))
+    return write_panel_csv(panel, next_version(spark, f"{checkpoint_root(spark)}/pacekit/published/panel_export"))
 
 
 def ordered_panel_table(spark: SparkSession, root: str, cfg: C.PanelConfig = C.DEFAULT_PANEL) -> DataFrame:

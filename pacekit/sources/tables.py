@@ -106,10 +106,22 @@ PANEL_SCHEMA = T.StructType(
 )
 
 
+PLANNED_LOADS = T.StructType(
+    [
+        T.StructField("plan_id", T.LongType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("planned_at", T.TimestampNTZType()),
+        T.StructField("loader_id", T.IntegerType()),
+        T.StructField("new_clients", T.LongType()),
+    ]
+)
+
+
 SCHEMAS: Mapping[str, T.StructType] = {
     "agreements": AGREEMENTS,
     "agents": AGENTS,
     "loads": LOADS,
+    "planned_loads": PLANNED_LOADS,
     "source_registry": SOURCE_REGISTRY,
     "exclusion_rules": EXCLUSION_RULES,
     "panel_lines": RAW_LINES,

@@ -1,16 +1,21 @@
 """Keep the pacing table and the day-close projection current while agreements stream in.
 
-Lookups (expected bands, shares, regimes) are fitted once from earlier days and stay
-static.  Each micro-batch appends its counted rows of the day, up to the moment ``as_of``,
-under its batch id (overwriting them if the batch is replayed), and then rewrites the pace
-and projection tables from everything stored for the day.  The day's rows are bounded by
-one day of agreements, and distinct counts are taken when the tables are rebuilt, so
-repeated and re-sent rows change nothing and a restart gives the same tables.
+The stream keeps each agreement of an hour once (see ``hourly_counts``), so a micro-batch brings only
+what is new.  It adds these to the counts by source and hour that the batch before it left, and makes
+both tables from the sums: however long the day, a batch reads its own rows and one count for each
+source and hour.
+
+Expected counts, shares and regimes come from earlier days and are loaded again when the day changes.
+Counts and tables are stored as one version for each batch.  A batch that runs again after a stop
+replaces its own version, and readers take the newest complete one, so repeated and re-sent rows
+change nothing and a restart gives the same tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,67 +23,79 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pacekit import config as C
-from pacekit.functions.columns import ts_literal
-from pacekit.operators.filters import filter_business_hours, filter_date_window, filter_valid_agreements, kept_agent_keys
+from pacekit.functions.columns import date_literal, ts_literal
 from pacekit.plans.live import live_projection, pace_bands
+from pacekit.sources.versions import newest_version, version_path
+from pacekit.streaming.hourly_counts import counted_stream
 
-DAY_ROWS_SCHEMA = T.StructType(
-    [
-        T.StructField("source", T.StringType()),
-        T.StructField("agreement_id", T.LongType()),
-        T.StructField("hour", T.IntegerType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
+COUNTS_SCHEMA = T.StructType(
+    [T.StructField("source", T.StringType()), T.StructField("hour_start", T.TimestampNTZType()), T.StructField("n", T.LongType())]
 )
 
 
-def todays_counted_stream(stream: DataFrame, agents: DataFrame, rules: DataFrame, as_of: dt.datetime, cfg: C.PanelConfig = C.DEFAULT_PANEL) -> DataFrame:
-    """Counted rows of the stream issued on the day of ``as_of`` and not after it."""
-    day = as_of.date()
-    rows = filter_date_window(stream, "issued_at", day, day)
-    rows = filter_business_hours(filter_valid_agreements(rows, cfg.statuses, cfg.installment), "issued_at", cfg.first_hour, cfg.last_hour)
-    rows = rows.where((F.col("issued_at") <= ts_literal(as_of)) & F.col("agent_id").isNotNull())
-    rows = rows.join(kept_agent_keys(agents, rules), ["source", "agent_id"], "left_semi")
-    return rows.select("source", "agreement_id", F.hour("issued_at").cast("int").alias("hour"))
+class PaceLookups(NamedTuple):
+    """What earlier days tell about a day: its band medians, median shares and the sources' regimes."""
+
+    bands: DataFrame
+    shares: DataFrame
+    regimes: DataFrame
 
 
 class PaceTables:
-    """Where the live stream keeps its day rows and writes its two output tables."""
+    """Where the live stream keeps its counts and writes its two output tables."""
 
     def __init__(self, root: str):
-        self.day_rows = f"{root}/day_rows"
+        self.counts = f"{root}/counts"
         self.pace = f"{root}/pace"
         self.projection = f"{root}/projection"
 
 
-def rebuild_tables(spark: SparkSession, tables: PaceTables, band_lookup, shares, regimes, registry, as_of, cfg) -> None:
-    """Recompute the pace and projection tables from every stored row of the day."""
-    rows = spark.read.schema(DAY_ROWS_SCHEMA).parquet(tables.day_rows).drop("batch_id")
-    pace_bands(rows, band_lookup, regimes, registry, as_of, cfg).write.mode("overwrite").parquet(tables.pace)
-    live_projection(rows, shares, regimes, registry, as_of).write.mode("overwrite").parquet(tables.projection)
+def add_counts(batch: DataFrame, batch_id: int, since: dt.date, tables: PaceTables) -> DataFrame:
+    """Store and return the counts of the days from ``since`` on, those of the new rows included."""
+    spark = batch.sparkSession
+    counts = batch.groupBy("source", F.col("hour_ts").cast("timestamp_ntz").alias("hour_start")).agg(F.count("*").alias("n"))
+    if batch_id:
+        counts = counts.unionByName(spark.read.schema(COUNTS_SCHEMA).parquet(version_path(tables.counts, batch_id - 1)))
+    path = version_path(tables.counts, batch_id)
+    counts.where(F.col("hour_start") >= date_literal(since)).groupBy("source", "hour_start").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(path)
+    return spark.read.schema(COUNTS_SCHEMA).parquet(path)
 
 
 def start_live_pace(
     stream: DataFrame,
     agents: DataFrame,
     rules: DataFrame,
-    band_lookup: DataFrame,
-    shares: DataFrame,
-    regimes: DataFrame,
     registry: DataFrame,
-    as_of: dt.datetime,
+    lookups_of: Callable[[dt.datetime], PaceLookups],
+    clock: Callable[[], dt.datetime],
     checkpoint: str,
     tables: PaceTables,
     cfg: C.PanelConfig = C.DEFAULT_PANEL,
+    until: dt.datetime | None = None,
+    lateness: str = C.DEFAULT_JOB.stream_lateness,
 ) -> StreamingQuery:
-    """Start the stream that keeps the pace and projection tables current."""
+    """Start the stream that keeps the pace and projection tables current.
+
+    ``clock`` gives the moment each batch shows, and ``lookups_of`` what is known of that day.  A
+    replay of stored rows stops ``until`` a moment; in a live stream no row is issued in the future.
+    """
+    if until is not None:
+        stream = stream.where(F.col("issued_at") <= ts_literal(until))
+    known: dict[dt.date, PaceLookups] = {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{tables.day_rows}/batch_id={batch_id}")
-        rebuild_tables(batch.sparkSession, tables, band_lookup, shares, regimes, registry, as_of, cfg)
+        as_of = clock()
+        if as_of.date() not in known:
+            known.clear()
+            known[as_of.date()] = lookups_of(as_of)
+        day = known[as_of.date()]
+        counts = add_counts(batch, batch_id, as_of.date(), tables)
+        today = counts.where(F.to_date("hour_start") == date_literal(as_of.date())).select("source", F.hour("hour_start").alias("hour"), "n")
+        pace_bands(today, day.bands, day.regimes, registry, as_of, cfg).write.mode("overwrite").parquet(version_path(tables.pace, batch_id))
+        live_projection(today, day.shares, day.regimes, registry, as_of).write.mode("overwrite").parquet(version_path(tables.projection, batch_id))
 
     return (
-        todays_counted_stream(stream, agents, rules, as_of, cfg)
+        counted_stream(stream, agents, rules, cfg, lateness)
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -87,8 +104,8 @@ def start_live_pace(
 
 
 def read_pace(spark: SparkSession, tables: PaceTables) -> DataFrame:
-    return spark.read.parquet(tables.pace)
+    return spark.read.parquet(newest_version(spark, tables.pace))
 
 
 def read_projection(spark: SparkSession, tables: PaceTables) -> DataFrame:
-    return spark.read.parquet(tables.projection)
+    return spark.read.parquet(newest_version(spark, tables.projection))

@@ -107,6 +107,6 @@ def test_pace_at_half_past_eleven(spark):
     regimes = spark.createDataFrame([("A", "steady")], "source string, regime string")
     counts = [(8, n) for n in range(2)] + [(9, n) for n in range(10, 13)] + [(10, n) for n in range(20, 25)]
     today = spark.createDataFrame([("A", i, h) for h, i in counts], "source string, agreement_id bigint, hour int")
-    bands = live.pace_bands(today, lookup, regimes, registry, dt.datetime(2024, 1, 30, 11, 30))
+    bands = live.pace_bands(live.hourly_counts(today), lookup, regimes, registry, dt.datetime(2024, 1, 30, 11, 30))
     got = [r.status for r in bands.orderBy("hour").collect()]
     assert got == ["below", "ok", "above", "in_progress"] + ["future"] * 8
