@@ -72,3 +72,50 @@ def test_reloaded_band_model_is_the_fitted_one(spark):
     keep = [F.col(c) for c in (*band_model.KEYS, "band_count") if c not in values]
     feats = spark.createDataFrame(rows, kinds).select(*keep, *[v.alias(c) for c, v in values.items()]).repartition(7)
     assert band_model.refit_and_check(spark, feats, 3).count() == len(rows)
+
+
+@pytest.mark.parametrize(
+    ("knn", "baseline", "verdicts"),
+    [
+        (2, 3, (True, True, True, True, True)),
+        (3, 4, (False, True, True, False, True)),  # an error of three is too much
+        (2, 2, (True, False, True, False, False)),  # a model that repeats the baseline has no direction
+        (2, 1, (True, False, True, False, False)),
+    ],
+)
+def test_acceptance_gate(spark, knn, baseline, verdicts):
+    last = spark.createDataFrame([(10, 10 + knn, 10 + baseline)] * 4, "actual bigint, knn_pred bigint, baseline_pred bigint")
+    hours = [("train", 9, "steady", n) for n in (9, 10, 11)] + [("test", 9, "steady", 10)]
+    row = band_model.gate_acceptance(last, spark.createDataFrame(hours, "role string, hour int, regime string, band_count bigint")).first()
+    assert (row.mae_ok, row.dir_ok, row.iqr_ok, row.accepted, row.gain_ok) == verdicts
+
+
+def test_acceptance_needs_counts_in_the_middle_half(spark):
+    last = spark.createDataFrame([(10, 11, 13)], "actual bigint, knn_pred bigint, baseline_pred bigint")
+    hours = [("train", 9, "steady", n) for n in (9, 10, 11)] + [("test", 9, "steady", n) for n in (10, 99)]
+    row = band_model.gate_acceptance(last, spark.createDataFrame(hours, "role string, hour int, regime string, band_count bigint")).first()
+    assert (row.iqr, row.iqr_ok, row.accepted, row.gain_ok) == (0.5, False, False, True)
+
+
+@pytest.mark.parametrize(
+    ("actual", "two", "three", "verdict"),
+    [
+        (100, 105, 105, "simplify"),
+        (1000, 1021, 1020, "keep_out_of_thresholds"),
+        (10, 12, 15, "keep_out_of_thresholds"),  # a small error, but a fifth of the total
+        (100, 106, 105, "keep_degraded"),
+    ],
+)
+def test_regime_merge_gate(spark, actual, two, three, verdict):
+    rows = spark.createDataFrame([(float(actual), float(two), float(three))], "actual double, pred_two double, pred_three double")
+    assert projections.gate_regime_merge(rows).first().verdict == verdict
+
+
+def test_validation_file_reads_back(spark, tmp_path):
+    rows = [(1, dt.date(2024, 1, 2), 9, "a,b", None, 5, 7, 4), (2, dt.date(2024, 1, 3), 10, 'q"x', "steady", 0, 0, 1)]
+    bt = spark.createDataFrame(rows, "fold int, day date, hour int, source string, regime string, actual bigint, knn_pred bigint, baseline_pred bigint")
+    written = band_model.validation_rows(bt)
+    band_model.write_validation_csv(written, str(tmp_path / "rows"))
+    back = band_model.read_validation_csv(spark, str(tmp_path / "rows"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, written.collect()))
+    assert [(r.err_knn, r.err_baseline) for r in back.orderBy("fold").collect()] == [(2, 1), (0, 1)]
