@@ -163,7 +163,8 @@ def words_covered(starts: str, ends: str):
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, length: int = PHRASE_WORDS) -> DataFrame:
     """``docs`` without the words that benchmark phrases cover, plus n_words and n_removed."""
     spans = benchmark_spans(docs, benchmark, length).where("size(starts) > 0 AND doc_id IS NOT NULL")
-    return cut_words(docs, store(spans.select("doc_id", "starts", "ends"), "benchmark_spans"), A.LETTERS_AND_DIGITS)
+    together = [F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends")]  # of rows that share a doc_id
+    return cut_words(docs, store(spans.groupBy("doc_id").agg(*together), "benchmark_spans"), A.LETTERS_AND_DIGITS)
 
 
 def benchmark_leaks_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,9 @@ def _cut(in_word: np.ndarray):
                 for i in range(first, end):
                     text = data[offsets[i - first] : offsets[i - first + 1]].tobytes()
                     if bounds[i] < bounds[i + 1]:
-                        a, b = A.merge_spans(starts[bounds[i] : bounds[i + 1]], ends[bounds[i] : bounds[i + 1]])
+                        last = words[i - first + 1] - words[i - first]  # spans of another text with this doc_id can go beyond
+                        own = slice(bounds[i], bounds[i + 1])
+                        a, b = A.merge_spans(np.minimum(starts[own], last), np.minimum(ends[own], last))
                         n_removed[i] = (b - a).sum()
                         at = np.append(word_starts[words[i - first] : words[i - first + 1]] - offsets[i - first], len(text))
                         keep = zip(np.concatenate(([0], at[b])).tolist(), np.append(at[a], len(text)).tolist())

@@ -10,11 +10,11 @@ Two documents are linked if the sets of their five-word shingles have a Jaccard
    therefore indexed five times, each time without one of its symbols.  Sets at a similarity of
    0.75 meet in at least one index entry with a probability above 0.99999.
 3. In each entry every class is held against the smallest one only.  What is alike is confirmed on
-   the full sets.  Entries whose classes are then in one component need no more comparisons.  In
-   the others signatures of classes from different components are compared, in blocks: first each
-   class is confirmed against the one most like it, which joins revised copies through their common
-   original, then whatever is still apart against all that look alike.  Signatures that meet in
-   several entries make a pair in the first of them only.
+   the full sets.  Entries whose classes are then in one component need no more comparisons.
+4. The others are compared in blocks, to which classes bring their full sets.  Where signatures of
+   two components look alike, in the first entry that they share, their sets are compared at once,
+   and what they link is one component from there on.  So a block puts out fewer links than it has
+   classes, however many pairs of a large family look alike.
 
 Words end at blanks; A-Z counts as a-z.  A text with fewer than five words is one shingle.  NULL
 texts and texts without words are linked with nothing, and so are rows with a NULL doc_id.
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacekit.llm import text_arrays as A
+from pacekit.llm.bit_planes import join_labels
 from pacekit.llm.components import connected_components
 from pacekit.llm.steps import read_table, store, whole_groups
 
@@ -121,6 +122,16 @@ def _alike_signatures(batches):
             yield batch.select(["a", "b"]).filter(pa.array(shared >= LEAST_SHARED))
 
 
+def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets, given as their different hashes, share enough of their union."""
+    if min(len(a), len(b)) * 100 < percent * max(len(a), len(b)):
+        return False
+    both = np.concatenate((a, b))
+    both.sort()
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= percent * (len(both) - shared)
+
+
 def _confirm(percent: int):
     """Keep the pairs whose full sets are alike."""
 
@@ -129,14 +140,7 @@ def _confirm(percent: int):
             sets = []
             for name in ("text_a", "text_b"):
                 sets.append([h[o[i] : o[i + 1]] for _, h, o in shingle_sets(batch.column(name)) for i in range(len(o) - 1)])
-            keep = []
-            for a, b in zip(*sets):
-                if min(len(a), len(b)) * 100 < percent * max(len(a), len(b)):
-                    keep.append(False)
-                    continue
-                both = np.sort(np.concatenate((a, b)))
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
+            keep = [_alike(a, b, percent) for a, b in zip(*sets)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return confirm
@@ -149,49 +153,53 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirm(PERCENT_ALIKE), "a long, b long")
 
 
-def _pairs_between_components(nearest: bool):
-    """Pairs (a, b, shared) with like signatures among the classes of a block that no component joins.
+def _class_sets(batches):
+    """(class_id, hashes): the full shingle set of each text, eight bytes a shingle."""
+    for batch in batches:
+        for first, hashes, offsets in shingle_sets(batch.column("text")):
+            ids = batch.column("class_id")[first : first + len(offsets) - 1]
+            yield pa.RecordBatch.from_arrays([ids, A.binary_column(hashes.view(np.uint8), 8 * np.diff(offsets))], ["class_id", "hashes"])
 
-    With ``nearest`` each class a of a block is paired with the one most like it only.
-    """
 
-    def pairs(batches):
+def _links_between_components(percent: int):
+    """Links (a, b) that join components of a block, each of which they join once."""
+
+    def links(batches):
         for table in whole_groups(batches, "block"):
-            blocks, part, ids, component, side = (table.column(c).to_numpy() for c in ("block", "part", "class_id", "component", "side"))
+            blocks, part, ids, side = (table.column(c).to_numpy() for c in ("block", "part", "class_id", "side"))
+            known, component = np.unique(table.column("component").to_numpy(), return_inverse=True)
+            labels = np.arange(len(known))
             symbols = _symbols(table.column("signature").combine_chunks())
+            hashes, bounds = A.text_buffers(table.column("hashes").combine_chunks())
+            hashes, bounds = hashes[bounds[0] : bounds[-1]].view(np.uint64), (bounds - bounds[0]) // 8
             ends = np.searchsorted(blocks, blocks, side="right")
-            best = np.zeros(len(ids), np.int64)  # shared symbols, then the row they are shared with
+            found = []
             i = 0
             while i < len(ids):  # rows i..j-1 against what follows them, about a hundred thousand pairs at once
                 j = max(i + 1, int(np.searchsorted(np.cumsum(ends[i:] - np.arange(i, len(ids))), 100_000)) + i)
                 j = min(j, len(ids))
                 count = ends[i:j] - np.arange(i, j) - 1
                 a, b = np.repeat(np.arange(i, j), count), A.ranges(np.arange(i, j) + 1, count)
-                new = (component[a] != component[b]) & ((side[a] != side[b]) | (side[a] == 2))
+                new = (labels[component[a]] != labels[component[b]]) & ((side[a] != side[b]) | (side[a] == 2))
                 a, b = a[new], b[new]
                 same = symbols[a] == symbols[b]
                 shared = same.sum(axis=1)
                 wanted = (shared >= LEAST_SHARED) & (_first_meeting(same) == part[a])
-                a, b, shared = a[wanted], b[wanted], shared[wanted]
-                if nearest:
-                    np.maximum.at(best, a, (shared << 40) | b)
-                    np.maximum.at(best, b, (shared << 40) | a)
-                else:
-                    yield _pair_rows(ids[a], ids[b], shared)
+                most_alike_first = np.argsort(-shared[wanted], kind="stable")
+                for x, y in zip(a[wanted][most_alike_first].tolist(), b[wanted][most_alike_first].tolist()):
+                    apart = labels[component[x]] != labels[component[y]]
+                    if apart and _alike(hashes[bounds[x] : bounds[x + 1]], hashes[bounds[y] : bounds[y + 1]], percent):
+                        labels = join_labels(labels, component[[x]], component[[y]])
+                        found.append((ids[x], ids[y]))
                 i = j
-            if nearest:
-                a = np.flatnonzero(best)
-                yield _pair_rows(ids[a], ids[best[a] & ((1 << 40) - 1)], best[a] >> 40)
+            a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    return pairs
+    return links
 
 
-def _pair_rows(a: np.ndarray, b: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(shared.astype(np.int64))], ["a", "b", "shared"])
-
-
-def _rest_of_entries(entries: DataFrame, classes: DataFrame, components: DataFrame, nearest: bool) -> DataFrame:
-    """Candidate pairs in the index entries that still hold more than one component."""
+def _rest_of_entries(entries: DataFrame, classes: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between components that still meet in an index entry."""
     labelled = entries.join(components.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn(
         "component", F.coalesce("component", "class_id")
     )
@@ -200,22 +208,27 @@ def _rest_of_entries(entries: DataFrame, classes: DataFrame, components: DataFra
     own = F.pmod(F.xxhash64("class_id"), F.col("blocks"))
     # a large entry is cut into blocks, and every two of them meet once
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    pairs = (
+    rows = store(
         labelled.join(mixed, "entry")
         .select("*", own.alias("own"))
         .select("*", other)
         .select(
             F.xxhash64("entry", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "part", "class_id", "component",
             F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"),
-        )
-        .join(classes.select("class_id", "signature"), "class_id")
+        ),
+        "near_blocks",
+    )
+    wanted = classes.join(rows.select("class_id").distinct(), "class_id", "left_semi").select("class_id", "signature")
+    sets = texts.withColumnRenamed("doc_id", "class_id").join(wanted.select("class_id"), "class_id", "left_semi").mapInArrow(_class_sets, "class_id long, hashes binary")
+    sets = store(wanted.join(sets.groupBy("class_id").agg(F.any_value("hashes").alias("hashes")), "class_id"), "near_sets")
+    return (
+        rows.join(sets, "class_id")
         .repartition("block")
         .sortWithinPartitions("block")
-        .mapInArrow(_pairs_between_components(nearest), "a long, b long, shared long")
+        .mapInArrow(_links_between_components(PERCENT_ALIKE), "a long, b long")
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
     )
-    if nearest:
-        pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -241,11 +254,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = store(_confirmed(alike.mapInArrow(_alike_signatures, "a long, b long"), texts), "near_links")
     components = connected_components(links)
 
-    entries = entries.drop("first")
-    for nearest in (True, False):
-        found = _confirmed(_rest_of_entries(entries, classes, components, nearest), texts)
-        links = store(links.union(found), "near_links")
-        components = connected_components(links)
+    components = connected_components(links.union(_rest_of_entries(entries.drop("first"), classes, components, texts)))
 
     groups = classes.select("set_key", "n_shingles", "class_id").join(components, F.col("class_id") == F.col("node"), "left").select(
         "set_key", F.col("n_shingles").alias("_n"), F.coalesce("component", "class_id").alias("component")

@@ -47,7 +47,7 @@ class PassageUnits:
     @property
     def width(self) -> int:
         """Bytes that one unit takes in a stored segment."""
-        return 4 if self.unit == "words" else 1
+        return 8 if self.unit == "words" else 1
 
     def codes(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """64-bit codes of all units, each text's offsets among them, and the units as stored."""
@@ -55,7 +55,7 @@ class PassageUnits:
             return A.byte_codes(data), offsets, data
         starts, ends, words = A.word_bounds(data, offsets, A.BLANK_SEPARATED)
         hashes = A.word_hashes(data, starts, ends)
-        return hashes, words, (hashes >> np.uint64(32)).astype(np.uint32)
+        return hashes, words, hashes
 
 
 def _anchors(codes: np.ndarray, offsets: np.ndarray, units: PassageUnits):
@@ -186,7 +186,7 @@ def _widened(runs: np.ndarray, units: PassageUnits, room: int) -> np.ndarray:
 
 def _narrower_rows(units: PassageUnits, room: int):
     """Cut stretches into shorter ones, by anchors that leave ``room`` units of a passage."""
-    size, kind = units.width, np.uint32 if units.unit == "words" else np.uint8
+    size, kind = units.width, np.uint64 if units.unit == "words" else np.uint8
 
     def rows(batches):
         for batch in batches:

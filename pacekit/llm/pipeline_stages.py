@@ -1,7 +1,9 @@
 """The stages of the text pipeline, each on the documents that the one before it kept.
 
 All take the session, the documents and the folder with the other tables.  All but ``mix`` return
-the columns they were given.
+the columns they were given.  Rows with a NULL doc_id or text pass all stages.  Equal rows are one
+document from the near-duplicate stage on; rows that share a doc_id but not the text all stay.
+Without labels, benchmark items or documents a stage finds nothing and keeps what there is.
 """
 
 from __future__ import annotations
@@ -17,6 +19,14 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select(F.col("doc_id").alias("_gone")), F.col("doc_id") == F.col("_gone"), "left_anti")
 
 
+def _equal_rows_once(docs: DataFrame) -> DataFrame:
+    """Only rows whose doc_id stands more than once are compared, so texts stay where they are."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
+    ids = repeated.select(F.col("doc_id").alias("_again"))
+    again = docs.join(ids, F.col("doc_id") == F.col("_again"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return _without(docs, repeated).unionByName(again)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are not toxic, by a model trained on the labelled ones."""
     model = toxicity.model_from_labels(docs, read_table(spark, folder, "labels"))
@@ -24,8 +34,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("NOT kept"))
+    """The first document of each group of near copies, once."""
+    return _equal_rows_once(_without(docs, near_duplicates.near_duplicates(docs).where("NOT kept")))
 
 
 def cut_repeated_phrases(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,6 +49,12 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it, numbered by ``copy`` from 1."""
-    copies = source_mixing.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_doc"), "copies")
-    return docs.join(copies, F.col("doc_id") == F.col("_doc")).select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    """Each document as often as the mix of sources takes it, numbered by ``copy`` from 1.
+
+    Rows that share a doc_id, or have none, are taken equally often.  A column ``copy`` of the
+    documents is replaced.
+    """
+    docs = docs.drop("copy")
+    copies = source_mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_doc")).agg(F.max("copies").cast("int").alias("_copies"))
+    taken = docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_doc")))
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))

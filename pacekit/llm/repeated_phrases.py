@@ -10,7 +10,8 @@ survives once, in the first document that has it.
 3. All stretches of the shard stream through the automaton, which locates every occurrence.
 4. The spans go back to the documents, whose whole texts are then cut.
 
-Rows with a NULL doc_id or text and texts without words come back unchanged.  Input columns
+Words are told apart by 64-bit hashes.  Rows with a NULL doc_id or text and texts without words come
+back unchanged; of rows that share a doc_id, each loses the words at the places found in any.  Input columns
 other than doc_id and text pass through; ``n_words`` and ``n_removed`` of the input are replaced.
 """
 
@@ -28,9 +29,9 @@ from pacekit.llm.passages import PassageUnits, repeated_texts, spans_by_document
 from pacekit.llm.steps import read_table, store
 
 PHRASE_WORDS = 13
-#: Four bytes for each word of a shard.  An automaton looks for a word among all that can follow, and
+#: Eight bytes for each word of a shard.  An automaton looks for a word among all that can follow, and
 #: any word can begin a phrase, so small automata are much faster than large ones.
-SHARD_BYTES = 240_000
+SHARD_BYTES = 480_000
 
 
 def _as_characters(numbers: np.ndarray) -> str:
@@ -49,12 +50,14 @@ def phrase_automaton(words: str, starts: np.ndarray, first_docs: np.ndarray, len
     return automaton
 
 
-def _locate(length: int):
+def _locate(units: PassageUnits):
+    length = units.length
+
     def locate(table: pa.Table) -> pa.Table:
         column = table.column("units").combine_chunks()
         data, offsets = A.text_buffers(column)
-        codes = np.frombuffer(data[offsets[0] : offsets[-1]].tobytes(), dtype=np.uint32)
-        offsets = (offsets - offsets[0]) // 4
+        codes = np.frombuffer(data[offsets[0] : offsets[-1]].tobytes(), dtype=np.uint64)
+        offsets = (offsets - offsets[0]) // units.width
         low, high, segment = (table.column(c).to_numpy() for c in ("first_doc", "last_doc", "segment"))
         # confirm: phrases that stand in two documents, each with its first
         at = np.flatnonzero(A.window_fits(offsets, length))
@@ -92,7 +95,7 @@ def repeated_phrase_spans(docs: DataFrame, length: int = PHRASE_WORDS) -> DataFr
     """(doc_id, starts, ends): spans of words, counted from 0, that an earlier document has."""
     units = PassageUnits("words", length, anchor=max(1, length // 2))
     places, shards = repeated_texts(docs, units, True, SHARD_BYTES, "phrase")
-    found = shards.groupBy("shard").applyInArrow(_locate(length), "segment long, from_unit int, to_unit int, first_doc long")
+    found = shards.groupBy("shard").applyInArrow(_locate(units), "segment long, from_unit int, to_unit int, first_doc long")
     spans = (
         places.join(found, "segment")
         .where("first_doc < doc_id")

@@ -7,7 +7,7 @@ weights at exactly zero, so the model is a short list that every task can hold.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, and A-Z counts as a-z.  Texts
 are read whole.  NULL and empty texts get the score that the intercept gives.  Rows without a
-label do not train.
+label do not train; without a toxic example all texts get the same low score.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from pacekit.llm.steps import read_table
 
 BUCKETS = 1 << 20
 TOXIC_FROM = 0.3
+#: The score of all texts if no labelled document is toxic.
+RARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,9 @@ def _train(settings: Training):
 def train_toxicity(labelled: DataFrame, settings: Training = Training()) -> tuple[np.ndarray, np.ndarray]:
     """Buckets and their weights, learned from rows (doc_id, text, toxic)."""
     rows = labelled.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic").where("toxic IS NOT NULL")
-    total = rows.count()
+    total, toxic = rows.agg(F.count("*"), F.count_if(F.col("toxic") != 0)).first()
+    if not toxic:  # nothing tells toxic texts from others; the intercept says that they are rare
+        return np.array([BUCKETS]), np.array([np.log(RARE / (1 - RARE))])
     share = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * min(1.0, settings.rows / max(total, 1)))
     model = rows.where(share).withColumn("all", F.lit(0)).groupBy("all").applyInArrow(_train(settings), "bucket long, weight double").toPandas()
     model = model.sort_values("bucket")
