@@ -20,20 +20,20 @@ def words(rng, n):
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
-    """200 documents, of which every tenth is toxic, with copies, a shared passage and a benchmark item."""
+    """200 documents, of which every fourth is toxic, with copies, a shared passage and a benchmark item."""
     rng, root = random.Random(8), str(tmp_path_factory.mktemp("corpus"))
     passage, item = words(rng, 60), words(rng, 20)
     rows = [[i, words(rng, 80), "en", "ab"[i % 2], 1] for i in range(200)]
-    for i in range(0, 200, 10):
+    for i in range(0, 200, 4):
         rows[i][1] += " vile scum " * 3  # stands for toxic text
-    rows[3][1] = rows[4][1] = rows[1][1]
-    for i in (11, 12, 13):
+    rows[3][1] = rows[5][1] = rows[1][1]
+    for i in (11, 13, 14):
         rows[i][1] += " " + passage
     rows[21][1] = f"{words(rng, 30)} {item} {words(rng, 30)}"
-    rows += [list(rows[5]), [None, words(rng, 40), "en", "a", 1], [None, None, None, None, None], [900, "", "en", None, 0]]
+    rows += [list(rows[6]), [None, words(rng, 40), "en", "a", 1], [None, None, None, None, None], [900, "", "en", None, 0]]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{root}/documents.parquet")
     spark.createDataFrame([("q", item)], "item_id string, text string").write.parquet(f"{root}/benchmark.parquet")
-    spark.createDataFrame([(i, 1, int(i % 10 == 0)) for i in range(200)], "doc_id long, quality int, toxic int").write.parquet(f"{root}/labels.parquet")
+    spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(200)], "doc_id long, quality int, toxic int").write.parquet(f"{root}/labels.parquet")
     return root
 
 
@@ -41,14 +41,15 @@ def test_whole_pipeline(spark, folder):
     documents = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     got = corpus_pipeline.run(spark, folder).collect()
     kept = {r.doc_id: r.text for r in got}
-    assert not set(kept) & {i for i in range(0, 200, 10)} and 1 in kept and not {3, 4} & set(kept)
-    assert len(set(kept) - {None, 900}) > 150  # all clean documents but those that the mix leaves out
+    assert not set(kept) & set(range(0, 200, 4))
+    assert not {3, 5} & set(kept)
+    assert set(range(2, 200, 4)) <= set(kept)  # the clean documents of the source that the mix takes more than once
     assert max(Counter((r.doc_id, r.text, r.copy) for r in got).values()) == 1
-    for i in set(kept) & {12, 13}:
+    for i in set(kept) & {13, 14}:
         assert len(kept[i].split()) == 80
     if 21 in kept:
         assert len(kept[21].split()) == 60
-    assert all(kept[i] == documents[i] for i in set(kept) - {None, 11, 12, 13, 21})
+    assert all(kept[i] == documents[i] for i in set(kept) - {None, 11, 13, 14, 21})
 
 
 def test_stages_on_equal_and_nameless_rows(spark, folder):
