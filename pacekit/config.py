@@ -118,6 +118,10 @@ class JobConfig:
     alert_hours: int = 2
     # Days whose pacing table is computed again, counted back from the panel's last.
     replay_days: int = 30
+    # A projection is reliable from the hour on whose mean error stays below so many percent.
+    reliable_percent: float = 20.0
+    # Past days that are shown beside today because they began like it.
+    similar_days: int = 5
     # Each day's panel is extracted at this hour of the next day.
     extraction_hour: int = 6
     # Days for which staff is planned.

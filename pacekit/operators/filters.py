@@ -38,14 +38,9 @@ def normalise_text(c: Column) -> Column:
     return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
-def excluded_texts(agents: DataFrame, rules: DataFrame) -> DataFrame:
-    """Distinct (field, text) pairs of agent names and logins that an active rule matches.
-
-    ``equals`` rules are an equi-join on the whole text.  ``prefix`` rules are an equi-join
-    on the text's beginnings of the lengths that such rules have, so no rule is ever compared
-    with every agent.
-    """
-    texts = (
+def agent_texts(agents: DataFrame) -> DataFrame:
+    """Distinct (field, text) pairs of agent names and logins, normalised; NULL texts are left out."""
+    return (
         agents.select(
             F.explode(
                 F.array(
@@ -58,24 +53,33 @@ def excluded_texts(agents: DataFrame, rules: DataFrame) -> DataFrame:
         .where(F.col("text").isNotNull())
         .distinct()
     )
-    active = rules.where(F.col("active")).select("field", "match", "pattern")
-    equals = active.where(F.col("match") == "equals").select(
-        "field", F.col("pattern").alias("text")
-    )
-    prefixes = active.where(F.col("match") == "prefix").select(
-        "field", F.col("pattern").alias("prefix")
-    )
-    by_equals = texts.join(equals, ["field", "text"], "left_semi")
+
+
+def rule_matches(texts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Distinct (field, text, rule_id): every text with each rule that matches it, active or not.
+
+    ``equals`` rules are an equi-join on the whole text.  ``prefix`` rules are an equi-join
+    on the text's beginnings of the lengths that such rules have, so no rule is ever compared
+    with every agent.
+    """
+    equals = rules.where(F.col("match") == "equals").select("rule_id", "field", F.col("pattern").alias("text"))
+    prefixes = rules.where(F.col("match") == "prefix").select("rule_id", "field", F.col("pattern").alias("prefix"))
+    by_equals = texts.join(equals, ["field", "text"]).select("field", "text", "rule_id")
     lengths = prefixes.agg(F.collect_set(F.length("prefix"))).scalar()
     by_prefix = (
         texts.withColumn("n", F.explode(lengths))
         .withColumn("prefix", F.substring("text", 1, F.col("n")))
-        .join(prefixes, ["field", "prefix"], "left_semi")
-        .select("field", "text")
+        .join(prefixes, ["field", "prefix"])
+        .select("field", "text", "rule_id")
     )
     return by_equals.unionByName(by_prefix).distinct()
 
 
+def excluded_texts(agents: DataFrame, rules: DataFrame) -> DataFrame:
+    """Distinct (field, text) pairs of agent names and logins that an active rule matches."""
+    return rule_matches(agent_texts(agents), rules.where(F.col("active"))).select("field", "text").distinct()
+
+
 def kept_agent_rows(agents: DataFrame, rules: DataFrame) -> DataFrame:
     """Agents rows that are people: name and login present and matched by no active rule."""
     hits = excluded_texts(agents, rules)
@@ -104,6 +108,16 @@ def kept_agent_keys(agents: DataFrame, rules: DataFrame) -> DataFrame:
     return kept_agent_rows(agents, rules).select("source", "agent_id").distinct()
 
 
+def countable_agreements(agreements: DataFrame, cfg: C.PanelConfig = C.DEFAULT_PANEL, window: bool = True) -> DataFrame:
+    """Agreement rows that count if their agent does: valid, in the window, in working hours."""
+    rows = agreements
+    if window:
+        rows = filter_date_window(rows, "issued_at", cfg.start, cfg.end)
+    rows = filter_valid_agreements(rows, cfg.statuses, cfg.installment)
+    rows = filter_business_hours(rows, "issued_at", cfg.first_hour, cfg.last_hour)
+    return rows.where(F.col("agent_id").isNotNull())
+
+
 def counted_agreements(
     agreements: DataFrame,
     agents: DataFrame,
@@ -117,12 +131,7 @@ def counted_agreements(
     database, and one kept agents row is enough.  Runtime statistics let AQE broadcast the
     kept keys when they are small and fall back to a shuffle join when they are not.
     """
-    rows = agreements
-    if window:
-        rows = filter_date_window(rows, "issued_at", cfg.start, cfg.end)
-    rows = filter_valid_agreements(rows, cfg.statuses, cfg.installment)
-    rows = filter_business_hours(rows, "issued_at", cfg.first_hour, cfg.last_hour)
-    rows = rows.where(F.col("agent_id").isNotNull())
+    rows = countable_agreements(agreements, cfg, window)
     return rows.join(kept_agent_keys(agents, rules), ["source", "agent_id"], "left_semi")
 
 

@@ -2,8 +2,9 @@
 
 A lookup is a small DataFrame keyed by hour and optionally regime and weekday.  Its size is
 bounded by the key domain (12 hours x 3 regimes x 5 weekdays per level), not by the data, so
-joining it to the rows it serves is broadcast-safe.  Medians are exact (``median`` keeps one
-counter per distinct value in each group, merged map-side), never approximate.
+joining it to the rows it serves is broadcast-safe.  Medians are exact, never approximate: those of
+counts keep one counter for each different count, merged map-side; those of shares, which may all
+differ, are selected without gathering an hour's shares in one task.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacekit.functions.columns import regime_merge
+from pacekit.operators.medians import selected_medians
 
 
 def median_band_lookup(train: DataFrame, band: str = "band_count", by: Sequence[str] = ()) -> DataFrame:
@@ -39,34 +41,23 @@ def median_band_lookup(train: DataFrame, band: str = "band_count", by: Sequence[
 
 
 def median_share_lookup(train: DataFrame, share: str = "cum_share") -> DataFrame:
-    """Exact unrounded median share under four key sets, in one pass with grouping sets.
+    """Exact unrounded median share under four key sets.
 
     Levels: hour_regime (hour, regime), hour_merged (hour, merged regime, written in the
-    regime column), hour_regime_weekday (hour, regime, weekday) and hour (hour).
+    regime column), hour_regime_weekday (hour, regime, weekday) and hour (hour).  Rows are first
+    reduced to counts of equal shares, which all four levels add up.
     """
-    rows = train.where(F.col(share).isNotNull()).withColumn("merged", regime_merge(F.col("regime")))
-    grouped = rows.groupingSets(
-        [["hour", "regime"], ["hour", "merged"], ["hour", "regime", "weekday"], ["hour"]],
-        "hour",
-        "regime",
-        "merged",
-        "weekday",
-    ).agg(F.median(share).alias("share"), F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_g"))
-    # grouping_id bits, high to low: hour, regime, merged, weekday (1 = rolled up).
-    level = (
-        F.when(F.col("_g") == 3, "hour_regime")
-        .when(F.col("_g") == 5, "hour_merged")
-        .when(F.col("_g") == 2, "hour_regime_weekday")
-        .when(F.col("_g") == 7, "hour")
-    )
-    return grouped.select(
-        level.alias("level"),
-        "hour",
-        F.when(F.col("_g") == 5, F.col("merged")).when(F.col("_g").isin(3, 2), F.col("regime")).alias("regime"),
-        F.when(F.col("_g") == 2, F.col("weekday")).alias("weekday"),
-        "share",
-        "n",
+    none = F.lit(None)
+    cell = lambda level, regime=none, weekday=none: F.struct(
+        F.lit(level).alias("level"), F.col("hour"), regime.cast("string").alias("regime"), weekday.cast("int").alias("weekday")
     )
+    regime, weekday = F.col("regime"), F.col("weekday")
+    cells = [cell("hour_regime", regime), cell("hour_merged", regime_merge(regime)), cell("hour_regime_weekday", regime, weekday), cell("hour")]
+    shares = train.where(F.col(share).isNotNull()).groupBy("hour", "regime", "weekday", F.col(share).alias("share")).agg(F.count("*").alias("n"))
+    shares = shares.select(F.explode(F.array(*cells)).alias("cell"), "share", "n").select("cell.*", "share", "n")
+    keys = ["level", "hour", "regime", "weekday"]
+    counts = shares.groupBy(*keys, "share").agg(F.sum("n").alias("n"))
+    return selected_medians(counts, keys, "share").select(*keys, F.col("median").alias("share"), "n")
 
 
 def level_cells(lookup: DataFrame, level: str, keys: Sequence[str], value: str, prefix: str) -> DataFrame:

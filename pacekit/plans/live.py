@@ -18,6 +18,7 @@ from pacekit.functions.columns import cumulative_share, date_literal, regime_lab
 from pacekit.operators.calendar import active_sources
 from pacekit.operators.filters import counted_agreements
 from pacekit.operators.lookups import median_band_lookup, predict_band_median
+from pacekit.operators.medians import selected_medians
 from pacekit.operators.windows import band_from_cumulative
 from pacekit.plans.panel import build_panel, read_panel
 from pacekit.session import materialize, run_folder
@@ -133,7 +134,8 @@ def pace_alerts(bands: DataFrame, delta: int = C.DEFAULT_JOB.alert_delta, hours:
 
 def share_cells(history: DataFrame) -> DataFrame:
     """Exact median cum_share per (hour, regime), sources pooled, zeros included."""
-    return history.where(F.col("cum_share").isNotNull()).groupBy("hour", "regime").agg(F.median("cum_share").alias("share"))
+    counts = history.where(F.col("cum_share").isNotNull()).groupBy("hour", "regime", "cum_share").agg(F.count("*").alias("n"))
+    return selected_medians(counts, ["hour", "regime"], "cum_share").select("hour", "regime", F.col("median").alias("share"))
 
 
 def live_projection(
