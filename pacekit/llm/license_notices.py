@@ -11,6 +11,7 @@ texts are empty.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -49,29 +50,33 @@ class Notice:
         self._pattern = regex.compile(rb"(?b)(?<![^ ])(?:" + regex.escape(self.text) + rb"){e<=%d}(?![^ ])" % self.errors)
 
     def find(self, words: bytes) -> list[tuple[int, int, int]]:
-        """(begin, end, errors) of every place in ``words``, which are joined by single blanks."""
-        found: dict[int, tuple[int, int, int]] = {}
-        for offset, piece in self.pieces:
-            at = words.find(piece)
-            while at >= 0:
-                begin = max(0, at - offset - self.errors - 1)
-                if not any(a <= at < b for a, b, _ in found.values()):
-                    match = self._pattern.search(words, begin, min(len(words), at - offset + len(self.text) + self.errors + 1))
-                    if match:
-                        found[match.start()] = (*match.span(), sum(match.fuzzy_counts))
-                at = words.find(piece, at + 1)
-        return sorted(found.values())
+        """(begin, end, errors) of places in ``words``, which are joined by single blanks; they don't overlap."""
+        seeds = sorted({at - offset for offset, piece in self.pieces for at in _occurrences(words, piece)})
+        found, free = [], 0
+        for start in seeds:
+            begin, end = max(free, start - self.errors), min(len(words), start + len(self.text) + self.errors)
+            if end - begin < len(self.text) - self.errors:  # the last match took this place
+                continue
+            # one more character shows whether the last word ends there
+            match = self._pattern.search(words, begin, min(len(words), end + 1))
+            if match and (match.end() == len(words) or words[match.end()] == 0x20):
+                found.append((*match.span(), sum(match.fuzzy_counts)))
+                free = match.end()
+        return found
+
+
+def _occurrences(words: bytes, part: bytes) -> list[int]:
+    found, at = [], words.find(part)
+    while at >= 0:
+        found.append(at)
+        at = words.find(part, at + 1)
+    return found
 
 
 def _places(words: bytes, phrase: bytes) -> list[int]:
-    """Numbers of the words at which a phrase starts; both are joined by single blanks."""
-    found, at = [], words.find(phrase)
-    while at >= 0:
-        end = at + len(phrase)
-        if (at == 0 or words[at - 1] == 0x20) and (end == len(words) or words[end] == 0x20):
-            found.append(words.count(b" ", 0, at))
-        at = words.find(phrase, at + 1)
-    return found
+    """Where a phrase stands as whole words; both are joined by single blanks."""
+    ends = lambda at: at == len(words) or words[at] == 0x20
+    return [at for at in _occurrences(words, phrase) if (at == 0 or words[at - 1] == 0x20) and ends(at + len(phrase))]
 
 
 def _scan(phrases: dict[str, str], notices: dict[str, str]):
@@ -84,12 +89,14 @@ def _scan(phrases: dict[str, str], notices: dict[str, str]):
             for i in range(len(batch)):
                 found = data[offsets[i] : offsets[i + 1]].tobytes().translate(_WORDS_ONLY).split()
                 words = b" ".join(found)
-                places = [(at, label, at + p.count(b" ") + 1) for p, label in exact for at in _places(words, p)]
+                blanks = np.flatnonzero(np.frombuffer(words, np.uint8) == 0x20)
+                word = lambda at: int(np.searchsorted(blanks, at))  # the number of the word at a place
+                base = [{"label": label, "first_word": word(at)} for p, label in exact for at in _places(words, p)]
                 near = [
-                    {"label": n.label, "first_word": words.count(b" ", 0, a), "last_word": words.count(b" ", 0, b), "errors": e, "alike": 1 - e / len(n.text)}
+                    {"label": n.label, "first_word": word(a), "last_word": word(b), "errors": e, "alike": 1 - e / len(n.text)}
                     for n in fuzzy for a, b, e in n.find(words)
                 ]
-                out.append({"n_words": len(found), "base": [{"label": x, "first_word": a} for a, x, _ in places], "notices": near})
+                out.append({"n_words": len(found), "base": base, "notices": near})
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array([x[k] for x in out], t) for k, t in _TYPES.items())], ["doc_id", *_TYPES])
 
     return scan

@@ -3,8 +3,8 @@
 Every document gets shares of symbols, repeated lines and repeated phrases, and its mean word
 length.  What is usual differs between languages and sources, so quantile sketches are kept for
 each pair of them; sketches merge, so no group is gathered anywhere, and a language's own sketch
-is the merger of its sources' (small groups use it).  A document fails if a share lies far above
-what its group has.
+is the merger of its sources'.  A document fails if a share lies above a high quantile of its
+group.  The fewer documents a group has, the more its limits are drawn towards its language's.
 
 Words end at blanks.  NULL texts have no words.  NULL languages and sources are groups of their own.
 """
@@ -21,12 +21,14 @@ from pacekit.llm.steps import read_table, store
 
 REPEAT_WORDS = 5
 LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
-#: Groups with fewer documents use the limits of their language.
-LEAST_DOCUMENTS = 200
-#: A limit lies so many times the distance of the quartiles above the upper one,
-SPREADS = 6.0
-#: and at least this far above the median.
-SLACK = {"symbol_share": 0.1, "line_share": 0.3, "repeat_share": 0.15, "word_length": 6.0}
+#: A limit is this quantile of the documents that are not too short or repetitive anyway,
+QUANTILE = 0.99
+#: or this much, where nearly all documents have nothing of the kind.
+LEAST_LIMITS = {"symbol_share": 0.01, "line_share": 0.01, "repeat_share": 0.01, "word_length": 1.0}
+#: Documents' worth of its language's limit that each group is given.
+PRIOR_DOCUMENTS = 1_000
+#: Size of a sketch; ranks are right to about 0.2 percent.
+SKETCH = 2_000
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
@@ -90,37 +92,37 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
-def _limits(sketches: dict[str, Column]) -> list[Column]:
-    """Per rule, the limit that a sketch gives."""
-    out = []
-    for rule, sketch in sketches.items():
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
-        out.append(F.greatest(high + SPREADS * (high - low), middle + SLACK[rule]).alias(rule))
-    return out
+def base_failed() -> Column:
+    """Too short, or repetitive by any standard."""
+    return (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
 
 
 def adaptive_limits(measured: DataFrame) -> DataFrame:
-    """(lang, source, limits): the most that each share may be in a language and source."""
-    groups = measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(rule).alias(rule) for rule in SLACK])
-    groups = store(groups, "quality_sketches")
-    languages = groups.groupBy(F.col("lang").alias("_lang")).agg(*[F.kll_merge_agg_double(rule).alias(f"all_{rule}") for rule in SLACK])
-    chosen = {rule: F.when(F.col("n") >= LEAST_DOCUMENTS, F.col(rule)).otherwise(F.col(f"all_{rule}")) for rule in SLACK}
-    return groups.join(languages, F.col("lang").eqNullSafe(F.col("_lang"))).select("lang", "source", F.struct(*_limits(chosen)).alias("limits"))
+    """(lang, source, limits): the most that each share may be in a language and source.
+
+    Groups in which every document is too short or repetitive have no row.
+    """
+    sketches = [F.kll_sketch_agg_double(rule, F.lit(SKETCH)).alias(rule) for rule in LEAST_LIMITS]
+    groups = store(measured.where(~base_failed()).groupBy("lang", "source").agg(F.count("*").alias("n"), *sketches), "quality_sketches")
+    languages = groups.groupBy(F.col("lang").alias("_lang")).agg(*[F.kll_merge_agg_double(rule, F.lit(SKETCH)).alias(f"all_{rule}") for rule in LEAST_LIMITS])
+    high = lambda sketch: F.kll_sketch_get_quantile_double(sketch, F.lit(QUANTILE))
+    drawn = lambda rule: (F.col("n") * high(rule) + PRIOR_DOCUMENTS * high(f"all_{rule}")) / (F.col("n") + PRIOR_DOCUMENTS)
+    limits = F.struct(*[F.greatest(drawn(rule), F.lit(least)).alias(rule) for rule, least in LEAST_LIMITS.items()])
+    return groups.join(languages, F.col("lang").eqNullSafe(F.col("_lang"))).select("lang", "source", limits.alias("limits"))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """Every row's counts and shares, base_failed (too short or repetitive anywhere) and kept."""
     measured = store(measure(docs), "quality_counts")
     limits = adaptive_limits(measured).withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     usual = F.lit(True)
-    for rule in SLACK:
+    for rule in LEAST_LIMITS:
         usual = usual & (F.col(rule) <= F.col(f"limits.{rule}"))
     return (
         measured.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
         .drop("_lang", "_source")
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & F.coalesce(usual, F.lit(True)))
+        .withColumn("base_failed", base_failed())
+        .withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(True)))
     )
 
 

@@ -26,7 +26,7 @@ CEILING = 3
 STEPS = 16_384
 #: Documents of one source and size that are numbered together.
 CELL_ROWS = 10_000
-NEWTON_ROUNDS, STEPS_PER_ROUND, TOLERANCE = 15, 3, 1e-7
+NEWTON_ROUNDS, STEPS_PER_ROUND, TOLERANCE = 40, 3, 1e-7
 
 _EXACT = "decimal(38,6)"
 
@@ -81,15 +81,17 @@ def _newton_step(state: DataFrame, counts: DataFrame, ceiling: int) -> DataFrame
     # the logarithm of the words is nearly a straight line in the multiplier
     moved = F.col("tilt") - F.log(F.col("got") / F.col("target")) * F.col("got") / F.col("slope")
     inside = (F.col("slope") > 0) & (moved > F.col("low_now")) & (moved < F.col("high_now"))
+    # sums are exact to a millionth of a word for each size, which shows in very small sources
+    error = F.abs(F.col("got") - F.col("target")) / (F.col("target") + 100)
     return (
         state.join(sums, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("low_now", low)
         .withColumn("high_now", high)
         .select(
             "source", "source_size", "target", "mean", F.col("low_now").alias("low"), F.col("high_now").alias("high"),
-            F.when(F.abs(F.col("got") / F.col("target") - 1) < TOLERANCE, F.col("tilt"))
+            F.when(error < TOLERANCE, F.col("tilt"))
             .when(inside, moved).otherwise((F.col("low_now") + F.col("high_now")) / 2).alias("tilt"),
-            F.abs(F.col("got") / F.col("target") - 1).alias("error"),
+            error.alias("error"),
         )
     )
 
@@ -121,6 +123,8 @@ def balanced_rates(counts: DataFrame, targets: DataFrame, ceiling: int = CEILING
         state = store(state, "mixing_multipliers")
         if (state.agg(F.max("error")).first()[0] or 0) < TOLERANCE:
             break
+    else:
+        raise RuntimeError("no multipliers found that give every source its target")
     rate = F.when(F.col("size") > 0, _rate(ceiling)).otherwise(1.0)
     return keyed.join(state, F.col("_source").eqNullSafe(F.col("source")), "left").select(
         F.col("_source").alias("source"), "size", "n", F.coalesce(rate, F.lit(1.0)).alias("rate")
@@ -128,27 +132,19 @@ def balanced_rates(counts: DataFrame, targets: DataFrame, ceiling: int = CEILING
 
 
 def whole_copies(rates: DataFrame) -> DataFrame:
-    """(source, size, copies, extra): documents of a size get ``copies``, ``extra`` of them one more.
+    """(source, size, n, copies, extra): documents of a size get ``copies``, ``extra`` of them one more.
 
-    The sizes of a source are settled from the largest down.  Each takes as many extra copies as
-    bring the words taken so far nearest to the words wanted so far, so what rounding a long
-    document leaves over or short is made up by shorter ones.  The list per source has one entry
-    for each different size.
+    The sizes of a source are settled from the largest down, so that the extra copies given so far
+    are always the wanted number, rounded.  What one size has too many or too few, the next ones
+    make up for with documents that are no longer, so a source's words end up within half of its longest
+    document of what the rates give.
     """
-    entry = F.struct((-F.col("size")).alias("order"), "size", "n", "steps")
-    start = F.struct(F.lit(0.0).alias("short"), F.array().cast("array<bigint>").alias("extra"))
-
-    def settle(state: Column, x: Column) -> Column:
-        part = x["steps"] % STEPS
-        short = state["short"] + x["n"] * part * x["size"] / STEPS
-        extra = F.when((part > 0) & (x["size"] > 0), F.greatest(F.lit(0), F.least(x["n"], F.round(short / x["size"]).cast("long")))).otherwise(F.lit(0))
-        extra = extra.cast("long")
-        return F.struct((short - extra * x["size"]).alias("short"), F.concat(state["extra"], F.array(extra)).alias("extra"))
-
-    listed = rates.groupBy("source").agg(F.array_sort(F.collect_list(entry)).alias("sizes"))
-    settled = listed.select("source", "sizes", F.aggregate("sizes", start, settle)["extra"].alias("extra"))
-    return settled.select("source", F.explode(F.arrays_zip("sizes", "extra")).alias("x")).select(
-        "source", "x.sizes.size", F.floor(F.col("x.sizes.steps") / STEPS).alias("copies"), "x.extra", "x.sizes.n"
+    down = Window.partitionBy("source").orderBy(F.col("size").desc())
+    wanted = F.sum(F.col("n") * (F.col("steps") % STEPS)).over(down)
+    given = F.floor((F.col("wanted") + STEPS // 2) / STEPS)
+    settled = rates.withColumn("wanted", wanted).withColumn("given", given)
+    return settled.select(
+        "source", "size", "n", F.floor(F.col("steps") / STEPS).alias("copies"), (F.col("given") - F.coalesce(F.lag("given").over(down), F.lit(0))).alias("extra")
     )
 
 
@@ -169,16 +165,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, ceiling: in
         ),
         "mixing_copies",
     )
-    # Which documents of a size get the extra copies: the first ones, counted through its cells.
-    placed = sizes.join(copies, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))).withColumn(
-        "cell", F.pmod(F.xxhash64("doc_id"), F.col("cells"))
-    )
+    # The first documents of a size get the extra copies, in an order that is as good as random.  Large
+    # groups are numbered in cells, each a part of that order.
+    placed = sizes.join(copies, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
+    placed = placed.withColumn("order", F.shiftrightunsigned(F.xxhash64("doc_id"), 32)).withColumn("cell", F.shiftright(F.col("order") * F.col("cells"), 32))
     many = placed.where("cells > 1").groupBy("_source", "_size", "cell").agg(F.count("*").alias("rows"))
     before = many.select(
         F.col("_source").alias("_s"), F.col("_size").alias("_n"), F.col("cell").alias("_c"),
         (F.sum("rows").over(Window.partitionBy("_source", "_size").orderBy("cell")) - F.col("rows")).alias("before"),
     )
-    number = F.row_number().over(Window.partitionBy("_source", "_size", "cell").orderBy("doc_id"))
+    number = F.row_number().over(Window.partitionBy("_source", "_size", "cell").orderBy("order", "doc_id"))
     here = F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_size") == F.col("_n")) & (F.col("cell") == F.col("_c"))
     return (
         placed.withColumn("number", number)

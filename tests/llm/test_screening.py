@@ -38,7 +38,43 @@ def test_license_notices(spark):
     assert base == {0: [], 1: [], 2: [("mit", 3)], 3: [], 4: [("cc-by", 0), ("cc-by", 2), ("cc-by", 4)], 5: [], 6: [], 7: [], 8: [("gpl", 5), ("apache", 1)]}
     near = got[6].notices[0]
     assert (near.label, near.first_word, near.errors) == ("apache", 0, 1)
-    assert [x.label for x in got[7].notices] == ["reserved"] or not got[7].notices
+    assert got[7].notices == []  # two letters exchanged are two errors, and this short notice may have one
+
+
+def _fewest_errors(notice: str, words: str) -> int:
+    """Fewest edits that turn the notice into some run of whole words."""
+    row = [0]
+    for at in range(len(words)):
+        row.append(0 if words[at] == " " else row[-1] + 1)
+    for i, letter in enumerate(notice, 1):
+        last, row = row, [row[0] + 1]
+        for j, other in enumerate(words, 1):
+            row.append(min(last[j - 1] + (letter != other), last[j] + 1, row[-1] + 1))
+    return min(n for at, n in enumerate(row) if at == len(words) or words[at] == " ")
+
+
+def test_notices_with_errors_against_all_alignments():
+    # Made up: notices with random edits between other words.
+    rng = random.Random(4)
+    notice = license_notices.Notice("licensed under the mit license", "mit")
+    hits = 0
+    for _ in range(400):
+        text = list("licensed under the mit license")
+        for _ in range(rng.randrange(6)):
+            at = rng.randrange(len(text))
+            text[at : at + rng.randrange(2)] = rng.choice(["", "x", "e", "e"])
+        words = " ".join(["is licensed"] * rng.randrange(3) + ["".join(text)] + ["the license"] * rng.randrange(3))
+        words = " ".join(words.split())
+        found = notice.find(words.encode())
+        hits += bool(found)
+        assert bool(found) == (_fewest_errors("licensed under the mit license", words) <= notice.errors), words
+        assert all(_fewest_errors("licensed under the mit license", words[a:b]) <= e for a, b, e in found)
+    assert 100 < hits < 400
+
+
+def test_license_scan_of_a_long_text_takes_time_in_proportion():
+    notice = license_notices.Notice("licensed under the mit license", "mit")
+    assert len(notice.find(b" ".join([b"licensed under the mit license"] * 50_000))) == 50_000
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -60,6 +96,23 @@ def test_quality_counts(spark, seed):
         assert r.base_failed == (len(words) < 10 or 100 * len(again) > 20 * len(words)) and not (r.base_failed and r.kept)
 
 
+def test_quality_limits_are_quantiles(spark):
+    rng = random.Random(8)
+    # Made up: source b usually has far more symbols than a.
+    text = lambda most: " ".join(f"w{rng.randrange(10**6)}" + "#" * rng.randrange(most) for _ in range(60))
+    rows = [(i, text(3 if i % 5 else 9), "en", "a" if i % 5 else "b") for i in range(1500)] + [(9000, "too short", "xx", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = quality_rules.quality_verdicts(docs).collect()
+    usual = {s: sorted(r.symbol_share for r in got if r.source == s) for s in "ab"}
+    high = lambda values: values[math.ceil(0.99 * len(values)) - 1]
+    everywhere = high(sorted(usual["a"] + usual["b"]))
+    for source, values in usual.items():
+        limit = (len(values) * high(values) + 1000 * everywhere) / (len(values) + 1000)
+        assert [r.limits.symbol_share for r in got if r.source == source] == pytest.approx([limit] * len(values))
+        assert all(r.kept <= (r.symbol_share <= limit) for r in got if r.source == source)
+    assert sum(r.kept for r in got) > 1400
+
+
 def test_perplexity_tells_prose_from_noise(spark):
     rng = random.Random(3)
     prose = lambda: " ".join(rng.choice(["the", "river", "runs", "down", "to", "sea", "and", "back"]) for _ in range(60))
