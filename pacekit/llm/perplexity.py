@@ -5,9 +5,11 @@ alike for every language and script.  It has an entry for each different run of
 trusted text, so it grows with the corpus and no task or driver ever holds all of it:
 
 1. Documents are packed into chunks, each with the different runs in it and how often trusted
-   documents have them.  Counts and the totals of their contexts are added up and joined in Spark.
-2. The runs of all chunks are joined with the model, and each chunk gets back the answers for its
-   own runs only.  A document's perplexity comes from all of its text.
+   documents have them.  A run's shard follows from the two bytes before its last one.  All runs and
+   contexts of three bytes or more that bear on its probability have the same two bytes, so each
+   shard is a model of its own, but for the shortest runs, of which there are at most 65,536.
+2. Each chunk's runs go to their shards once, and one number for each comes back, in the order in
+   which the chunk lists them.  A document's perplexity comes from all of its text.
 
 A fifth of the trusted documents does not train the model, since a text that did surprises it less
 than an equally good one that did not.  They show what is usual: a document is kept unless its
@@ -36,6 +38,10 @@ LEAST_MARGIN = 0.5
 PRIOR_BYTES = 100
 #: Text that is packed into one chunk; a longer document is a chunk of its own.
 CHUNK_BYTES = 32_000_000
+#: Parts of the model.
+SHARDS = 512
+#: Chunks that one task looks up in a shard; more of them are dealt to several tasks, each with the shard's model.
+CHUNKS_PER_LOOKUP = 2_000
 
 
 def _grams(column: pa.Array):
@@ -81,6 +87,25 @@ def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers by their differences, which are small in sorted lists."""
+    return zstandard.compress(np.diff(values, prepend=0).tobytes())
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.decompress(data), np.int64))
+
+
+def _by_shard(grams: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """One list with the packed grams and counts of every shard."""
+    shard = A.scramble((grams >> 8 & 0xFFFF).astype(np.uint64)) % np.uint64(SHARDS)
+    order = np.argsort(shard, kind="stable")
+    ends = np.searchsorted(shard[order], np.arange(SHARDS + 1, dtype=np.uint64))
+    parts = [order[a:b] for a, b in zip(ends, ends[1:])]
+    columns = [pa.array([_packed(values[part]) for part in parts], pa.binary()) for values in (grams, counts)]
+    return _one_list(pa.StructArray.from_arrays(columns, ["grams", "counts"]))
+
+
 def held_back(doc_id: Column) -> Column:
     """A fixed fifth of all ids, on which limits are measured."""
     return F.coalesce(F.pmod(F.xxhash64(doc_id, F.lit("limits")), F.lit(5)) == 0, F.lit(False))
@@ -97,75 +122,155 @@ def _pack(chunk_bytes: int):
                     [rows.column("doc_id"), rows.column("lang"), rows.column("trusted"), pa.array(np.diff(offsets))], ["doc_id", "lang", "trusted", "n_bytes"]
                 )
                 text = pa.array([zstandard.compress(data.tobytes())], pa.binary())
-                yield pa.RecordBatch.from_arrays([_one_list(docs), text, _one_list(pa.array(grams)), _one_list(pa.array(counts))], ["docs", "packed", "grams", "counts"])
+                yield pa.RecordBatch.from_arrays([_one_list(docs), text, _by_shard(grams, counts)], ["docs", "packed", "parts"])
 
     return pack
 
 
 _DOCS = "array<struct<doc_id: long, lang: string, trusted: boolean, n_bytes: long>>"
+_PARTS = "array<struct<grams: binary, counts: binary>>"
 
 
-def _last(size: int) -> Column:
-    """The last ``size`` bytes of a gram."""
-    return F.col("gram").bitwiseAND(F.lit((1 << (8 * size)) - 1))
+def _shorter(grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The last ``size`` bytes of all grams, and how many different bytes stand before each."""
+    return np.unique(grams & ((1 << 8 * size) - 1), return_counts=True)
 
 
-def kneser_ney(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The model, from how often (gram, n) each run of ORDER bytes stands in trusted text.
+def _counts_of_counts(counts: np.ndarray) -> list[int]:
+    """How many runs were counted once, twice, three and four times."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
 
-    (size, gram, own): the discounted share that the last of ``size`` bytes has after the others.
-    (size, context, left): the share that the bytes before it leave to shorter runs.
-    """
-    level, levels = counts, counts.withColumn("size", F.lit(ORDER))
-    for size in range(ORDER - 1, 0, -1):  # shorter runs count by how many different bytes stand before them
-        level = level.groupBy(_last(size).alias("gram")).agg(F.count("*").alias("n"))
-        levels = levels.unionByName(level.withColumn("size", F.lit(size)))
-    levels = store(levels, "gram_counts")
-
-    of = levels.groupBy("size").agg(*[F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)])
-    ratio = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0))
-    y = ratio(F.col("n1"), F.col("n1") + 2 * F.col("n2"))
-    steps = [k - (k + 1) * y * ratio(F.col(f"n{k + 1}"), F.col(f"n{k}")) for k in (1, 2, 3)]
+
+def _discounts(n: list[int]) -> np.ndarray:
+    """What is taken from runs counted once, twice and more often, from ``_counts_of_counts``."""
+    y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.0
+    steps = [k - (k + 1) * y * (n[k] / n[k - 1] if n[k - 1] else 0.0) for k in (1, 2, 3)]
     # every context has to leave something to shorter runs
-    steps = [F.when(step > 0, step).otherwise(k / 2) for k, step in enumerate(steps, 1)]
-    discounts = F.broadcast(of.select("size", F.array(*steps).alias("discounts")))  # one row for each size
-    discounted = levels.join(discounts, "size").select(
-        "size", "gram", "n", F.shiftright("gram", 8).alias("context"), F.element_at("discounts", F.least("n", F.lit(3)).cast("int")).alias("discount")
-    )
-    totals = discounted.groupBy("size", "context").agg(F.sum("n").alias("total"), F.sum("discount").alias("left"))
-    entries = discounted.join(totals, ["size", "context"]).select("size", "gram", ((F.col("n") - F.col("discount")) / F.col("total")).alias("own"))
-    return store(entries, "gram_shares"), store(totals.select("size", "context", (F.col("left") / F.col("total")).alias("left")), "gram_contexts")
-
-
-def surprises(grams: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """(gram, surprise): minus the logarithm of each gram's probability, interpolated from short to long."""
-    entries, contexts = model
-    # up to two bytes there are at most 65,536 rows, which every task can hold
-    small = lambda table, size: F.broadcast(table) if size <= 2 else table
-    found = grams.select("gram", F.lit(1 / 256).alias("chance"))
-    for size in range(1, ORDER + 1):
-        own = entries.where(F.col("size") == size).select(F.col("gram").alias("_gram"), "own")
-        left = contexts.where(F.col("size") == size).select("context", "left")
-        found = (
-            found.join(small(own, size), _last(size) == F.col("_gram"), "left")
-            .join(small(left, size - 1), F.shiftright(_last(size), 8) == F.col("context"), "left")
-            # a context that trusted text lacks leaves everything to shorter ones
-            .select("gram", (F.coalesce("own", F.lit(0.0)) + F.coalesce("left", F.lit(1.0)) * F.col("chance")).alias("chance"))
+    return np.array([step if step > 0 else k / 2 for k, step in enumerate(steps, 1)])
+
+
+class Level:
+    """Kneser-Ney shares of runs of one size: each one's own, and what its context leaves to shorter runs."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, size: int):
+        discount = discounts[np.minimum(counts, 3) - 1]
+        self.grams, self.mask = grams, (1 << 8 * size) - 1
+        self.contexts, context = np.unique(grams >> 8, return_inverse=True)
+        total = np.bincount(context, counts, len(self.contexts))
+        self.own = (counts - discount) / total[context]
+        self.left = np.bincount(context, discount, len(self.contexts)) / total
+
+    def refine(self, grams: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """The last byte's chance after the bytes before it, from its chance after one byte less."""
+        find = lambda keys, values, wanted, other: np.where(
+            np.append(keys, -1)[at := np.searchsorted(keys, wanted)] == wanted, np.append(values, other)[at], other
         )
-    return found.select("gram", (-F.log("chance")).cast("float").alias("surprise"))
+        grams = grams & self.mask
+        # a context that trusted text lacks leaves everything to shorter ones
+        return find(self.grams, self.own, grams, 0.0) + find(self.contexts, self.left, grams >> 8, 1.0) * chance
+
+
+def _levels(grams: np.ndarray, counts: np.ndarray, smallest: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Runs and counts of each size; shorter runs count by how many different bytes stand before them."""
+    levels = {ORDER: (grams, counts)}
+    for size in range(ORDER - 1, smallest - 1, -1):
+        levels[size] = _shorter(levels[size + 1][0], size)
+    return levels
+
+
+def _add_up(batches):
+    """One row for each shard of the sorted input: its trusted runs, and what the discounts need."""
+
+    def row(shard, grams, counts):
+        levels = _levels(grams, counts, 3)
+        numbers = [_counts_of_counts(levels[size][1]) for size in (3, 4, 5)]
+        columns = [pa.array([shard], pa.int32()), pa.array([_packed(grams)]), pa.array([_packed(counts)]), _one_list(pa.array(levels[3][0])), _one_list(pa.array(sum(numbers, []), pa.int64()))]
+        return pa.RecordBatch.from_arrays(columns, ["shard", "grams", "counts", "short", "numbers"])
+
+    current, held = None, []
+    total = lambda: _sum_by_key(*(np.concatenate(x) for x in zip(*held)))
+    for batch in batches:
+        for shard, grams, counts in zip(*(batch.column(c).to_pylist() for c in ("shard", "grams", "counts"))):
+            if shard != current and held:
+                yield row(current, *total())
+                held = []
+            current = shard
+            grams, counts = _unpacked(grams), _unpacked(counts)
+            if counts.any():
+                held.append((grams[counts > 0], counts[counts > 0]))
+            if len(held) > 200:
+                held = [total()]
+    if held:
+        yield row(current, *total())
+
+
+def _after_one_byte(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The chance of each last byte after each byte before it, from the runs of two bytes."""
+    every = np.arange(1 << 16)
+    chance = np.full(len(every), 1 / 256)
+    for size, (grams, n) in ((1, _shorter(pairs, 1)), (2, (pairs, counts))):
+        chance = Level(grams, n, _discounts(_counts_of_counts(n)), size).refine(every, chance)
+    return chance
+
+
+def _look_up(after_one_byte: np.ndarray, discounts: dict[int, np.ndarray]):
+    """Answer each row of runs with their surprises; a shard's model comes before its rows."""
+
+    def look_up(batches):
+        shard, levels = None, []
+        for batch in batches:
+            chunks, answers, shards = [], [], []
+            for own_shard, chunk, grams, counts in zip(*(batch.column(c).to_pylist() for c in ("shard", "chunk", "grams", "counts"))):
+                grams = _unpacked(grams)
+                if own_shard != shard:
+                    shard, levels = own_shard, []
+                if chunk is None:
+                    levels = [Level(*runs, discounts[size], size) for size, runs in sorted(_levels(grams, _unpacked(counts), 3).items())]
+                    continue
+                chance = after_one_byte[grams & 0xFFFF]
+                for level in levels:
+                    chance = level.refine(grams, chance)
+                chunks.append(chunk)
+                shards.append(shard)
+                answers.append((-np.log(chance)).astype(np.float32).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.int64()), pa.array(shards, pa.int32()), pa.array(answers, pa.binary())], ["chunk", "shard", "answers"])
+
+    return look_up
+
+
+def surprises(parts: DataFrame, n_chunks: int) -> DataFrame:
+    """(chunk, shard, answers): the surprise of each run, for rows (chunk, shard, grams, counts)."""
+    model = parts.select("shard", "grams", "counts").repartition("shard").sortWithinPartitions("shard").mapInArrow(
+        _add_up, "shard int, grams binary, counts binary, short array<long>, numbers array<long>"
+    )
+    model = store(model, "language_model")
+    numbers = model.agg(*[F.sum(F.col("numbers")[i]) for i in range(12)]).first()
+    discounts = {size: _discounts([n or 0 for n in numbers[4 * i : 4 * i + 4]]) for i, size in enumerate((3, 4, 5))}
+    # runs of two bytes: at most 65,536 rows
+    pairs = model.select(F.explode("short").alias("gram")).groupBy(F.col("gram").bitwiseAND(F.lit(0xFFFF)).alias("pair")).agg(F.count("*").alias("n")).toPandas().sort_values("pair")
+    after_one_byte = _after_one_byte(pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64))
+
+    copies = n_chunks // CHUNKS_PER_LOOKUP + 1
+    models = model.select("shard", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"), F.lit(None).cast("long").alias("chunk"), "grams", "counts")
+    asked = parts.select("shard", F.pmod(F.xxhash64("chunk"), F.lit(copies)).cast("int").alias("copy"), "chunk", "grams", F.lit(None).cast("binary").alias("counts"))
+    rows = models.unionByName(asked).repartition("shard", "copy").sortWithinPartitions("shard", "copy", F.col("chunk").asc_nulls_first())
+    return rows.mapInArrow(_look_up(after_one_byte, discounts), "chunk long, shard int, answers binary")
 
 
 def _score(batches):
     for batch in batches:
         for i in range(len(batch)):
-            docs, known = batch.column("docs")[i].values, batch.column("known")[i].values
+            docs = batch.column("docs")[i].values
             n_bytes = docs.field("n_bytes").to_numpy()
             ends = np.concatenate(([0], np.cumsum(n_bytes)))
             text = zstandard.decompress(batch.column("packed")[i].as_py())
             column = pa.Array.from_buffers(pa.large_binary(), len(docs), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(text)])
             total = np.zeros(len(docs))
-            if known is not None:
-                grams, surprise = known.field("gram").to_numpy(), known.field("surprise").to_numpy()
+            answers = {x["shard"]: np.frombuffer(x["answers"], np.float32) for x in batch.column("known")[i].as_py() or []}
+            if answers:
+                listed = batch.column("parts")[i].values.field("grams").to_pylist()
+                grams = np.concatenate([_unpacked(part) for part in listed])
+                surprise = np.concatenate([answers[shard] for shard in range(len(listed))])
                 order = np.argsort(grams)
                 grams, surprise = grams[order], surprise[order]
                 for first, gram, offsets in _grams(column):
@@ -183,17 +288,12 @@ def score_surprise(docs: DataFrame, trusted_ids: DataFrame, chunk_bytes: int = C
     marked = docs.select("doc_id", "lang", "text").join(ids, F.col("doc_id") == F.col("_trusted"), "left")
     trusted = F.col("_trusted").isNotNull()
     packed = marked.select("doc_id", "lang", "text", trusted.alias("trusted"), (trusted & ~held_back(F.col("doc_id"))).alias("learned")).mapInArrow(
-        _pack(chunk_bytes), f"docs {_DOCS}, packed binary, grams array<long>, counts array<long>"
+        _pack(chunk_bytes), f"docs {_DOCS}, packed binary, parts {_PARTS}"
     )
     chunks = store(packed.withColumn("chunk", F.monotonically_increasing_id()), "text_chunks")
-    pairs = chunks.select(F.explode(F.arrays_zip("grams", "counts")).alias("x")).groupBy(F.col("x.grams").alias("gram")).agg(F.sum("x.counts").alias("n"))
-    pairs = store(pairs, "corpus_grams")
-    answers = surprises(pairs, kneser_ney(pairs.where("n > 0")))
-    known = (
-        chunks.select("chunk", F.explode("grams").alias("gram")).join(answers, "gram")
-        .groupBy(F.col("chunk").alias("_chunk")).agg(F.collect_list(F.struct("gram", "surprise")).alias("known"))
-    )
-    return chunks.join(known, F.col("chunk") == F.col("_chunk"), "left").select("docs", "packed", "known").mapInArrow(
+    parts = chunks.select("chunk", F.posexplode("parts").alias("shard", "part")).select("chunk", "shard", "part.*")
+    known = surprises(parts, chunks.count()).groupBy(F.col("chunk").alias("_chunk")).agg(F.collect_list(F.struct("shard", "answers")).alias("known"))
+    return chunks.join(known, F.col("chunk") == F.col("_chunk"), "left").select("docs", "packed", "parts", "known").mapInArrow(
         _score, "doc_id long, lang string, trusted boolean, surprise double, n_bytes long"
     )
 

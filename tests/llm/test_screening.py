@@ -156,7 +156,8 @@ def _brute_force_surprise(trusted: list[bytes], text: bytes) -> float:
 
 
 @pytest.mark.parametrize("chunk_bytes", [50, 1_000_000])
-def test_surprise_equals_the_definition(spark, chunk_bytes):
+def test_surprise_equals_the_definition(spark, chunk_bytes, monkeypatch):
+    monkeypatch.setattr(perplexity, "CHUNKS_PER_LOOKUP", 4)
     rng = random.Random(5)
     texts = ["".join(rng.choice("aab é\n") for _ in range(rng.randrange(60))) for _ in range(30)] + [None, "", "zz top"]
     docs = spark.createDataFrame([(i, t, "en", True) for i, t in enumerate(texts)], "doc_id long, text string, lang string, trusted boolean")
