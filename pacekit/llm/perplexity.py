@@ -4,7 +4,7 @@ The model is an interpolated, modified Kneser-Ney model of five successive bytes
 alike for every language and script.  It has an entry for each different run of bytes in the
 trusted text, so it grows with the corpus and no task or driver ever holds all of it:
 
-1. Documents are packed into chunks, each with the different runs in it and how often trusted
+1. Documents are packed into chunks.  Each lists the different runs in it and how often its trusted
    documents have them.  A run's shard follows from the two bytes before its last one.  All runs and
    contexts of three bytes or more that bear on its probability have the same two bytes, so each
    shard is a model of its own, but for the shortest runs, of which there are at most 65,536.
@@ -114,20 +114,35 @@ def held_back(doc_id: Column) -> Column:
 def _pack(chunk_bytes: int):
     def pack(batches):
         for batch in batches:
-            column, learned = batch.column("text"), batch.column("learned").to_numpy(zero_copy_only=False).astype(np.int64)
-            for first, end, data, offsets in A.text_slices(column, chunk_bytes):
+            for first, end, data, offsets in A.text_slices(batch.column("text"), chunk_bytes):
                 rows = batch.slice(first, end - first)
-                grams, counts = _count(rows.column("text"), learned[first:end])
-                docs = pa.StructArray.from_arrays(
-                    [rows.column("doc_id"), rows.column("lang"), rows.column("trusted"), pa.array(np.diff(offsets))], ["doc_id", "lang", "trusted", "n_bytes"]
-                )
-                text = pa.array([zstandard.compress(data.tobytes())], pa.binary())
-                yield pa.RecordBatch.from_arrays([_one_list(docs), text, _by_shard(grams, counts)], ["docs", "packed", "parts"])
+                docs = pa.StructArray.from_arrays([rows.column("doc_id"), rows.column("lang"), pa.array(np.diff(offsets))], ["doc_id", "lang", "n_bytes"])
+                yield pa.RecordBatch.from_arrays([_one_list(docs), pa.array([zstandard.compress(data.tobytes())], pa.binary())], ["docs", "packed"])
 
     return pack
 
 
-_DOCS = "array<struct<doc_id: long, lang: string, trusted: boolean, n_bytes: long>>"
+def _texts(docs: pa.Array, packed: pa.Scalar) -> pa.Array:
+    """The texts of a chunk."""
+    ends = np.concatenate(([0], np.cumsum(docs.field("n_bytes").to_numpy())))
+    return pa.Array.from_buffers(pa.large_binary(), len(docs), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(zstandard.decompress(packed.as_py()))])
+
+
+def _flags(places: pa.Scalar, n: int) -> np.ndarray:
+    flags = np.zeros(n, dtype=np.int64)
+    flags[places.as_py() or []] = 1
+    return flags
+
+
+def _list_runs(batches):
+    for batch in batches:
+        for i in range(len(batch)):
+            docs = batch.column("docs")[i].values
+            grams, counts = _count(_texts(docs, batch.column("packed")[i]), _flags(batch.column("learned")[i], len(docs)))
+            yield pa.RecordBatch.from_arrays([batch.column("chunk").slice(i, 1), batch.column("trusted").slice(i, 1), _by_shard(grams, counts)], ["chunk", "trusted", "parts"])
+
+
+_DOCS = "array<struct<doc_id: long, lang: string, n_bytes: long>>"
 _PARTS = "array<struct<grams: binary, counts: binary>>"
 
 
@@ -261,10 +276,8 @@ def _score(batches):
     for batch in batches:
         for i in range(len(batch)):
             docs = batch.column("docs")[i].values
-            n_bytes = docs.field("n_bytes").to_numpy()
-            ends = np.concatenate(([0], np.cumsum(n_bytes)))
-            text = zstandard.decompress(batch.column("packed")[i].as_py())
-            column = pa.Array.from_buffers(pa.large_binary(), len(docs), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(text)])
+            column = _texts(docs, batch.column("packed")[i])
+            trusted = _flags(batch.column("trusted")[i], len(docs)).astype(bool)
             total = np.zeros(len(docs))
             answers = {x["shard"]: np.frombuffer(x["answers"], np.float32) for x in batch.column("known")[i].as_py() or []}
             if answers:
@@ -277,23 +290,29 @@ def _score(batches):
                     sums = np.concatenate(([0.0], np.cumsum(surprise[np.searchsorted(grams, gram)], dtype=np.float64)))
                     total[first : first + len(offsets) - 1] = sums[offsets[1:]] - sums[offsets[:-1]]
             yield pa.RecordBatch.from_arrays(
-                [docs.field("doc_id"), docs.field("lang"), docs.field("trusted"), pa.array(total), pa.array(n_bytes)],
+                [docs.field("doc_id"), docs.field("lang"), pa.array(trusted), pa.array(total), docs.field("n_bytes")],
                 ["doc_id", "lang", "trusted", "surprise", "n_bytes"],
             )
 
 
 def score_surprise(docs: DataFrame, trusted_ids: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """(doc_id, lang, trusted, surprise, n_bytes): each text's summed surprise to a model of the trusted ones."""
-    ids = trusted_ids.select(F.col("doc_id").alias("_trusted")).distinct()
-    marked = docs.select("doc_id", "lang", "text").join(ids, F.col("doc_id") == F.col("_trusted"), "left")
-    trusted = F.col("_trusted").isNotNull()
-    packed = marked.select("doc_id", "lang", "text", trusted.alias("trusted"), (trusted & ~held_back(F.col("doc_id"))).alias("learned")).mapInArrow(
-        _pack(chunk_bytes), f"docs {_DOCS}, packed binary, parts {_PARTS}"
-    )
+    packed = docs.select("doc_id", "lang", "text").mapInArrow(_pack(chunk_bytes), f"docs {_DOCS}, packed binary")
     chunks = store(packed.withColumn("chunk", F.monotonically_increasing_id()), "text_chunks")
-    parts = chunks.select("chunk", F.posexplode("parts").alias("shard", "part")).select("chunk", "shard", "part.*")
-    known = surprises(parts, chunks.count()).groupBy(F.col("chunk").alias("_chunk")).agg(F.collect_list(F.struct("shard", "answers")).alias("known"))
-    return chunks.join(known, F.col("chunk") == F.col("_chunk"), "left").select("docs", "packed", "parts", "known").mapInArrow(
+    # texts stay where they are: only the places of trusted documents in their chunks are looked up
+    placed = chunks.select("chunk", F.posexplode("docs.doc_id").alias("place", "doc_id")).join(trusted_ids.select("doc_id").distinct(), "doc_id")
+    trusted = placed.groupBy("chunk").agg(
+        F.collect_list("place").alias("trusted"), F.collect_list(F.when(~held_back(F.col("doc_id")), F.col("place"))).alias("learned")
+    )
+    runs = chunks.join(trusted, "chunk", "left").select("chunk", "docs", "packed", "trusted", "learned").mapInArrow(
+        _list_runs, f"chunk long, trusted array<int>, parts {_PARTS}"
+    )
+    runs = store(runs, "chunk_runs")
+    parts = runs.select("chunk", F.posexplode("parts").alias("shard", "part")).select("chunk", "shard", "part.*")
+    known = surprises(parts, runs.count()).groupBy("chunk").agg(F.collect_list(F.struct("shard", "answers")).alias("known"))
+    # both sides grow with the corpus, so neither is broadcast, however small it is
+    answered = runs.hint("merge").join(known, "chunk", "left")
+    return chunks.hint("merge").join(answered, "chunk").select("docs", "packed", "trusted", "parts", "known").mapInArrow(
         _score, "doc_id long, lang string, trusted boolean, surprise double, n_bytes long"
     )
 
