@@ -36,18 +36,28 @@ def enhanced_suffix_array(text: np.ndarray, starts: np.ndarray, depth: int) -> t
     """``starts`` in the order of the suffixes there, and each one's common prefix with the next.
 
     Prefixes are compared to ``depth`` bytes at least; each round doubles the bytes that ranks
-    stand for.
+    stand for, and sorts only the suffixes that still share their rank with others.
     """
     padded = np.concatenate((text, np.zeros(8, dtype=np.uint8)))
     eight = np.lib.stride_tricks.sliding_window_view(padded, 8)[: len(text)]
-    order, rank = A.ranked(np.ascontiguousarray(eight).view(">u8").ravel().astype(np.uint64))
-    levels, size = [(8, rank.astype(np.uint32))], 8
-    while size < depth and rank[order[-1]] < len(text):
-        after = np.zeros(len(text), dtype=np.uint64)
-        after[:-size] = rank[size:]
-        order, rank = A.ranked((rank << np.uint64(32)) | after)
+    keys = np.ascontiguousarray(eight).view(">u8").ravel().astype(np.uint64)
+    order = np.argsort(keys)
+    keys, slots = keys[order], np.arange(len(text))  # slots: places in the order that are not settled
+    rank = np.zeros(len(text) + 1, dtype=np.uint32)  # equal suffixes: the first of their slots, from 1; the end of the text: 0
+    levels, size = [], 8
+    while True:
+        new = np.concatenate(([True], keys[1:] != keys[:-1], [True]))
+        first = np.flatnonzero(new)
+        rank[order[slots]] = np.repeat(slots[first[:-1]] + 1, np.diff(first))
+        levels.append((size, rank.copy()))
+        slots = slots[~(new[:-1] & new[1:])]
+        if size >= depth or not len(slots):
+            break
+        tied = order[slots]
+        keys = (rank[tied].astype(np.uint64) << np.uint64(32)) | rank[np.minimum(tied + size, len(text))]
+        by = np.argsort(keys)
+        keys, order[slots] = keys[by], tied[by]
         size *= 2
-        levels.append((size, rank.astype(np.uint32)))
     chosen = np.zeros(len(text), dtype=bool)
     chosen[starts] = True
     order = order[chosen[order]]

@@ -124,3 +124,15 @@ def test_suffix_array_and_maximal_repeats():
     left = np.where(order == 0, 256, text[order - 1])
     found = {(bytes(text[order[i] : order[i] + n]), tuple(sorted(order[i : j + 1].tolist()))) for n, i, j in repeated_strings.maximal_repeats(common, left, 4)}
     assert found == {(b"abracadabra-", (0, 12)), (b"abrac", (0, 12, 25)), (b"abra", (0, 7, 12, 19, 25))}
+
+
+def test_suffixes_are_sorted_again_only_while_they_are_tied(monkeypatch):
+    rng = np.random.default_rng(3)
+    some = lambda n: rng.integers(97, 123, n, dtype=np.uint8)
+    passage = some(3_000)
+    text = np.concatenate((some(20_000), passage, some(20_000), passage, some(20_000)))
+    sizes, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda keys, *args, **kinds: sizes.append(len(keys)) or argsort(keys, *args, **kinds))
+    order, common = repeated_strings.enhanced_suffix_array(text, np.arange(len(text)), 4_096)
+    assert common.max() == len(passage) and sorted(order[common.argmax() :][:2].tolist()) == [20_000, 43_000]
+    assert sum(sizes) < 2 * len(text)
