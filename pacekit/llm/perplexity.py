@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacekit.llm import text_arrays as A
-from pacekit.llm.steps import read_table, store
+from pacekit.llm.steps import read_table, store, store_by_key
 
 ORDER = 5
 #: A limit lies twice as far above the median of its language as this quantile does.
@@ -298,8 +298,8 @@ def _score(batches):
 def score_surprise(docs: DataFrame, trusted_ids: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """(doc_id, lang, trusted, surprise, n_bytes): each text's summed surprise to a model of the trusted ones."""
     packed = docs.select("doc_id", "lang", "text").mapInArrow(_pack(chunk_bytes), f"docs {_DOCS}, packed binary")
-    chunks = store(packed.withColumn("chunk", F.monotonically_increasing_id()), "text_chunks")
-    # texts stay where they are: only the places of trusted documents in their chunks are looked up
+    # texts stay where they are: what is known of a chunk goes to its bucket
+    chunks = store_by_key(packed.withColumn("chunk", F.monotonically_increasing_id()), "chunk", "text_chunks")
     placed = chunks.select("chunk", F.posexplode("docs.doc_id").alias("place", "doc_id")).join(trusted_ids.select("doc_id").distinct(), "doc_id")
     trusted = placed.groupBy("chunk").agg(
         F.collect_list("place").alias("trusted"), F.collect_list(F.when(~held_back(F.col("doc_id")), F.col("place"))).alias("learned")

@@ -178,3 +178,11 @@ def test_perplexity_without_documents_or_trusted_text(spark):
     assert perplexity.classify_quality(empty, none).count() == 0
     one = spark.createDataFrame([(1, "some text", None), (None, "x", "en")], "doc_id long, text string, lang string")
     assert {r.doc_id: (r.kept, round(r.perplexity)) for r in perplexity.classify_quality(one, none).collect()} == {1: (True, 256), None: (True, 256)}
+
+
+def test_surprise_is_joined_without_moving_texts(spark, capsys):
+    docs = spark.createDataFrame([(i, "en", f"some text {i}") for i in range(20)], "doc_id long, lang string, text string")
+    perplexity.score_surprise(docs, docs.select("doc_id")).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert any("Scan parquet" in step and "packed" in step for step in steps)
+    assert not [step for step in steps if re.match(r"\(\d+\) Exchange", step) and "packed" in step]
