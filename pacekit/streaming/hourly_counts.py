@@ -29,16 +29,26 @@ PARTIALS_SCHEMA = T.StructType(
 
 
 def counted_stream(
-    stream: DataFrame, agents: DataFrame, rules: DataFrame, cfg: C.PanelConfig = C.DEFAULT_PANEL, lateness: str = "4 days"
+    stream: DataFrame,
+    agents: DataFrame,
+    rules: DataFrame,
+    cfg: C.PanelConfig = C.DEFAULT_PANEL,
+    lateness: str = "4 days",
+    kept_agents: DataFrame | None = None,
 ) -> DataFrame:
     """Counted agreement rows of a stream, de-duplicated on (source, agreement_id, hour).
 
     Rows follow the extraction rules (valid status, agreement installment, working hours,
     a kept agent, joined as a stream-static semi-join) on every day.  ``hour_start`` is the
     issue time truncated to the hour; rows older than the watermark may be dropped.
+
+    Every micro-batch applies the rules to all agents again, so that agents who join later count
+    too.  Where agents and rules stay as they are, ``kept_agents`` can be a stored result of
+    ``kept_agent_keys``, which a micro-batch then only reads.
     """
+    kept = kept_agent_keys(agents, rules) if kept_agents is None else kept_agents
     rows = filter_business_hours(filter_valid_agreements(stream, cfg.statuses, cfg.installment), "issued_at", cfg.first_hour, cfg.last_hour)
-    rows = rows.where(F.col("agent_id").isNotNull()).join(kept_agent_keys(agents, rules), ["source", "agent_id"], "left_semi")
+    rows = rows.where(F.col("agent_id").isNotNull()).join(kept, ["source", "agent_id"], "left_semi")
     # Watermarks need a zoned timestamp; the session time zone converts both ways.
     rows = rows.select("source", "agreement_id", "issued_at", F.date_trunc("hour", F.col("issued_at")).cast("timestamp").alias("hour_ts"))
     return rows.withWatermark("hour_ts", lateness).dropDuplicates(["source", "agreement_id", "hour_ts"])

@@ -73,11 +73,13 @@ def start_live_pace(
     cfg: C.PanelConfig = C.DEFAULT_PANEL,
     until: dt.datetime | None = None,
     lateness: str = C.DEFAULT_JOB.stream_lateness,
+    kept_agents: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start the stream that keeps the pace and projection tables current.
 
     ``clock`` gives the moment each batch shows, and ``lookups_of`` what is known of that day.  A
     replay of stored rows stops ``until`` a moment; in a live stream no row is issued in the future.
+    ``kept_agents`` is as in ``counted_stream``.
     """
     if until is not None:
         stream = stream.where(F.col("issued_at") <= ts_literal(until))
@@ -95,7 +97,7 @@ def start_live_pace(
         live_projection(today, day.shares, day.regimes, registry, as_of).write.mode("overwrite").parquet(version_path(tables.projection, batch_id))
 
     return (
-        counted_stream(stream, agents, rules, cfg, lateness)
+        counted_stream(stream, agents, rules, cfg, lateness, kept_agents)
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
