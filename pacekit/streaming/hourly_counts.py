@@ -75,10 +75,14 @@ def start_hourly_counts(
     cfg: C.PanelConfig = C.DEFAULT_PANEL,
     lateness: str = "4 days",
     trigger: dict | None = None,
+    kept_agents: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Start the stream; ``checkpoint`` holds offsets and de-duplication state."""
+    """Start the stream; ``checkpoint`` holds offsets and de-duplication state.
+
+    ``kept_agents`` is as in ``counted_stream``.
+    """
     writer = (
-        counted_stream(stream, agents, rules, cfg, lateness)
+        counted_stream(stream, agents, rules, cfg, lateness, kept_agents)
         .writeStream.foreachBatch(write_partial_counts(table))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")

@@ -49,3 +49,19 @@ def test_stored_keys_keep_the_same_rows(spark):
         query.stop()
         found.append(sorted(seen))
     assert found == [[("s1", 10), ("s1", 11), ("s2", 16)]] * 2
+
+
+def test_hourly_counts_read_only_the_stored_keys(spark):
+    agreements, agents, rules = _tables(spark)
+    agents, rules = materialize(agents, "test_agents"), materialize(rules, "test_rules")
+    kept = materialize(kept_agent_keys(agents, rules), "test_kept_agents")
+    table = run_folder(spark, "test_hourly_counts")
+    query = hourly_counts.start_hourly_counts(
+        _stream(spark, agreements), agents, rules, run_folder(spark, "test_stream"), table, kept_agents=kept
+    )
+    query.processAllAvailable()
+    query.stop()
+    plan = query._jsq.explainInternal(False)
+    assert "StreamingDeduplicate" in plan and "agent_name" not in plan
+    hour = dt.datetime(2026, 5, 4, 9)
+    assert sorted(map(tuple, hourly_counts.read_hourly_counts(spark, table).collect())) == [("s1", hour, 2), ("s2", hour, 1)]
