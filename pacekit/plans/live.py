@@ -304,11 +304,12 @@ def pace_payload_table(
     spark: SparkSession, root: str, job: C.JobConfig = C.DEFAULT_JOB, panel_path: str | None = None
 ) -> DataFrame:
     live = LiveInputs(spark, root, job, panel_path)
-    history = live.history()
-    today = live.today()
-    bands = pace_bands(today, median_band_lookup(history), live.regimes, live.registry, live.as_of, live.cfg)
-    proj = live_projection(today, share_cells(history), live.regimes, live.registry, live.as_of)
-    payload = pace_payload(bands, proj, live.regimes, live.as_of)
+    # Bands and projection both need these, and the documents are both written and returned.
+    history, today = materialize(live.history(), "live_history"), materialize(live.today(), "live_today")
+    regimes = materialize(live.regimes, "live_regimes")
+    bands = pace_bands(today, median_band_lookup(history), regimes, live.registry, live.as_of, live.cfg)
+    proj = live_projection(today, share_cells(history), regimes, live.registry, live.as_of)
+    payload = materialize(pace_payload(bands, proj, regimes, live.as_of), "pace_documents")
     write_payload_json(payload, run_folder(spark, "pace_payload"))
     return payload
 

@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pytest
 
-from pacekit.config import PanelConfig
+from pacekit.config import JobConfig, PanelConfig
 from pacekit.operators.asof import asof_latest
 from pacekit.operators.lookups import median_band_lookup
 from pacekit.operators.medians import growing_medians
@@ -89,6 +89,36 @@ def test_all_sources_take_medians_of_sums(spark, registry, regimes):
     assert (payload.data.cum_count, payload.data.current_hour, len(payload.data.bands), payload.data.bands[0].actual) == (2, 11, 12, 2)
 
 
+def test_documents_read_the_agreements_once_for_each_part(spark, registry, tmp_path, monkeypatch):
+    """Repeated rows, an agreement without an agent, and a source without agents or loads."""
+    early = AT.replace(day=29, hour=9)
+    rows = [("A", 1, early, AT), ("A", 1, early, AT), ("A", 2, AT.replace(hour=9), AT), ("A", 2, AT.replace(hour=9), AT), ("A", 3, AT, AT)]
+    nobody = spark.createDataFrame([(4, AT, None, 1, 0, None, None, "A", AT)], AGREEMENTS)
+    tables = {
+        "agreements": agreement(spark, rows).unionByName(nobody),
+        "agents": spark.createDataFrame([(1, "A", "Ann", "ann", AT)] * 2, AGENTS),
+        "exclusion_rules": spark.createDataFrame([], EXCLUSION_RULES),
+        "loads": spark.createDataFrame([(1, "A", T(2024, 1, 28), 1, 5, 20_000), (2, "A", AT, 1, 5, None)], LOADS),
+        "source_registry": registry,
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    read, build, write = [], live.pace_payload, live.write_payload_json
+    monkeypatch.setattr(live, "pace_payload", lambda bands, projection, *rest: read.extend([bands, projection]) or build(bands, projection, *rest))
+    monkeypatch.setattr(live, "write_payload_json", lambda payload, path: read.append(path) or write(payload, path))
+    payload = live.pace_payload_table(spark, str(tmp_path), JobConfig(as_of=AT, panel=PanelConfig(start=D(2024, 1, 29), end=D(2024, 1, 30))))
+    bands, projection, path = read
+    assert not [f for part in (bands, projection, payload) for f in part.inputFiles() if "agreements.parquet" in f]
+
+    got = {r.source: r for r in payload.collect()}
+    assert set(got) == {"A", "B"}
+    assert (got["A"].meta.regime, got["A"].meta.days_since_refresh, got["A"].data.cum_count, got["A"].data.projected_close) == ("post_refresh", 2, 2, 2)
+    assert [(b.hour, b.actual, b.status) for b in got["A"].data.bands][:4] == [(8, 0, "ok"), (9, 1, "ok"), (10, 0, "ok"), (11, None, "in_progress")]
+    assert (got["B"].meta.days_since_refresh, got["B"].data.cum_count, got["B"].errors) == (None, 0, [])
+    texts = [r.value for r in spark.read.text(path).collect()]
+    assert len(texts) == 2 and all('"actual":null' in text for text in texts)
+
+
 def test_calendar_joins_what_happened_and_what_is_planned(spark, registry):
     load = lambda i, s, at, new, loader=1: (i, s, at, loader, new)
     rows = [load(1, "A", T(2024, 1, 27, 9), 20_000), load(2, "A", T(2024, 1, 31, 9), 20_000), load(3, "A", T(2024, 1, 29, 9), 10_000)]  # a Saturday; after the moment; too few
